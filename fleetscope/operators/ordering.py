@@ -8,13 +8,16 @@ distributed sort works instead:
 1. range-partition on (keys, order) with an explicit partition count, so a hot
    key is split across several contiguous ranges and the count is never coalesced;
 2. sort within each range and take `monotonically_increasing_id()`, whose upper
-   bits are the range number and lower bits the row's index inside it;
+   bits are the range number and lower bits the row's index inside it, and
+   checkpoint the result;
 3. count rows per (key, range) - at most ranges + keys rows - and turn the counts
    into offsets with a window over that small table;
 4. join the offsets back (AQE broadcasts them once it sees their real size).
 
-The order must be total within a key (end it with a unique column) so that every
-evaluation of a range yields the same ids.
+The range bounds come from sampling, so the numbered ranges are checkpointed
+(written to the cluster's checkpoint folder) before the counts and the join read
+them: both then see the same ranges, and a lost executor recomputes nothing
+upstream. The order must be total within a key (end it with a unique column).
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -46,12 +51,14 @@ def with_position(
     keys = list(keys)
     n = ranges or _ranges(df)
     sort = _cols(keys) + _cols(order)
+    checkpoint_root(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_range", F.shiftright("_rid", 33))
         .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit(_LOW_BITS)))
+        .checkpoint(eager=True)
     )
     blocks = ranged.groupBy(*keys, "_range").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")
