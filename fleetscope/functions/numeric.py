@@ -2,9 +2,15 @@
 
 Gauges arrive as doubles written with a few decimals (94.95, 0.583). Rounding a
 double mean directly can land on the wrong side of a half (1.005 is stored as
-1.00499...), so every measure is summed as a fixed-point decimal and rounded half
-up from the exact quotient with integral division. Results are plain doubles
-again: the double nearest to the decimal answer.
+1.00499...), so measures are summed exactly and rounded half up from the exact
+quotient with integral division. Results are plain doubles again: the double
+nearest to the decimal answer.
+
+Exact sums stay in fast fixed-width aggregation: a value is read as a whole
+number of 1e-8 units (its decimal value to 8 places), split into the whole part
+and the fraction, and the two parts are summed as longs. Neither sum can
+overflow below about 9e10 rows in one group; the exact total is recombined as a
+decimal only once per group.
 
 All helpers return Columns built from built-in expressions, so they stay inside
 whole-stage code generation.
@@ -16,11 +22,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Fixed-point type a measured double is read as: its shortest decimal text,
-# rounded half up to 8 places. Non-finite or huge values read as null.
-MEASURE_DECIMAL = DecimalType(30, 8)
-_WIDE = DecimalType(38, 8)
+UNITS = 10**8  # measures are read to 8 decimal places
 _WHOLE = DecimalType(38, 0)
+_WIDE = DecimalType(38, 8)
+# Fixed-point type a single measured double is read as, for rounding one value.
+MEASURE_DECIMAL = DecimalType(30, 8)
 
 
 def _c(c: Column | str) -> Column:
@@ -28,37 +34,73 @@ def _c(c: Column | str) -> Column:
 
 
 def as_decimal(c: Column | str) -> Column:
-    """The decimal value of a measured double."""
+    """The decimal value of one measured double (null when it is null or not finite)."""
     return _c(c).try_cast(MEASURE_DECIMAL)
 
 
-def decimal_sum(c: Column | str) -> Column:
-    """Aggregate: exact sum of a measured double column (null when all are null)."""
-    return F.sum(as_decimal(c))
+def units(c: Column | str) -> Column:
+    """A measured double as a whole number of 1e-8 units (null when null or not finite)."""
+    return F.rint(_c(c).cast("double") * F.lit(float(UNITS))).try_cast("long")
 
 
 def int_div(a: Column, b: Column) -> Column:
-    """Exact integral division (truncating) of non-negative numbers, as a long."""
+    """Exact integral division (truncating toward zero), as a long."""
     return F.call_function("div", a, b)
 
 
-def half_up_quotient(num: Column | str, den: Column | str, scale: int) -> Column:
-    """round(num / den, scale) half up (away from zero), as a double.
+def exact_sum_aggs(c: Column | str, name: str, integral: bool = False) -> list[Column]:
+    """Aggregates `<name>_hi`, `<name>_lo`, `<name>_n`: the exact sum of a measure in two
+    long parts, and the count of its non-null values.
 
-    `num` is a decimal or integral column, `den` a positive count. Null when either
-    is null or `den` is not positive. No intermediate rounding happens.
+    For an integral column the whole values are summed and the fraction part is 0.
     """
-    num, den = _c(num), _c(den)
+    if integral:
+        v = _c(c).cast("long")
+        return [
+            F.sum(v).alias(f"{name}_hi"),
+            F.sum(F.when(v.isNotNull(), F.lit(0).cast("long"))).alias(f"{name}_lo"),
+            F.count(v).alias(f"{name}_n"),
+        ]
+    u = units(c)
+    return [
+        F.sum(int_div(u, F.lit(UNITS))).alias(f"{name}_hi"),
+        F.sum(u % F.lit(UNITS)).alias(f"{name}_lo"),
+        F.count(u).alias(f"{name}_n"),
+    ]
+
+
+def exact_units(name: str) -> Column:
+    """The exact sum of an `exact_sum_aggs` measure, in 1e-8 units, as decimal(38,0)."""
+    hi, lo = F.col(f"{name}_hi"), F.col(f"{name}_lo")
+    return (hi.cast(_WHOLE) * F.lit(UNITS) + lo.cast(_WHOLE)).cast(_WHOLE)
+
+
+def exact_sum(name: str) -> Column:
+    """The exact sum of an `exact_sum_aggs` measure as a decimal (null when all were null)."""
+    return (exact_units(name).cast(_WIDE) / F.lit(UNITS)).cast(_WIDE)
+
+
+def half_up_units_quotient(num_units: Column, den: Column, scale: int) -> Column:
+    """(num_units * 1e-8) / den rounded half up (away from zero) to `scale` decimals, as a double."""
     factor = 10**scale
-    mag = (F.abs(num).cast(_WIDE) * F.lit(2 * factor) + den).cast(_WIDE)
-    q = int_div(mag, (den * F.lit(2)).cast(_WHOLE))
-    signed = F.when(num < 0, -q).otherwise(q)
+    mag = (F.abs(num_units) * F.lit(2 * factor) + den.cast(_WHOLE) * F.lit(UNITS)).cast(_WHOLE)
+    q = int_div(mag, (den.cast(_WHOLE) * F.lit(2 * UNITS)).cast(_WHOLE))
+    signed = F.when(num_units < 0, -q).otherwise(q)
     return F.when(den > 0, signed.cast("double") / F.lit(float(factor)))
 
 
-def half_up_mean(c: Column | str, scale: int) -> Column:
-    """Aggregate: mean of a measured double, skipping nulls, rounded half up exactly."""
-    return half_up_quotient(decimal_sum(c), F.count(as_decimal(c)), scale)
+def exact_mean(name: str, scale: int) -> Column:
+    """Half-up mean of an `exact_sum_aggs` measure over its non-null values."""
+    return half_up_units_quotient(exact_units(name), F.col(f"{name}_n"), scale)
+
+
+def half_up_quotient(num: Column | str, den: Column | str, scale: int) -> Column:
+    """round(num / den, scale) half up (away from zero), as a double, for whole-number `num`.
+
+    Null when either is null or `den` is not positive. No intermediate rounding.
+    """
+    num = _c(num)
+    return half_up_units_quotient(num.cast(_WHOLE) * F.lit(UNITS), _c(den), scale)
 
 
 def round_half_up(c: Column | str, scale: int) -> Column:
@@ -66,21 +108,6 @@ def round_half_up(c: Column | str, scale: int) -> Column:
     return F.round(as_decimal(c), scale).cast("double")
 
 
-def round_to_long(c: Column | str) -> Column:
-    """A decimal rounded half up to a whole number, as a long."""
-    return F.round(_c(c), 0).cast("long")
-
-
 def flag(predicate: Column) -> Column:
     """1 when the predicate holds, else 0; null counts as 0."""
     return F.when(predicate, F.lit(1)).otherwise(F.lit(0))
-
-
-def clamp(x: Column, lo: Column | float | None = None, hi: Column | float | None = None) -> Column:
-    """Floor and ceiling around an expression; null bounds are skipped like `least`/`greatest`."""
-    out = x
-    if lo is not None:
-        out = F.greatest(F.lit(lo) if not isinstance(lo, Column) else lo, out)
-    if hi is not None:
-        out = F.least(F.lit(hi) if not isinstance(hi, Column) else hi, out)
-    return out

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.config import DEFAULT_LIMITS, Limits
-from fleetscope.functions.numeric import half_up_mean, round_half_up
+from fleetscope.functions.numeric import exact_mean, exact_sum_aggs, round_half_up
 from fleetscope.schema import HISTORY_COLUMNS, ROLLUP_MEASURES
 
 GROUP_KEYS = ["batch_id", "instance_id", "gpu_model"]
@@ -27,29 +27,53 @@ def landing_batch_id(landed_at: Column | str, limits: Limits = DEFAULT_LIMITS) -
     return F.call_function("div", F.unix_seconds(ts), F.lit(limits.batch_seconds)).cast("long")
 
 
-def rollup_measures() -> list[Column]:
-    """The ten history measures of one group of telemetry records."""
-    return [
-        half_up_mean("throughput_tokens_s", 2).alias("avg_throughput"),
-        round_half_up(F.max("vram_usage_percent"), 2).alias("peak_vram_usage"),
-        half_up_mean("vram_usage_percent", 2).alias("avg_vram_usage"),
-        half_up_mean("cpu_gpu_pipeline_latency_ms", 2).alias("avg_pipeline_latency"),
-        half_up_mean("ttft_ms", 2).alias("avg_ttft_ms"),
-        half_up_mean("kv_cache_hit_rate", 3).alias("avg_kv_hit_rate"),
+# Means of the rollup: (record field, history column, decimals, integral field).
+ROLLUP_MEANS = [
+    ("throughput_tokens_s", "avg_throughput", 2, True),
+    ("vram_usage_percent", "avg_vram_usage", 2, False),
+    ("cpu_gpu_pipeline_latency_ms", "avg_pipeline_latency", 2, False),
+    ("ttft_ms", "avg_ttft_ms", 2, False),
+    ("kv_cache_hit_rate", "avg_kv_hit_rate", 3, False),
+    ("gpu_compute_util", "avg_gpu_util", 2, False),
+]
+
+
+def rollup_aggregates() -> list[Column]:
+    """Aggregates of one group of records: exact sums for the means, peak, totals, latest time."""
+    aggs = [a for src, out, _, integral in ROLLUP_MEANS for a in exact_sum_aggs(src, f"_{out}", integral)]
+    return aggs + [
+        F.max("vram_usage_percent").alias("_peak"),
         F.sum(F.col("kv_cache_evictions").cast("long")).alias("kv_evictions_in_batch"),
-        half_up_mean("gpu_compute_util", 2).alias("avg_gpu_util"),
         F.sum(F.col("requests_completed").cast("long")).alias("requests_completed"),
         F.max("timestamp").alias("last_update_time"),
     ]
 
 
+def rollup_measures() -> list[Column]:
+    """The ten history measures, from the columns `rollup_aggregates` produced."""
+    means = {out: exact_mean(f"_{out}", d).alias(out) for _, out, d, _ in ROLLUP_MEANS}
+    return [
+        means["avg_throughput"],
+        round_half_up("_peak", 2).alias("peak_vram_usage"),
+        means["avg_vram_usage"],
+        means["avg_pipeline_latency"],
+        means["avg_ttft_ms"],
+        means["avg_kv_hit_rate"],
+        F.col("kv_evictions_in_batch"),
+        means["avg_gpu_util"],
+        F.col("requests_completed"),
+        F.col("last_update_time"),
+    ]
+
+
 def batch_rollup(records: DataFrame) -> DataFrame:
     """One row per (batch_id, instance_id, gpu_model) of records that carry a `batch_id`.
 
     Aggregation is partial per task before the shuffle, so a hot node or a
     backlogged batch never reaches one reducer as raw records.
     """
-    return records.groupBy(*GROUP_KEYS).agg(*rollup_measures())
+    groups = records.groupBy(*GROUP_KEYS).agg(*rollup_aggregates())
+    return groups.select(*GROUP_KEYS, *rollup_measures())
 
 
 def with_arrival_id(rollup: DataFrame) -> DataFrame:
@@ -96,6 +120,7 @@ __all__ = [
     "landing_batch_id",
     "rollup_history",
     "rollup_landed",
+    "rollup_aggregates",
     "rollup_measures",
     "with_arrival_id",
 ]

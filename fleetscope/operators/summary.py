@@ -2,8 +2,8 @@
 
 The summary is computed in two steps so it can be maintained incrementally:
 
-* `node_state` aggregates history into mergeable per-node state - exact decimal
-  sums with their counts, minima, maxima and threshold counts;
+* `node_state` aggregates history into mergeable per-node state - exact sums in
+  two long parts with their counts, minima, maxima and threshold counts;
 * `summary_from_state` turns state into the published summary: half-up rounded
   means of the (already rounded) batch means, overload and idle minutes, totals,
   the data time span and the health score.
@@ -23,56 +23,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from fleetscope.config import DEFAULT_THRESHOLDS, Thresholds
-from fleetscope.functions.numeric import as_decimal, decimal_sum, half_up_quotient
+from fleetscope.functions.numeric import (
+    as_decimal,
+    exact_mean,
+    exact_sum_aggs,
+    exact_units,
+    half_up_quotient,
+    half_up_units_quotient,
+)
 from fleetscope.schema import SUMMARY_COLUMNS
 
 _WHOLE = DecimalType(38, 0)
 
+# Means of the summary: (history column, state name, decimals).
+SUMMARY_MEANS = [
+    ("avg_throughput", "tput", 2),
+    ("avg_vram_usage", "vram", 2),
+    ("avg_kv_hit_rate", "kvhit", 3),
+    ("avg_ttft_ms", "ttft", 2),
+    ("avg_pipeline_latency", "lat", 2),
+    ("avg_gpu_util", "util", 2),
+]
+
 # Mergeable state columns and how two states of one node combine.
 _SUM, _MAX, _MIN, _COUNT = "sum", "max", "min", "count"
-STATE_MERGE = {
-    "gpu_model": _MAX,
-    "tput_sum": _SUM, "tput_n": _COUNT,
+STATE_MERGE = {"gpu_model": _MAX}
+for _col, _name, _d in SUMMARY_MEANS:
+    STATE_MERGE.update({f"{_name}_hi": _SUM, f"{_name}_lo": _SUM, f"{_name}_n": _COUNT})
+STATE_MERGE.update({
     "overload_rows": _COUNT, "peak_max": _MAX,
-    "vram_sum": _SUM, "vram_n": _COUNT,
     "evict_rows": _COUNT, "evict_sum": _SUM,
-    "kvhit_sum": _SUM, "kvhit_n": _COUNT,
     "idle_rows": _COUNT,
-    "ttft_sum": _SUM, "ttft_n": _COUNT, "ttft_max": _MAX,
-    "lat_sum": _SUM, "lat_n": _COUNT,
-    "util_sum": _SUM, "util_n": _COUNT,
+    "ttft_max": _MAX,
     "req_sum": _SUM,
     "rows": _COUNT,
     "time_min": _MIN, "time_max": _MAX,
-}
+})
 STATE_COLUMNS = ["instance_id", *STATE_MERGE]
 
 
 def node_state(history: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Mergeable per-node state of history rows (one row per exact instance_id)."""
-
-    def n(c: str) -> Column:
-        return F.count(as_decimal(c))
-
-    return history.groupBy("instance_id").agg(
+    sums = [a for col, name, _ in SUMMARY_MEANS for a in exact_sum_aggs(col, name)]
+    state = history.groupBy("instance_id").agg(
         F.max("gpu_model").alias("gpu_model"),
-        decimal_sum("avg_throughput").alias("tput_sum"), n("avg_throughput").alias("tput_n"),
+        *sums,
         F.count_if(F.col("peak_vram_usage") > F.lit(t.vram_overload_pct)).alias("overload_rows"),
         F.max("peak_vram_usage").alias("peak_max"),
-        decimal_sum("avg_vram_usage").alias("vram_sum"), n("avg_vram_usage").alias("vram_n"),
         F.count_if(F.col("kv_evictions_in_batch") > F.lit(0)).alias("evict_rows"),
         F.sum(F.col("kv_evictions_in_batch").cast("long")).alias("evict_sum"),
-        decimal_sum("avg_kv_hit_rate").alias("kvhit_sum"), n("avg_kv_hit_rate").alias("kvhit_n"),
         F.count_if(F.col("avg_vram_usage") < F.lit(t.idle_vram_pct)).alias("idle_rows"),
-        decimal_sum("avg_ttft_ms").alias("ttft_sum"), n("avg_ttft_ms").alias("ttft_n"),
         F.max("avg_ttft_ms").alias("ttft_max"),
-        decimal_sum("avg_pipeline_latency").alias("lat_sum"), n("avg_pipeline_latency").alias("lat_n"),
-        decimal_sum("avg_gpu_util").alias("util_sum"), n("avg_gpu_util").alias("util_n"),
         F.sum(F.col("requests_completed").cast("long")).alias("req_sum"),
         F.count(F.lit(1)).alias("rows"),
         F.min("last_update_time").alias("time_min"),
         F.max("last_update_time").alias("time_max"),
     )
+    return state.select(*STATE_COLUMNS)
 
 
 def health_score(
@@ -100,20 +107,20 @@ def summary_from_state(state: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) ->
     s = state.select(
         "instance_id",
         "gpu_model",
-        F.round(F.col("tput_sum"), 0).cast("long").alias("total_tokens"),
-        half_up_quotient("tput_sum", "tput_n", 2).alias("avg_throughput"),
+        half_up_units_quotient(exact_units("tput"), F.lit(1), 0).cast("long").alias("total_tokens"),
+        exact_mean("tput", 2).alias("avg_throughput"),
         F.col("overload_rows").cast("long").alias("vram_exceed_count"),
         half_up_quotient(F.col("overload_rows"), per_min, 1).alias("vram_high_duration_min"),
         F.col("peak_max").alias("peak_vram_usage"),
-        half_up_quotient("vram_sum", "vram_n", 2).alias("avg_vram_usage"),
+        exact_mean("vram", 2).alias("avg_vram_usage"),
         F.col("evict_rows").cast("long").alias("kv_eviction_count"),
         F.col("evict_sum").cast("long").alias("total_kv_evictions"),
-        half_up_quotient("kvhit_sum", "kvhit_n", 3).alias("avg_kv_hit_rate"),
+        exact_mean("kvhit", 3).alias("avg_kv_hit_rate"),
         half_up_quotient(F.col("idle_rows"), per_min, 1).alias("idle_duration_min"),
-        half_up_quotient("ttft_sum", "ttft_n", 2).alias("avg_ttft_ms"),
+        exact_mean("ttft", 2).alias("avg_ttft_ms"),
         F.col("ttft_max").alias("max_ttft_ms"),
-        half_up_quotient("lat_sum", "lat_n", 2).alias("avg_pipeline_latency"),
-        half_up_quotient("util_sum", "util_n", 2).alias("avg_gpu_util"),
+        exact_mean("lat", 2).alias("avg_pipeline_latency"),
+        exact_mean("util", 2).alias("avg_gpu_util"),
         F.col("req_sum").cast("long").alias("total_requests_completed"),
         F.col("rows").cast("long").alias("record_count"),
         F.col("time_min").alias("data_start"),

@@ -81,11 +81,9 @@ def quarantine_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfill(spark: SparkSession, landed: DataFrame, job: str) -> DataFrame:
     run = new_run_dir(spark, job)
-    landed = landed.checkpoint(eager=True)
     accepted, rejected = screen.screen_telemetry(landed)
     sinks.append_table(rejected, f"{run}/quarantine")
-    rows = rollup.rollup_landed(accepted).checkpoint(eager=True)
-    sinks.write_history(rows, f"{run}/history")
+    sinks.write_history(rollup.rollup_landed(accepted), f"{run}/history")
     return sinks.read_history_store(spark, f"{run}/history")
 
 
@@ -105,8 +103,7 @@ def append_history_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "append_history_idempotent")
     store = f"{run}/history"
     sinks.write_history(history(spark, data_dir), store)
-    new = new_history_rows(spark, data_dir).checkpoint(eager=True)
-    sinks.write_history(new, store)
+    sinks.write_history(new_history_rows(spark, data_dir), store)
     return sinks.read_history_store(spark, store)
 
 
@@ -114,7 +111,7 @@ def repair_replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored history without the rows replayed batches appended a second time, rewritten."""
     run = new_run_dir(spark, "repair_replayed_batches")
     repaired = dedup.repair_replayed_batches(history(spark, data_dir))
-    sinks.write_history(repaired.checkpoint(eager=True), f"{run}/history")
+    sinks.write_history(repaired, f"{run}/history")
     return sinks.read_history_store(spark, f"{run}/history")
 
 

@@ -67,23 +67,28 @@ def _write_blocks(df: DataFrame, path: str, mode: str) -> None:
 def write_history(new_rows: DataFrame, path: str, batches_per_block: int = BATCHES_PER_BLOCK) -> None:
     """Store history rows so that a batch delivered again replaces its rows.
 
-    `new_rows` is evaluated more than once; pass a persisted or checkpointed frame.
+    The rows are read more than once (range bounds, replay check, write), so they
+    are persisted for the duration of the call instead of being recomputed.
     """
     spark = new_rows.sparkSession
     new = new_rows.select(*HISTORY_COLUMNS).withColumn(BLOCK, batch_block("batch_id", batches_per_block))
-    if not history_exists(spark, path):
-        _write_blocks(new, path, "overwrite")
-        return
-    stored = spark.read.parquet(path)
-    covered = new.select(BLOCK, "batch_id").distinct()
-    replay = not stored.join(covered, [BLOCK, "batch_id"], "left_semi").isEmpty()
-    if not replay:
-        _write_blocks(new, path, "append")
-        return
-    blocks = covered.select(BLOCK).distinct()
-    others = stored.join(blocks, BLOCK, "left_semi").join(covered, [BLOCK, "batch_id"], "left_anti")
-    rebuilt = others.select(*HISTORY_COLUMNS, BLOCK).unionByName(new).checkpoint(eager=True)
-    _write_blocks(rebuilt, path, "overwrite")
+    new = new.persist()
+    try:
+        if not history_exists(spark, path):
+            _write_blocks(new, path, "overwrite")
+            return
+        stored = spark.read.parquet(path)
+        covered = new.select(BLOCK, "batch_id").distinct()
+        replay = not stored.join(covered, [BLOCK, "batch_id"], "left_semi").isEmpty()
+        if not replay:
+            _write_blocks(new, path, "append")
+            return
+        blocks = covered.select(BLOCK).distinct()
+        others = stored.join(blocks, BLOCK, "left_semi").join(covered, [BLOCK, "batch_id"], "left_anti")
+        rebuilt = others.select(*HISTORY_COLUMNS, BLOCK).unionByName(new).checkpoint(eager=True)
+        _write_blocks(rebuilt, path, "overwrite")
+    finally:
+        new.unpersist()
 
 
 def publish_snapshot(df: DataFrame, table_dir: str, schema: StructType | None = None) -> str:
