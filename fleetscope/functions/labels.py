@@ -86,8 +86,9 @@ def kv_hit_tier(rate: Column | str, t: Thresholds = DEFAULT_THRESHOLDS) -> Colum
 
 
 def gauge_percent(value: Column | str, full_scale: float) -> Column:
-    """Width of a gauge bar: min(100, 100 * value / full scale)."""
-    return F.least(F.lit(100.0), F.lit(100.0) * _c(value) / F.lit(float(full_scale)))
+    """Width of a gauge bar: min(100, 100 * value / full scale); null stays null."""
+    v = _c(value)
+    return F.when(v.isNotNull(), F.least(F.lit(100.0), F.lit(100.0) * v / F.lit(float(full_scale))))
 
 
 # A time text qualifies for a time-of-day label when it is a plain local date-time:
