@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.config import DEFAULT_LIMITS, DEFAULT_THRESHOLDS, Thresholds
-from fleetscope.functions.labels import gauge_percent, time_label
+from fleetscope.config import DEFAULT_LIMITS, DEFAULT_THRESHOLDS, UNKNOWN_NODE_LABEL, Thresholds
+from fleetscope.functions.labels import gauge_percent, node_label, time_label
 from fleetscope.functions.numeric import round_half_up
 from fleetscope.operators.ordering import with_previous
-from fleetscope.operators.views import listed_history, node_history
+from fleetscope.operators.views import latest_per_node, listed_history, node_history
 
 SERIES_COLUMNS = [
     "id", "instance_id", "last_update_time", "avg_throughput", "peak_vram_usage",
@@ -79,13 +79,14 @@ def drop_repeated_points(history: DataFrame) -> DataFrame:
     return with_prev.where(~repeat).select(*SERIES_COLUMNS)
 
 
-def padded_series(history: DataFrame, slots: int = DEFAULT_LIMITS.chart_points) -> DataFrame:
-    """Exactly `slots` right-aligned chart slots per listed node.
+def pad_points(kept_points: DataFrame, slots: int, key: str = "instance_id") -> DataFrame:
+    """Right-align each key's newest `slots` points (by id) into exactly `slots` chart slots.
 
-    The node's newest de-duplicated points fill the right end in order; the left
-    padding has an empty time label and null values. `points` is the real count.
+    The points fill the right end oldest first; the left padding has an empty time
+    label and null values. `points` is the real count on every row of the key.
     """
-    kept = newest_per_node(drop_repeated_points(history), slots)
+    rows = kept_points.withColumnRenamed(key, "instance_id") if key != "instance_id" else kept_points
+    kept = newest_per_node(rows, slots)
     points = kept.select(
         "instance_id",
         (F.lit(slots) - F.col("kept") + F.col("position")).cast("int").alias("slot"),
@@ -105,7 +106,42 @@ def padded_series(history: DataFrame, slots: int = DEFAULT_LIMITS.chart_points)
         F.lit(None).cast("double").alias("ttft"),
         "points",
     )
-    return points.unionByName(pads)
+    out = points.unionByName(pads)
+    return out.withColumnRenamed("instance_id", key) if key != "instance_id" else out
+
+
+def padded_series(history: DataFrame, slots: int = DEFAULT_LIMITS.chart_points) -> DataFrame:
+    """Exactly `slots` right-aligned chart slots per listed node, from its newest
+    de-duplicated history points."""
+    return pad_points(drop_repeated_points(history), slots)
+
+
+def live_chart_series(
+    history: DataFrame,
+    slots: int = DEFAULT_LIMITS.chart_points,
+    horizon: int | None = DEFAULT_LIMITS.live_horizon,
+) -> DataFrame:
+    """The live chart's series per node label, as the dashboard grows it.
+
+    The chart is preloaded with every listed node's `slots` newest rows; each poll
+    then appends the live view's row of every node (blank ids labelled 'Unknown').
+    A point whose time text repeats the series' previous point is skipped, and the
+    newest `slots` points are shown right-aligned. Keyed by `node`.
+    """
+    preload = newest_per_node(listed_history(history).select(*SERIES_COLUMNS), slots).select(
+        F.col("instance_id").alias("node"), *[c for c in SERIES_COLUMNS if c != "instance_id"]
+    )
+    latest = latest_per_node(history, horizon)
+    polled = latest.select(
+        node_label("instance_id", UNKNOWN_NODE_LABEL).alias("node"),
+        *[c for c in SERIES_COLUMNS if c != "instance_id"],
+    )
+    points = preload.unionByName(polled).dropDuplicates(["node", "id"])
+    with_prev = with_previous(points, ["node"], ["id"], ["last_update_time"])
+    t, p = F.col("last_update_time"), F.col("prev_last_update_time")
+    repeat = F.col("prev_exists") & t.isNotNull() & p.isNotNull() & (t == p)
+    kept = with_prev.where(~repeat).select("node", *[c for c in SERIES_COLUMNS if c != "instance_id"])
+    return pad_points(kept, slots, key="node")
 
 
 def current_gauges(

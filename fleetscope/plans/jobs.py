@@ -302,3 +302,8 @@ def current_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current gauge readings per listed node."""
     s = series.padded_series(history(spark, data_dir), DEFAULT_LIMITS.chart_points)
     return series.current_gauges(s, DEFAULT_LIMITS.chart_points)
+
+
+def live_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live chart's series per node label: preload plus the poll, de-duplicated, 20 slots."""
+    return series.live_chart_series(history(spark, data_dir), DEFAULT_LIMITS.chart_points)
