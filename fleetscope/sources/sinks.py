@@ -54,9 +54,11 @@ def read_history_store(spark: SparkSession, path: str) -> DataFrame:
 def _write_blocks(df: DataFrame, path: str, mode: str) -> None:
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning keeps each task's rows in few blocks (few files) and splits
-    # a block that holds a hot burst across tasks.
+    # a block that holds a hot burst across tasks. Within a block, rows are sorted
+    # by node so a node filter skips row groups by their statistics.
     (
         df.repartitionByRange(n, BLOCK, "batch_id")
+        .sortWithinPartitions(BLOCK, "instance_id", "id")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BLOCK)
@@ -77,14 +79,16 @@ def write_history(new_rows: DataFrame, path: str, batches_per_block: int = BATCH
         if not history_exists(spark, path):
             _write_blocks(new, path, "overwrite")
             return
-        stored = spark.read.parquet(path)
+        # The touched blocks (one per hour of batches) are few; as literals they prune
+        # the stored folders, so a micro-batch never scans the whole store.
+        blocks = [r[0] for r in new.select(BLOCK).distinct().collect()]
+        stored = spark.read.parquet(path).where(F.col(BLOCK).isin(blocks))
         covered = new.select(BLOCK, "batch_id").distinct()
         replay = not stored.join(covered, [BLOCK, "batch_id"], "left_semi").isEmpty()
         if not replay:
             _write_blocks(new, path, "append")
             return
-        blocks = covered.select(BLOCK).distinct()
-        others = stored.join(blocks, BLOCK, "left_semi").join(covered, [BLOCK, "batch_id"], "left_anti")
+        others = stored.join(covered, [BLOCK, "batch_id"], "left_anti")
         rebuilt = others.select(*HISTORY_COLUMNS, BLOCK).unionByName(new).checkpoint(eager=True)
         _write_blocks(rebuilt, path, "overwrite")
     finally:
