@@ -37,6 +37,14 @@ class Thresholds:
     # Gauge bars: full scale for throughput (tokens/s) and TTFT (ms).
     gauge_full_throughput: float = 2500.0
     gauge_full_ttft: float = 600.0
+    # Clock checks: a record is late when it lands more than this many seconds after
+    # its event time, and comes from a clock ahead when it lands more than this many
+    # seconds before it.
+    late_after_s: int = 300
+    ahead_after_s: int = 60
+    # A node is silent when its newest history row is more than this many batches
+    # (5 minutes of 5-second batches) behind the newest batch.
+    silent_after_batches: int = 60
 
 
 @dataclass(frozen=True)

@@ -96,16 +96,24 @@ def gauge_percent(value: Column | str, full_scale: float) -> Column:
 _LOCAL_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
-def time_label(c: Column | str) -> Column:
-    """HH:MM:SS of a local date-time text; '' for null, garbage, or zone suffixes.
+def is_local_datetime(c: Column | str) -> Column:
+    """Whether a time text is a plain local date-time on a real calendar day and time.
 
-    The calendar is checked strictly (no 30 February, no hour 24) and no time zone
-    is applied: the label is the text the node wrote.
+    The calendar is checked strictly (no 30 February, no hour 24); zone suffixes,
+    other separators and garbage do not qualify. Null gives false.
     """
     s = _c(c)
     head = F.concat(F.substring(s, 1, 10), F.lit(" "), F.substring(s, 12, 8))
     valid = s.rlike(_LOCAL_DATETIME) & F.try_to_timestamp(head, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
-    return F.when(valid, F.substring(s, 12, 8)).otherwise(F.lit(""))
+    return F.coalesce(valid, F.lit(False))
+
+
+def time_label(c: Column | str) -> Column:
+    """HH:MM:SS of a local date-time text; '' for null, garbage, or zone suffixes.
+
+    No time zone is applied: the label is the text the node wrote.
+    """
+    return F.when(is_local_datetime(c), F.substring(_c(c), 12, 8)).otherwise(F.lit(""))
 
 
 def node_label(instance_id: Column | str, missing: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.config import DEFAULT_LIMITS
 from fleetscope.functions.export import to_json_rows
-from fleetscope.operators import dedup, reports, rollup, screen, series, summary, views
+from fleetscope.operators import dedup, fleet_checks, reports, rollup, screen, series, summary, views
 from fleetscope.schema import HISTORY_COLUMNS, KNOWN_NODES_SCHEMA, QUARANTINE_COLUMNS, STORED_SUMMARY_SCHEMA
 from fleetscope.session import new_run_dir
 from fleetscope.sources import files, sinks, tables
@@ -307,3 +307,22 @@ def current_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live chart's series per node label: preload plus the poll, de-duplicated, 20 slots."""
     return series.live_chart_series(history(spark, data_dir), DEFAULT_LIMITS.chart_points)
+
+
+# ---------------------------------------------------------------------------
+# Fleet hygiene
+
+
+def clock_skew_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node: landing lag of its accepted records, late records and clocks running ahead."""
+    return fleet_checks.clock_skew_by_node(screen.accepted_telemetry(telemetry(spark, data_dir)))
+
+
+def stale_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known and listed nodes with how far their last batch is behind, and whether they went silent."""
+    return fleet_checks.stale_nodes(history(spark, data_dir), known_nodes(spark, data_dir))
+
+
+def gpu_model_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes whose history holds more than one GPU model, per model."""
+    return fleet_checks.gpu_model_changes(history(spark, data_dir))

@@ -426,6 +426,63 @@ FROM performance_summary
 GROUP BY ALL"""
 
 
+CLOCK_SKEW_BY_NODE_SQL = f"""WITH {_ACCEPTED},
+lags AS (
+  SELECT instance_id,
+    CASE WHEN regexp_full_match("timestamp",
+           '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?')
+         AND try_strptime(substr("timestamp", 1, 10) || ' ' || substr("timestamp", 12, 8), '%Y-%m-%d %H:%M:%S')
+             IS NOT NULL
+    THEN epoch_us(file_modified)
+         - epoch_us(CAST(substr("timestamp", 1, 10) || ' ' || substr("timestamp", 12) AS TIMESTAMP)) END AS lag_us
+  FROM accepted
+),
+agg AS (
+  SELECT instance_id, count(*) AS records, count(lag_us) AS timed_records,
+    count(*) FILTER (WHERE lag_us > 300000000) AS late_records,
+    count(*) FILTER (WHERE lag_us < -60000000) AS ahead_records,
+    min(lag_us) AS mn, max(lag_us) AS mx, sum(CAST(lag_us AS HUGEINT)) AS s, count(lag_us) AS n
+  FROM lags GROUP BY instance_id
+)
+SELECT instance_id, records, timed_records, late_records, ahead_records,
+  mn / 1e6 AS min_lag_s, mx / 1e6 AS max_lag_s,
+  CASE WHEN n > 0 THEN CAST(sign(s) * ((2 * abs(s) * 1000 + n * 1000000) // (2 * n * 1000000)) AS DOUBLE) / 1000
+  END AS mean_lag_s
+FROM agg"""
+
+STALE_NODES_SQL = """
+WITH newest AS (SELECT max(batch_id) AS nb FROM performance_summary),
+last AS (
+  SELECT instance_id, max(batch_id) AS last_batch_id FROM performance_summary
+  WHERE instance_id IS NOT NULL AND instance_id <> '' GROUP BY instance_id
+),
+j AS (
+  SELECT coalesce(l.instance_id, k.instance_id) AS instance_id, k.instance_id IS NOT NULL AS known, l.last_batch_id
+  FROM last l FULL OUTER JOIN known_nodes k ON l.instance_id = k.instance_id
+)
+SELECT instance_id, known, last_batch_id IS NOT NULL AS in_history, last_batch_id,
+  CAST(nb - last_batch_id AS BIGINT) AS batches_behind,
+  CAST((2 * (nb - last_batch_id) * 10 + 12) // 24 AS DOUBLE) / 10 AS minutes_behind,
+  coalesce(nb - last_batch_id > 60, true) AS silent
+FROM j, newest"""
+
+GPU_MODEL_CHANGES_SQL = """
+WITH pm AS (
+  SELECT instance_id, gpu_model, min(id) AS first_id, max(id) AS last_id, count(*) AS "rows"
+  FROM performance_summary WHERE instance_id IS NOT NULL AND instance_id <> ''
+  GROUP BY instance_id, gpu_model
+),
+m AS (
+  SELECT *, count(*) OVER (PARTITION BY instance_id) AS models,
+    max(last_id) OVER (PARTITION BY instance_id) AS newest,
+    max(gpu_model) OVER (PARTITION BY instance_id) AS reported
+  FROM pm
+)
+SELECT instance_id, gpu_model, first_id, last_id, "rows", last_id = newest AS is_latest,
+  coalesce(gpu_model = reported, false) AS is_reported
+FROM m WHERE models > 1"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has a reference query."""
     return {
@@ -458,4 +515,7 @@ def reference_sql() -> dict[str, str]:
         "current_gauges": CURRENT_GAUGES_SQL,
         "batch_row_counts": BATCH_ROW_COUNTS_SQL,
         "repair_replayed_batches": REPAIR_REPLAYED_BATCHES_SQL,
+        "clock_skew_by_node": CLOCK_SKEW_BY_NODE_SQL,
+        "stale_nodes": STALE_NODES_SQL,
+        "gpu_model_changes": GPU_MODEL_CHANGES_SQL,
     }
