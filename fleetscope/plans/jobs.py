@@ -39,6 +39,11 @@ def telemetry_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "telemetry_files")
 
 
+def live_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tail of stored history that holds the live view's newest rows."""
+    return views.newest_tail(history(spark, data_dir), DEFAULT_LIMITS.live_horizon)
+
+
 def known_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "known_nodes")
 
@@ -209,12 +214,12 @@ def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 200 history rows, newest first."""
-    return views.recent_rows(history(spark, data_dir))
+    return views.recent_rows(live_history(spark, data_dir))
 
 
 def latest_per_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's newest row among the newest 200 rows."""
-    return views.latest_per_node(history(spark, data_dir)).select("position", *views.LIVE_COLUMNS)
+    return views.latest_per_node(live_history(spark, data_dir)).select("position", *views.LIVE_COLUMNS)
 
 
 def node_history(spark: SparkSession, data_dir: str, instance_id: str = DEFAULT_NODE, limit: int = 0) -> DataFrame:
@@ -231,12 +236,12 @@ def list_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live overview table."""
-    return reports.cluster_overview(views.latest_per_node(history(spark, data_dir)))
+    return reports.cluster_overview(views.latest_per_node(live_history(spark, data_dir)))
 
 
 def vram_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live VRAM alerts for all nodes."""
-    return views.vram_alerts(views.latest_per_node(history(spark, data_dir)))
+    return views.vram_alerts(views.latest_per_node(live_history(spark, data_dir)))
 
 
 def live_alerts_from_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,13 +251,13 @@ def live_alerts_from_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live node labels the known-node set lacks."""
-    latest = views.latest_per_node(history(spark, data_dir))
+    latest = views.latest_per_node(live_history(spark, data_dir))
     return views.new_nodes(latest, known_nodes(spark, data_dir))
 
 
 def update_known_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known-node set grown with newly seen live labels, written back as a snapshot."""
-    latest = views.latest_per_node(history(spark, data_dir))
+    latest = views.latest_per_node(live_history(spark, data_dir))
     known = known_nodes(spark, data_dir)
     grown = views.grow_known_nodes(known, views.new_nodes(latest, known)).checkpoint(eager=True)
     run = new_run_dir(spark, "update_known_nodes")
@@ -262,7 +267,7 @@ def update_known_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_poll_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dashboard poll: overview rows with their status, novelty and alert flags."""
-    latest = views.latest_per_node(history(spark, data_dir))
+    latest = views.latest_per_node(live_history(spark, data_dir))
     overview = reports.cluster_overview(latest)
     labels = overview.select("position", F.col("node").alias("label"))
     matches = views.known_labels(labels, known_nodes(spark, data_dir), bounded=True)

@@ -126,3 +126,16 @@ def test_new_nodes_and_known_set(spark):
     grown = views.grow_known_nodes(known, views.new_nodes(latest, known)).collect()
     assert {(r.instance_id, r.is_new) for r in grown} == {("a", False), ("b", False), ("B", True),
                                                           ("Unknown", True)}
+
+
+def test_newest_tail_keeps_the_top_ids(spark):
+    # Ids spaced unevenly: a dense old range and a sparse recent one.
+    ids = list(range(1, 3000)) + [10_000 + 997 * i for i in range(150)]
+    h = history(spark, [dict(id=i, instance_id="n", batch_id=i) for i in ids])
+    for n in (1, 50, 200, 5000):
+        tail = views.newest_tail(h, n)
+        want = set(sorted(ids)[-n:])
+        got = {r.id for r in tail.collect()}
+        assert want <= got
+        top = {r.id for r in views.recent_rows(tail, n).collect()}
+        assert top == want
