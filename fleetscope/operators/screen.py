@@ -1,7 +1,7 @@
-"""Screen landed telemetry against the history table's contract.
+"""Screen landed telemetry against the history table's storage rules.
 
 History stores a node id that is present and not empty, and node id, GPU model and
-time texts of at most 50 characters. A record that breaks the contract would fail
+time texts of at most 50 characters. A record that breaks the rules would fail
 the history write (and fail it again on every restart), so it is set aside with a
 reason instead. White space, case and non-ASCII characters alone never reject a
 record: node identity is the exact text.

@@ -110,10 +110,42 @@ def pad_points(kept_points: DataFrame, slots: int, key: str = "instance_id") ->
     return out.withColumnRenamed("instance_id", key) if key != "instance_id" else out
 
 
+def newest_kept_points(history: DataFrame, n: int, lookback: int = 4) -> DataFrame:
+    """Rows `drop_repeated_points` keeps that are among each listed node's n newest kept.
+
+    A row's fate depends only on its predecessor, so it is decided exactly within a
+    node's newest `lookback * n + 1` rows (all but the oldest of them, which only
+    serves as a predecessor). Those rows come from a per-node top-N that is limited
+    before the shuffle. Only nodes whose decided suffix keeps fewer than n points
+    (long runs of repeats) and that have older rows fall back to the full pass.
+    """
+    rows = listed_history(history).select(*SERIES_COLUMNS)
+    m = lookback * n
+    top = newest_per_node(rows, m + 1)
+    by_node = Window.partitionBy("instance_id")
+    prev = F.lag("last_update_time").over(by_node.orderBy("id"))
+    t = F.col("last_update_time")
+    repeat = (F.col("position") > F.lit(1)) & t.isNotNull() & prev.isNotNull() & (t == prev)
+    complete = F.col("kept") <= F.lit(m)
+    decided = top.withColumn("_repeat", repeat).where((F.col("position") > F.lit(1)) | complete)
+    kept_count = F.sum(F.when(~F.col("_repeat"), F.lit(1)).otherwise(F.lit(0))).over(by_node)
+    judged = decided.withColumn("_enough", (kept_count >= F.lit(n)) | complete).persist()
+    try:
+        short = judged.where(~F.col("_enough")).select(F.col("instance_id").alias("_short_id")).distinct()
+        done = judged.where(F.col("_enough") & ~F.col("_repeat")).select(*SERIES_COLUMNS)
+        if short.isEmpty():
+            return done.checkpoint(eager=True)
+        lagging = rows.join(short, F.col("instance_id") == F.col("_short_id"), "left_semi")
+        rest = drop_repeated_points(lagging)
+        return done.unionByName(rest.select(*SERIES_COLUMNS)).checkpoint(eager=True)
+    finally:
+        judged.unpersist()
+
+
 def padded_series(history: DataFrame, slots: int = DEFAULT_LIMITS.chart_points) -> DataFrame:
     """Exactly `slots` right-aligned chart slots per listed node, from its newest
     de-duplicated history points."""
-    return pad_points(drop_repeated_points(history), slots)
+    return pad_points(newest_kept_points(history, slots), slots)
 
 
 def live_chart_series(

@@ -34,7 +34,7 @@ def _fixed(x: str, d: int) -> str:
     return f"CAST(round(CAST({x} AS DECIMAL(30,8)), {d}) AS DECIMAL(38,{d}))::VARCHAR"
 
 
-# Landed telemetry the history contract accepts, with its 5-second landing batch.
+# Landed telemetry the history table accepts, with its 5-second landing batch.
 _ACCEPTED = """
 accepted AS (
   SELECT *, (epoch_us(file_modified) // 1000000) // 5 AS batch_id

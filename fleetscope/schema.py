@@ -127,7 +127,7 @@ KNOWN_NODES_SCHEMA = T.StructType(
     ]
 )
 
-# Landed records that the history contract cannot store, with the reason.
+# Landed records that the history table cannot store, with the reason.
 QUARANTINE_COLUMNS = [
     "source_file",
     "file_modified",

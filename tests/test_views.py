@@ -139,3 +139,17 @@ def test_newest_tail_keeps_the_top_ids(spark):
         assert want <= got
         top = {r.id for r in views.recent_rows(tail, n).collect()}
         assert top == want
+
+
+def test_padded_series_long_repeat_runs_match_full_pass(spark):
+    # One node repeats its time for 150 rows (beyond the fast look-back), others vary.
+    rows = []
+    for i in range(1, 400):
+        node = "runs" if i % 2 else f"n{i % 5}"
+        t = "2026-11-03T10:00:00" if node == "runs" and i > 90 else f"2026-11-03T10:{(i // 60) % 60:02d}:{i % 60:02d}"
+        rows.append(dict(id=i, instance_id=node, batch_id=i, avg_throughput=float(i), last_update_time=t))
+    h = history(spark, rows)
+    got = sorted(series.padded_series(h).collect())
+    full = sorted(series.pad_points(series.drop_repeated_points(h), 20).collect())
+    assert got == full
+    assert {r.points for r in got if r.instance_id == "runs"} == {20}
