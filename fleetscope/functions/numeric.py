@@ -89,9 +89,26 @@ def half_up_units_quotient(num_units: Column, den: Column, scale: int) -> Column
     return F.when(den > 0, signed.cast("double") / F.lit(float(factor)))
 
 
+# Below these bounds the exact mean fits long arithmetic: |sum| < 4e14 units and
+# n < 1e9 keep 2 * |sum| * 10^3 + n * 1e8 under 9.2e18.
+_FAST_HI = 4_000_000
+_FAST_N = 1_000_000_000
+
+
 def exact_mean(name: str, scale: int) -> Column:
-    """Half-up mean of an `exact_sum_aggs` measure over its non-null values."""
-    return half_up_units_quotient(exact_units(name), F.col(f"{name}_n"), scale)
+    """Half-up mean of an `exact_sum_aggs` measure over its non-null values.
+
+    Small sums (the usual case) are divided in long arithmetic; larger ones in
+    38-digit decimals. Both are exact and give the same result.
+    """
+    hi, lo, n = F.col(f"{name}_hi"), F.col(f"{name}_lo"), F.col(f"{name}_n")
+    factor = 10**scale
+    total = hi * F.lit(UNITS) + lo
+    q = int_div(F.abs(total) * F.lit(2 * factor) + n * F.lit(UNITS), n * F.lit(2 * UNITS))
+    fast = F.when(total < 0, -q).otherwise(q).cast("double") / F.lit(float(factor))
+    small = (F.abs(hi) < F.lit(_FAST_HI)) & (n < F.lit(_FAST_N))
+    slow = half_up_units_quotient(exact_units(name), n, scale)
+    return F.when(n > 0, F.when(small, fast).otherwise(slow))
 
 
 def half_up_quotient(num: Column | str, den: Column | str, scale: int) -> Column:
@@ -104,8 +121,18 @@ def half_up_quotient(num: Column | str, den: Column | str, scale: int) -> Column
 
 
 def round_half_up(c: Column | str, scale: int) -> Column:
-    """A single measured double rounded half up on its decimal value, as a double."""
-    return F.round(as_decimal(c), scale).cast("double")
+    """A single measured double rounded half up on its decimal value, as a double.
+
+    Values below 1e9 are rounded from their 1e-8 units in long arithmetic, larger
+    ones through a decimal.
+    """
+    x = _c(c)
+    u = units(x)
+    step = 10 ** (8 - scale)
+    q = int_div(F.abs(u) * F.lit(2) + F.lit(step), F.lit(2 * step))
+    fast = F.when(u < 0, -q).otherwise(q).cast("double") / F.lit(float(10**scale))
+    slow = F.round(as_decimal(x), scale).cast("double")
+    return F.when(F.abs(x) < F.lit(1e9), fast).otherwise(slow)
 
 
 def flag(predicate: Column) -> Column:

@@ -170,7 +170,8 @@ def upsert_node_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_state = sinks.read_snapshot(spark, f"{run}/node_state")
     sinks.publish_snapshot(summary.summary_from_state(stored_state), f"{run}/node_summary")
     stored_summary = sinks.read_snapshot(spark, f"{run}/node_summary")
-    new_state = summary.node_state(new_history_rows(spark, data_dir))
+    # New state is small (one row per node) and feeds both publishes: compute it once.
+    new_state = summary.node_state(new_history_rows(spark, data_dir)).checkpoint(eager=True)
     merged_summary, merged_state = summary.upsert_summary(stored_summary, stored_state, new_state)
     sinks.publish_snapshot(merged_state, f"{run}/node_state")
     sinks.publish_snapshot(merged_summary, f"{run}/node_summary")
