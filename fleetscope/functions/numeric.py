@@ -9,11 +9,12 @@ nearest to the decimal answer.
 Exact sums stay in fast fixed-width aggregation: a value is read as a whole
 number of 1e-8 units (its decimal value to 8 places), split into the whole part
 and the fraction, and the two parts are summed as longs. Neither sum can
-overflow below about 9e10 rows in one group; the exact total is recombined as a
-decimal only once per group.
+overflow below about 9e10 rows in one group; the exact total is recombined once
+per group, in long arithmetic below proven bounds and in 38-digit decimals above.
 
-All helpers return Columns built from built-in expressions, so they stay inside
-whole-stage code generation.
+The expressions are written as SQL expression text over column names: Catalyst
+plans them exactly like the equivalent Column calls, and each costs one call
+into the JVM to build instead of dozens.
 """
 
 from __future__ import annotations
@@ -23,21 +24,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 UNITS = 10**8  # measures are read to 8 decimal places
-_WHOLE = DecimalType(38, 0)
-_WIDE = DecimalType(38, 8)
-# Fixed-point type a single measured double is read as, for rounding one value.
+_WHOLE = "DECIMAL(38,0)"
+# Fixed-point type a single measured double is read as, for labels.
 MEASURE_DECIMAL = DecimalType(30, 8)
+# Below these bounds an exact mean fits long arithmetic: |sum| < 4e14 units and
+# n < 1e9 keep 2 * |sum| * 10^3 + n * 1e8 under 9.2e18.
+_FAST_HI = 4_000_000
+_FAST_N = 1_000_000_000
 
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
 def as_decimal(c: Column | str) -> Column:
     """The decimal value of one measured double (null when it is null or not finite)."""
     return _c(c).try_cast(MEASURE_DECIMAL)
 
 
+def units_sql(x: str) -> str:
+    """SQL: a measured double as a whole number of 1e-8 units (null when null or not finite)."""
+    return f"try_cast(rint(CAST({x} AS DOUBLE) * {float(UNITS)}) AS BIGINT)"
+
+
 def units(c: Column | str) -> Column:
     """A measured double as a whole number of 1e-8 units (null when null or not finite)."""
     return F.rint(_c(c).cast("double") * F.lit(float(UNITS))).try_cast("long")
@@ -54,8 +67,23 @@ def exact_sum_aggs(c: Column | str, name: str, integral: bool = False) -> list[C
 
     For an integral column the whole values are summed and the fraction part is 0.
     """
+    if isinstance(c, str):
+        x = _q(c)
+        if integral:
+            v = f"CAST({x} AS BIGINT)"
+            return [
+                F.expr(f"sum({v})").alias(f"{name}_hi"),
+                F.expr(f"sum(CASE WHEN {v} IS NOT NULL THEN 0L END)").alias(f"{name}_lo"),
+                F.expr(f"count({v})").alias(f"{name}_n"),
+            ]
+        u = units_sql(x)
+        return [
+            F.expr(f"sum({u} div {UNITS})").alias(f"{name}_hi"),
+            F.expr(f"sum({u} % {UNITS})").alias(f"{name}_lo"),
+            F.expr(f"count({u})").alias(f"{name}_n"),
+        ]
     if integral:
-        v = _c(c).cast("long")
+        v = c.cast("long")
         return [
             F.sum(v).alias(f"{name}_hi"),
             F.sum(F.when(v.isNotNull(), F.lit(0).cast("long"))).alias(f"{name}_lo"),
@@ -69,30 +97,33 @@ def exact_sum_aggs(c: Column | str, name: str, integral: bool = False) -> list[C
     ]
 
 
-def exact_units(name: str) -> Column:
-    """The exact sum of an `exact_sum_aggs` measure, in 1e-8 units, as decimal(38,0)."""
-    hi, lo = F.col(f"{name}_hi"), F.col(f"{name}_lo")
-    return (hi.cast(_WHOLE) * F.lit(UNITS) + lo.cast(_WHOLE)).cast(_WHOLE)
-
-
-def exact_sum(name: str) -> Column:
-    """The exact sum of an `exact_sum_aggs` measure as a decimal (null when all were null)."""
-    return (exact_units(name).cast(_WIDE) / F.lit(UNITS)).cast(_WIDE)
+def _exact_units_sql(name: str) -> str:
+    hi, lo = _q(f"{name}_hi"), _q(f"{name}_lo")
+    return f"(CAST({hi} AS {_WHOLE}) * {UNITS} + CAST({lo} AS {_WHOLE}))"
 
 
-def half_up_units_quotient(num_units: Column, den: Column, scale: int) -> Column:
-    """(num_units * 1e-8) / den rounded half up (away from zero) to `scale` decimals, as a double."""
-    factor = 10**scale
-    mag = (F.abs(num_units) * F.lit(2 * factor) + den.cast(_WHOLE) * F.lit(UNITS)).cast(_WHOLE)
-    q = int_div(mag, (den.cast(_WHOLE) * F.lit(2 * UNITS)).cast(_WHOLE))
-    signed = F.when(num_units < 0, -q).otherwise(q)
-    return F.when(den > 0, signed.cast("double") / F.lit(float(factor)))
+def half_up_units_quotient_sql(num_units: str, den: str, scale: int) -> str:
+    """SQL: (num_units * 1e-8) / den rounded half up (away from zero) to `scale` decimals,
+    as a double, in 38-digit decimals. Null when den is null or not positive."""
+    f = 10**scale
+    mag = f"(abs({num_units}) * {2 * f} + CAST({den} AS {_WHOLE}) * {UNITS})"
+    q = f"({mag} div (CAST({den} AS {_WHOLE}) * {2 * UNITS}))"
+    return (
+        f"(CASE WHEN {den} > 0 THEN CAST(CASE WHEN {num_units} < 0 THEN -{q} ELSE {q} END AS DOUBLE)"
+        f" / {float(f)} END)"
+    )
 
 
-# Below these bounds the exact mean fits long arithmetic: |sum| < 4e14 units and
-# n < 1e9 keep 2 * |sum| * 10^3 + n * 1e8 under 9.2e18.
-_FAST_HI = 4_000_000
-_FAST_N = 1_000_000_000
+def exact_mean_sql(name: str, scale: int) -> str:
+    """SQL: half-up mean of an `exact_sum_aggs` measure over its non-null values."""
+    hi, lo, n = _q(f"{name}_hi"), _q(f"{name}_lo"), _q(f"{name}_n")
+    f = 10**scale
+    total = f"({hi} * {UNITS} + {lo})"
+    q = f"((abs({total}) * {2 * f} + {n} * {UNITS}) div ({n} * {2 * UNITS}))"
+    fast = f"CAST(CASE WHEN {total} < 0 THEN -{q} ELSE {q} END AS DOUBLE) / {float(f)}"
+    slow = half_up_units_quotient_sql(_exact_units_sql(name), n, scale)
+    small = f"abs({hi}) < {_FAST_HI} AND {n} < {_FAST_N}"
+    return f"(CASE WHEN {n} > 0 THEN (CASE WHEN {small} THEN {fast} ELSE {slow} END) END)"
 
 
 def exact_mean(name: str, scale: int) -> Column:
@@ -101,14 +132,22 @@ def exact_mean(name: str, scale: int) -> Column:
     Small sums (the usual case) are divided in long arithmetic; larger ones in
     38-digit decimals. Both are exact and give the same result.
     """
-    hi, lo, n = F.col(f"{name}_hi"), F.col(f"{name}_lo"), F.col(f"{name}_n")
-    factor = 10**scale
-    total = hi * F.lit(UNITS) + lo
-    q = int_div(F.abs(total) * F.lit(2 * factor) + n * F.lit(UNITS), n * F.lit(2 * UNITS))
-    fast = F.when(total < 0, -q).otherwise(q).cast("double") / F.lit(float(factor))
-    small = (F.abs(hi) < F.lit(_FAST_HI)) & (n < F.lit(_FAST_N))
-    slow = half_up_units_quotient(exact_units(name), n, scale)
-    return F.when(n > 0, F.when(small, fast).otherwise(slow))
+    return F.expr(exact_mean_sql(name, scale))
+
+
+def exact_total_rounded(name: str) -> Column:
+    """The exact sum of an `exact_sum_aggs` measure rounded half up to a whole number (long)."""
+    return F.expr(
+        f"CAST({half_up_units_quotient_sql(_exact_units_sql(name), '1', 0)} AS BIGINT)"
+    )
+
+
+def half_up_ratio(num: str, den: int, scale: int) -> Column:
+    """round(num / den, scale) half up for a whole-number column `num` and a positive constant."""
+    f = 10**scale
+    x = _q(num)
+    q = f"((abs(CAST({x} AS {_WHOLE})) * {2 * f} + {den}) div {2 * den})"
+    return F.expr(f"CAST(CASE WHEN {x} < 0 THEN -{q} ELSE {q} END AS DOUBLE) / {float(f)}")
 
 
 def half_up_quotient(num: Column | str, den: Column | str, scale: int) -> Column:
@@ -116,8 +155,22 @@ def half_up_quotient(num: Column | str, den: Column | str, scale: int) -> Column
 
     Null when either is null or `den` is not positive. No intermediate rounding.
     """
-    num = _c(num)
-    return half_up_units_quotient(num.cast(_WHOLE) * F.lit(UNITS), _c(den), scale)
+    num, den = _c(num), _c(den)
+    f = 10**scale
+    mag = (F.abs(num.cast(_WHOLE)) * F.lit(2 * f) + den.cast(_WHOLE)).cast(_WHOLE)
+    q = int_div(mag, (den.cast(_WHOLE) * F.lit(2)).cast(_WHOLE))
+    signed = F.when(num < 0, -q).otherwise(q)
+    return F.when(den > 0, signed.cast("double") / F.lit(float(f)))
+
+
+def round_half_up_sql(x: str, scale: int) -> str:
+    """SQL: a single measured double rounded half up on its decimal value, as a double."""
+    u = units_sql(x)
+    step = 10 ** (8 - scale)
+    q = f"((abs({u}) * 2 + {step}) div {2 * step})"
+    fast = f"CAST(CASE WHEN {u} < 0 THEN -{q} ELSE {q} END AS DOUBLE) / {float(10**scale)}"
+    slow = f"CAST(round(try_cast({x} AS DECIMAL(30,8)), {scale}) AS DOUBLE)"
+    return f"(CASE WHEN abs({x}) < 1e9 THEN {fast} ELSE {slow} END)"
 
 
 def round_half_up(c: Column | str, scale: int) -> Column:
@@ -126,13 +179,14 @@ def round_half_up(c: Column | str, scale: int) -> Column:
     Values below 1e9 are rounded from their 1e-8 units in long arithmetic, larger
     ones through a decimal.
     """
-    x = _c(c)
-    u = units(x)
+    if isinstance(c, str):
+        return F.expr(round_half_up_sql(_q(c), scale))
+    u = units(c)
     step = 10 ** (8 - scale)
     q = int_div(F.abs(u) * F.lit(2) + F.lit(step), F.lit(2 * step))
     fast = F.when(u < 0, -q).otherwise(q).cast("double") / F.lit(float(10**scale))
-    slow = F.round(as_decimal(x), scale).cast("double")
-    return F.when(F.abs(x) < F.lit(1e9), fast).otherwise(slow)
+    slow = F.round(as_decimal(c), scale).cast("double")
+    return F.when(F.abs(c) < F.lit(1e9), fast).otherwise(slow)
 
 
 def flag(predicate: Column) -> Column:

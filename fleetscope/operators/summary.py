@@ -18,23 +18,13 @@ where the TTFT term is 0 when the node never reported TTFT.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from fleetscope.config import DEFAULT_THRESHOLDS, Thresholds
-from fleetscope.functions.numeric import (
-    as_decimal,
-    exact_mean,
-    exact_sum_aggs,
-    exact_units,
-    half_up_quotient,
-    half_up_units_quotient,
-)
+from fleetscope.functions.numeric import exact_mean, exact_sum_aggs, exact_total_rounded, half_up_ratio
 from fleetscope.schema import SUMMARY_COLUMNS
 
-_WHOLE = DecimalType(38, 0)
-
 # Means of the summary: (history column, state name, decimals).
 SUMMARY_MEANS = [
     ("avg_throughput", "tput", 2),
@@ -82,41 +72,39 @@ def node_state(history: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFr
     return state.select(*STATE_COLUMNS)
 
 
-def health_score(
-    overload_rows: Column, evict_rows: Column, rows: Column, avg_ttft_ms: Column,
-    t: Thresholds = DEFAULT_THRESHOLDS,
-) -> Column:
-    """The health score as an exact fraction, capped and rounded half up to 1 dp."""
-    # TTFT in hundredths of a millisecond: the mean is already rounded to 2 dp.
-    ttft_c = F.round(as_decimal(avg_ttft_ms) * F.lit(100), 0).cast(_WHOLE)
-    excess = F.coalesce(F.greatest(F.lit(0), ttft_c - F.lit(t.ttft_baseline_ms * 100)), F.lit(0))
+def health_score_sql(t: Thresholds = DEFAULT_THRESHOLDS) -> str:
+    """SQL: the health score from `overload_rows`, `evict_rows`, `rows` and `avg_ttft_ms`,
+    as an exact fraction, capped and rounded half up to 1 dp."""
+    whole = "DECIMAL(38,0)"
     scale = t.ttft_ms_per_point * 100
+    # TTFT in hundredths of a millisecond: the mean is already rounded to 2 dp.
+    ttft_c = f"CAST(round(try_cast(avg_ttft_ms AS DECIMAL(30,8)) * 100, 0) AS {whole})"
+    excess = f"coalesce(greatest(CAST(0 AS {whole}), {ttft_c} - {t.ttft_baseline_ms * 100}), CAST(0 AS {whole}))"
     num = (
-        (overload_rows.cast(_WHOLE) * F.lit(t.overload_weight)
-         + evict_rows.cast(_WHOLE) * F.lit(t.eviction_weight)) * F.lit(scale)
-        + rows.cast(_WHOLE) * excess
-    ).cast(_WHOLE)
-    den = (rows.cast(_WHOLE) * F.lit(scale)).cast(_WHOLE)
-    capped = num >= den * F.lit(t.score_cap)
-    return F.when(capped, F.lit(float(t.score_cap))).otherwise(half_up_quotient(num, den, 1))
+        f"((CAST(overload_rows AS {whole}) * {t.overload_weight} + CAST(evict_rows AS {whole}) * {t.eviction_weight})"
+        f" * {scale} + CAST(`rows` AS {whole}) * {excess})"
+    )
+    den = f"(CAST(`rows` AS {whole}) * {scale})"
+    rounded = f"CAST(({num} * 20 + {den}) div ({den} * 2) AS DOUBLE) / 10.0"
+    return f"(CASE WHEN {num} >= {den} * {t.score_cap} THEN {float(t.score_cap)} ELSE {rounded} END)"
 
 
 def summary_from_state(state: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The published per-node summary (21 columns) from node state."""
-    per_min = F.lit(t.rows_per_minute)
+    per_min = t.rows_per_minute
     s = state.select(
         "instance_id",
         "gpu_model",
-        half_up_units_quotient(exact_units("tput"), F.lit(1), 0).cast("long").alias("total_tokens"),
+        exact_total_rounded("tput").alias("total_tokens"),
         exact_mean("tput", 2).alias("avg_throughput"),
         F.col("overload_rows").cast("long").alias("vram_exceed_count"),
-        half_up_quotient(F.col("overload_rows"), per_min, 1).alias("vram_high_duration_min"),
+        half_up_ratio("overload_rows", per_min, 1).alias("vram_high_duration_min"),
         F.col("peak_max").alias("peak_vram_usage"),
         exact_mean("vram", 2).alias("avg_vram_usage"),
         F.col("evict_rows").cast("long").alias("kv_eviction_count"),
         F.col("evict_sum").cast("long").alias("total_kv_evictions"),
         exact_mean("kvhit", 3).alias("avg_kv_hit_rate"),
-        half_up_quotient(F.col("idle_rows"), per_min, 1).alias("idle_duration_min"),
+        half_up_ratio("idle_rows", per_min, 1).alias("idle_duration_min"),
         exact_mean("ttft", 2).alias("avg_ttft_ms"),
         F.col("ttft_max").alias("max_ttft_ms"),
         exact_mean("lat", 2).alias("avg_pipeline_latency"),
@@ -127,8 +115,7 @@ def summary_from_state(state: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) ->
         F.col("time_max").alias("data_end"),
         "overload_rows", "evict_rows", "rows",
     )
-    score = health_score(F.col("overload_rows"), F.col("evict_rows"), F.col("rows"), F.col("avg_ttft_ms"), t)
-    return s.withColumn("health_score", score).select(*SUMMARY_COLUMNS)
+    return s.withColumn("health_score", F.expr(health_score_sql(t))).select(*SUMMARY_COLUMNS)
 
 
 def node_summary(history: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
