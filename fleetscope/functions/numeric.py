@@ -192,3 +192,13 @@ def round_half_up(c: Column | str, scale: int) -> Column:
 def flag(predicate: Column) -> Column:
     """1 when the predicate holds, else 0; null counts as 0."""
     return F.when(predicate, F.lit(1)).otherwise(F.lit(0))
+
+
+def clamp(x: Column, lo: float | None = None, hi: float | None = None) -> Column:
+    """Floor and ceiling around an expression; a null `x` stays null."""
+    out = x
+    if lo is not None:
+        out = F.when(out.isNotNull(), F.greatest(F.lit(lo), out))
+    if hi is not None:
+        out = F.when(out.isNotNull(), F.least(F.lit(hi), out))
+    return out
