@@ -123,3 +123,46 @@ def append_table(df: DataFrame, path: str) -> None:
 def write_json_lines(df: DataFrame, path: str, column: str = "json") -> None:
     """Write one JSON object per line from a text column."""
     df.select(column).write.mode("overwrite").text(path)
+
+
+def write_history_jdbc(new_rows: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Append history rows to a JDBC table so that a batch delivered again replaces its rows.
+
+    The batch ids the rows cover (a handful per micro-batch) are deleted first in one
+    statement per thousand ids, then the rows are appended by the executors in
+    parallel. A failure between the two steps leaves the batch missing until its
+    replay writes it again.
+    """
+    spark = new_rows.sparkSession
+    rows = new_rows.select(*HISTORY_COLUMNS).persist()
+    try:
+        batches = [r[0] for r in rows.select("batch_id").distinct().collect()]
+        jvm = spark.sparkContext._jvm
+        props = jvm.java.util.Properties()
+        for k, v in properties.items():
+            if k != "driver":
+                props.setProperty(k, v)
+        if "driver" in properties:
+            jvm.java.lang.Class.forName(properties["driver"])
+        conn = jvm.java.sql.DriverManager.getConnection(url, props)
+        try:
+            for i in range(0, len(batches), 1000):
+                chunk = batches[i:i + 1000]
+                stmt = conn.createStatement()
+                stmt.executeUpdate(f"DELETE FROM {table} WHERE batch_id IN ({', '.join(str(int(b)) for b in chunk)})")
+                stmt.close()
+        finally:
+            conn.close()
+        rows.write.jdbc(url, table, mode="append", properties=properties)
+    finally:
+        rows.unpersist()
+
+
+def replace_summary_jdbc(summary: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Replace a JDBC summary table's rows, keeping the table and its declared schema
+    (truncate, not drop and recreate)."""
+    (
+        summary.write.mode("overwrite")
+        .option("truncate", "true")
+        .jdbc(url, table, properties=properties)
+    )

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from fleetscope.config import Limits
+from fleetscope.operators import rollup
 from fleetscope.sources import files, sinks
 from fleetscope.sources.files import listing_stream
 from fleetscope.streaming import landing, monitor
@@ -91,6 +92,8 @@ def test_monitor_numbers_batches_and_refreshes_on_the_12th(spark, scratch_dir):
     sums = {r.instance_id: r.s for r in hist.groupBy("instance_id").agg(F.sum("requests_completed").alias("s")).collect()}
     assert sums == {"vLLM-Node-1": sum(10 + i for i in range(13)), "vLLM-Node-2": sum(10 + i for i in range(13))}
     assert [r.batch_id for r in monitor.refresh_log(spark, paths).collect()] == [11]
+    counts = rollup.batch_row_counts(hist).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.row_count, r.node_count) for r in counts] == [(b, 2, 2) for b in range(13)]
     assert sinks.read_snapshot(spark, paths.summary).count() == 2
     ids = [r.id for r in hist.orderBy("batch_id", "instance_id").collect()]
     assert ids == sorted(ids)
