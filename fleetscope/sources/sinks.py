@@ -52,12 +52,13 @@ def read_history_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_blocks(df: DataFrame, path: str, mode: str) -> None:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning keeps each task's rows in few blocks (few files) and splits
-    # a block that holds a hot burst across tasks. Within a block, rows are sorted
-    # by node so a node filter skips row groups by their statistics.
+    # a block that holds a hot burst across tasks; with no fixed count, adaptive
+    # execution merges small ranges, so a micro-batch writes one file, not one per
+    # shuffle partition. Within a block, rows are sorted by node so a node filter
+    # skips row groups by their statistics.
     (
-        df.repartitionByRange(n, BLOCK, "batch_id")
+        df.repartitionByRange(BLOCK, "batch_id")
         .sortWithinPartitions(BLOCK, "instance_id", "id")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
@@ -66,11 +67,15 @@ def _write_blocks(df: DataFrame, path: str, mode: str) -> None:
     )
 
 
-def write_history(new_rows: DataFrame, path: str, batches_per_block: int = BATCHES_PER_BLOCK) -> None:
+def write_history(
+    new_rows: DataFrame, path: str, batches_per_block: int = BATCHES_PER_BLOCK, first_delivery: bool = False
+) -> None:
     """Store history rows so that a batch delivered again replaces its rows.
 
-    The rows are read more than once (range bounds, replay check, write), so they
-    are persisted for the duration of the call instead of being recomputed.
+    `first_delivery=True` states that none of the batches can be stored yet (the
+    caller has just numbered them), which skips the replay check. The rows are read
+    more than once (range bounds, replay check, write), so they are persisted for
+    the duration of the call instead of being recomputed.
     """
     spark = new_rows.sparkSession
     new = new_rows.select(*HISTORY_COLUMNS).withColumn(BLOCK, batch_block("batch_id", batches_per_block))
@@ -79,6 +84,9 @@ def write_history(new_rows: DataFrame, path: str, batches_per_block: int = BATCH
         if not history_exists(spark, path):
             _write_blocks(new, path, "overwrite")
             return
+        if first_delivery:
+            _write_blocks(new, path, "append")
+            return
         # The touched blocks (one per hour of batches) are few; as literals they prune
         # the stored folders, so a micro-batch never scans the whole store.
         blocks = [r[0] for r in new.select(BLOCK).distinct().collect()]
