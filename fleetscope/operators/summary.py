@@ -165,3 +165,27 @@ def upsert_summary(
     summary = kept_summary.unionByName(summary_from_state(merged_state, t))
     state = kept_state.unionByName(merged_state)
     return summary, state
+
+
+def summary_change(before: DataFrame, after: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """How each node's summary moved between two summaries: rows and health score
+    before and after, the score change, the health tier on each side, and whether
+    the tier changed. Nodes in either summary appear; a missing side is null."""
+    from fleetscope.functions.labels import health_tier
+
+    b = before.select(F.col("instance_id").alias("_b_id"), F.col("record_count").alias("records_before"),
+                      F.col("health_score").alias("score_before"))
+    a = after.select("instance_id", F.col("record_count").alias("records_after"),
+                     F.col("health_score").alias("score_after"))
+    j = a.join(b, F.col("instance_id") == F.col("_b_id"), "full_outer")
+    delta = F.expr("CAST(round(try_cast(score_after AS DECIMAL(30,8)) - try_cast(score_before AS DECIMAL(30,8)), 1)"
+                   " AS DOUBLE)")
+    tier_before = F.when(F.col("score_before").isNotNull(), health_tier("score_before", t))
+    tier_after = F.when(F.col("score_after").isNotNull(), health_tier("score_after", t))
+    return j.select(
+        F.coalesce(F.col("instance_id"), F.col("_b_id")).alias("instance_id"),
+        "records_before", "records_after", "score_before", "score_after",
+        delta.alias("score_change"),
+        tier_before.alias("tier_before"), tier_after.alias("tier_after"),
+        F.coalesce(~tier_before.eqNullSafe(tier_after), F.lit(True)).alias("tier_changed"),
+    )

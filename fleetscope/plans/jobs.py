@@ -178,6 +178,13 @@ def upsert_node_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_snapshot(spark, f"{run}/node_summary")
 
 
+def summary_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node, the health score before and after the landed telemetry's batches are appended."""
+    stored = history(spark, data_dir)
+    after = summary.node_summary(appended_history(stored, new_history_rows(spark, data_dir)))
+    return summary.summary_change(summary.node_summary(stored), after)
+
+
 def fleet_health_from_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed telemetry -> batch rollup -> node summary -> fleet ranking, worst first."""
     return views.health_ranking(summary.node_summary(new_history_rows(spark, data_dir)))

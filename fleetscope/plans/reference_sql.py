@@ -93,10 +93,10 @@ _SUMMARY_COLS = (
 )
 
 
-def _summary(src: str) -> str:
-    """CTEs `state` and `summary`: the node summary over relation `src`."""
+def _summary(src: str, name: str = "summary") -> str:
+    """CTEs ending in `name`: the node summary over relation `src`."""
     return f"""
-state AS (
+{name}_s1 AS (
   SELECT instance_id, max(gpu_model) AS gpu_model,
     sum({_scaled('avg_throughput')}) AS s_tp, count(avg_throughput) AS n_tp,
     count(*) FILTER (WHERE peak_vram_usage > 90) AS over_rows,
@@ -116,19 +116,19 @@ state AS (
   FROM {src}
   GROUP BY instance_id
 ),
-state2 AS (
+{name}_s2 AS (
   SELECT *,
     CASE WHEN n_ttft > 0 THEN (2 * s_ttft * 100 + n_ttft * {_UNIT}) // (2 * n_ttft * {_UNIT}) END AS ttft_c
-  FROM state
+  FROM {name}_s1
 ),
-state3 AS (
+{name}_s3 AS (
   SELECT *,
     CAST((60 * over_rows + 30 * ev_rows) AS HUGEINT) * 1000
       + CAST(n_rows AS HUGEINT) * coalesce(greatest(0, ttft_c - 20000), 0) AS score_num,
     CAST(n_rows AS HUGEINT) * 1000 AS score_den
-  FROM state2
+  FROM {name}_s2
 ),
-summary AS (
+{name} AS (
   SELECT instance_id, gpu_model,
     CAST(CASE WHEN n_tp > 0 THEN (2 * s_tp + {_UNIT}) // (2 * {_UNIT}) END AS BIGINT) AS total_tokens,
     {_half('s_tp', 'n_tp', 2)} AS avg_throughput,
@@ -149,7 +149,7 @@ summary AS (
     CASE WHEN score_num >= 100 * score_den THEN 100.0
          ELSE CAST((20 * score_num + score_den) // (2 * score_den) AS DOUBLE) / 10 END AS health_score,
     data_start, data_end
-  FROM state3
+  FROM {name}_s3
 )"""
 
 
@@ -483,6 +483,26 @@ SELECT instance_id, gpu_model, first_id, last_id, "rows", last_id = newest AS is
 FROM m WHERE models > 1"""
 
 
+SUMMARY_CHANGE_SQL = f"""WITH {_ACCEPTED},{_ROLLUP},{_APPENDED},{_summary('appended', 'after_sum')},
+{_summary('performance_summary', 'before_sum').lstrip()},
+j AS (
+  SELECT coalesce(a.instance_id, b.instance_id) AS instance_id, b.record_count AS records_before,
+    a.record_count AS records_after, b.health_score AS score_before, a.health_score AS score_after
+  FROM after_sum a FULL OUTER JOIN before_sum b ON a.instance_id = b.instance_id
+),
+t AS (
+  SELECT *,
+    CASE WHEN score_before IS NULL THEN NULL WHEN score_before > 50 THEN 'Critical'
+         WHEN score_before > 20 THEN 'Warning' ELSE 'Normal' END AS tier_before,
+    CASE WHEN score_after IS NULL THEN NULL WHEN score_after > 50 THEN 'Critical'
+         WHEN score_after > 20 THEN 'Warning' ELSE 'Normal' END AS tier_after
+  FROM j
+)
+SELECT instance_id, records_before, records_after, score_before, score_after,
+  CAST(round(CAST(score_after AS DECIMAL(30,8)) - CAST(score_before AS DECIMAL(30,8)), 1) AS DOUBLE) AS score_change,
+  tier_before, tier_after, tier_before IS DISTINCT FROM tier_after AS tier_changed
+FROM t"""
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has a reference query."""
     return {
@@ -518,4 +538,5 @@ def reference_sql() -> dict[str, str]:
         "clock_skew_by_node": CLOCK_SKEW_BY_NODE_SQL,
         "stale_nodes": STALE_NODES_SQL,
         "gpu_model_changes": GPU_MODEL_CHANGES_SQL,
+        "summary_change": SUMMARY_CHANGE_SQL,
     }

@@ -56,3 +56,18 @@ def test_gpu_model_changes(spark):
     assert got[("n", "A100")].is_latest and not got[("n", "A100")].is_reported
     assert got[("n", "H100")].is_reported and got[("n", "H100")].rows == 1
     assert got[("k", "B")].is_reported and not got[("k", None)].is_reported
+
+
+def test_summary_change(spark):
+    from fleetscope.operators import summary
+
+    before = history(spark, [dict(id=1, instance_id="a", batch_id=1, peak_vram_usage=50.0),
+                             dict(id=2, instance_id="gone", batch_id=1)])
+    after = history(spark, [dict(id=1, instance_id="a", batch_id=1, peak_vram_usage=50.0),
+                            dict(id=3, instance_id="a", batch_id=2, peak_vram_usage=99.0),
+                            dict(id=4, instance_id="new", batch_id=2, peak_vram_usage=99.0)])
+    got = rows_by(summary.summary_change(summary.node_summary(before), summary.node_summary(after)), "instance_id")
+    assert (got["a"]["score_before"], got["a"]["score_after"], got["a"]["score_change"]) == (0.0, 30.0, 30.0)
+    assert (got["a"]["tier_before"], got["a"]["tier_after"], got["a"]["tier_changed"]) == ("Normal", "Warning", True)
+    assert got["new"]["records_before"] is None and got["new"]["tier_changed"]
+    assert got["gone"]["score_after"] is None and got["gone"]["tier_after"] is None
