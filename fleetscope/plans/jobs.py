@@ -121,8 +121,10 @@ def repair_replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole stored history, every row once, schema as stored."""
-    return history(spark, data_dir)
+    """The whole stored history, every row once, schema as stored, read in parallel
+    ranges of batch_id."""
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return tables.read_history_ranges(spark, tables.table_path(data_dir, "performance_summary"), ranges)
 
 
 def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from fleetscope.schema import HISTORY_COLUMNS
 from fleetscope.sources import fs
-from fleetscope.sources.tables import read_history
+from fleetscope.sources.tables import read_history, read_history_ranges
 
 BLOCK = "batch_block"
 # 720 batches of 5 seconds: one hour of history per partition folder.
@@ -46,8 +46,11 @@ def history_exists(spark: SparkSession, path: str) -> bool:
     return any(n.startswith(f"{BLOCK}=") for n in fs.list_names(spark, path))
 
 
-def read_history_store(spark: SparkSession, path: str) -> DataFrame:
-    """History rows of a store written by `write_history` (block column dropped)."""
+def read_history_store(spark: SparkSession, path: str, ranges: int | None = None) -> DataFrame:
+    """History rows of a store written by `write_history` (block column dropped),
+    optionally as `ranges` parallel block-pruned scans of batch_id ranges."""
+    if ranges:
+        return read_history_ranges(spark, path, ranges, BATCHES_PER_BLOCK)
     return read_history(spark, path)
 
 

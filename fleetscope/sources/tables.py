@@ -32,6 +32,36 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in HISTORY_SCHEMA.fields])
 
 
+def read_history_ranges(spark: SparkSession, path: str, ranges: int, block_width: int | None = None) -> DataFrame:
+    """History from Parquet as `ranges` parallel scans, each over one range of `batch_id`.
+
+    The bounds come from the column's min and max (file footers answer them when
+    aggregate pushdown is on); each range's filter is pushed into its scan, so it
+    reads only the row groups - and, in a store partitioned by batch blocks
+    (`block_width` batches each), only the block folders - that overlap the range.
+    """
+    base = spark.read.parquet(path)
+    bounds = base.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None or ranges <= 1:
+        return read_history(spark, path)
+    lo, hi = int(bounds["lo"]), int(bounds["hi"]) + 1
+    step = max(1, -(-(hi - lo) // ranges))
+    parts = []
+    for start in range(lo, hi, step):
+        end = min(start + step, hi)
+        cond = (F.col("batch_id") >= F.lit(start)) & (F.col("batch_id") < F.lit(end))
+        if block_width:
+            block = F.col("batch_block")
+            cond = cond & (block >= F.lit(start // block_width)) & (block <= F.lit((end - 1) // block_width))
+        parts.append(base.where(cond))
+    # Rows without a batch number belong to no range; keep them whole all the same.
+    parts.append(base.where(F.col("batch_id").isNull()))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionAll(p)
+    return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in HISTORY_SCHEMA.fields])
+
+
 def read_history_jdbc(
     spark: SparkSession,
     url: str,

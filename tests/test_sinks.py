@@ -55,3 +55,12 @@ def test_refresh_keeps_previous_summary_on_empty_history(spark, scratch_dir):
     assert len(first) == 1 and first[0].computed_at is not None
     assert not refresh_summary(_rows(spark, 1, []), path)
     assert sinks.read_snapshot(spark, path).collect() == first
+
+
+def test_range_reads_return_every_row_once(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "history")
+    for b in (3, 700, 1500, 1501, 9000):
+        sinks.write_history(_rows(spark, b, ["a", "b"]), path)
+    whole = sorted(sinks.read_history_store(spark, path).collect())
+    for ranges in (1, 3, 8, 40):
+        assert sorted(sinks.read_history_store(spark, path, ranges).collect()) == whole
