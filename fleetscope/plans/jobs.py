@@ -123,7 +123,9 @@ def repair_replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole stored history, every row once, schema as stored, read in parallel
     ranges of batch_id."""
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Each range scan is itself split into tasks by file and row group, so a few
+    # ranges give full parallelism; they only set the pruning granularity.
+    ranges = min(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return tables.read_history_ranges(spark, tables.table_path(data_dir, "performance_summary"), ranges)
 
 

@@ -64,3 +64,21 @@ def test_range_reads_return_every_row_once(spark, scratch_dir):
     whole = sorted(sinks.read_history_store(spark, path).collect())
     for ranges in (1, 3, 8, 40):
         assert sorted(sinks.read_history_store(spark, path, ranges).collect()) == whole
+
+
+def test_json_export_round_trips(spark, medium_dir, scratch_dir):
+    import json as pyjson
+
+    from fleetscope.functions.export import to_json_rows
+    from fleetscope.sources import tables
+
+    hist = tables.read_history(spark, tables.table_path(medium_dir, "performance_summary"))
+    rows = {r.id: r.asDict() for r in hist.collect()}
+    out = to_json_rows(hist, key="id")
+    sinks.write_json_lines(out, os.path.join(scratch_dir, "json"))
+    lines = spark.read.text(os.path.join(scratch_dir, "json")).collect()
+    assert len(lines) == len(rows)
+    for line in lines:
+        obj = pyjson.loads(line.value)
+        assert set(obj) == set(rows[obj["id"]])
+        assert obj == rows[obj["id"]]
