@@ -54,6 +54,17 @@ def read_history_store(spark: SparkSession, path: str, ranges: int | None = None
     return read_history(spark, path)
 
 
+def read_history_batches(spark: SparkSession, path: str, after: int, through: int) -> DataFrame:
+    """History rows of batches in (after, through], reading only the block folders
+    that can hold them."""
+    lo_block, hi_block = (after + 1) // BATCHES_PER_BLOCK, through // BATCHES_PER_BLOCK
+    rows = spark.read.parquet(path).where(
+        (F.col(BLOCK) >= F.lit(lo_block)) & (F.col(BLOCK) <= F.lit(hi_block))
+        & (F.col("batch_id") > F.lit(after)) & (F.col("batch_id") <= F.lit(through))
+    )
+    return rows.select(*HISTORY_COLUMNS)
+
+
 def _write_blocks(df: DataFrame, path: str, mode: str) -> None:
     # Range partitioning keeps each task's rows in few blocks (few files) and splits
     # a block that holds a hot burst across tasks; with no fixed count, adaptive

@@ -82,3 +82,13 @@ def test_json_export_round_trips(spark, medium_dir, scratch_dir):
         obj = pyjson.loads(line.value)
         assert set(obj) == set(rows[obj["id"]])
         assert obj == rows[obj["id"]]
+
+
+def test_batch_range_read_prunes_blocks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "history")
+    for b in (3, 700, 1500, 9000):
+        sinks.write_history(_rows(spark, b, ["a"]), path)
+    df = sinks.read_history_batches(spark, path, 700, 1500)
+    assert [r.batch_id for r in df.collect()] == [1500]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_block" in plan

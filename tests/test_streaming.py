@@ -119,3 +119,23 @@ def test_monitor_no_refresh_before_the_12th(spark, scratch_dir):
     monitor.start_monitor(listing_stream(spark, src, 1), paths, available_now=True).awaitTermination()
     assert sinks.read_snapshot(spark, paths.summary) is None
     assert monitor.refresh_log(spark, paths).count() == 0
+
+
+def test_incremental_refresh_equals_rebuild(spark, scratch_dir):
+    from fleetscope.operators import summary as summ
+
+    src = os.path.join(scratch_dir, "listing")
+    bodies = [json.dumps([record(f"vLLM-Node-{i % 3}", i), record("vLLM-Node-9", i, "A100-40GB")])
+              for i in range(25)]
+    write_listing(src, bodies)
+    paths = monitor_paths(scratch_dir)
+    monitor.start_monitor(listing_stream(spark, src, 1), paths, available_now=True).awaitTermination()
+    assert [r.batch_id for r in monitor.refresh_log(spark, paths).collect()] == [11, 23]
+    published = sinks.read_snapshot(spark, paths.summary).drop("computed_at")
+    hist = sinks.read_history_store(spark, paths.history).where("batch_id <= 23")
+    rebuilt = summ.node_summary(hist)
+    assert sorted(published.collect()) == sorted(rebuilt.select(*published.columns).collect())
+    # A repeated refresh finds nothing new and publishes the same summary.
+    assert monitor.refresh_summary_incremental(spark, paths, 23)
+    again = sinks.read_snapshot(spark, paths.summary).drop("computed_at")
+    assert sorted(again.collect()) == sorted(published.collect())
