@@ -48,18 +48,20 @@ def in_fleet(instance_id: Column | str = "instance_id", prefix: str = FLEET_PREF
     return F.lower(F.substring(c, 1, len(prefix))) == F.lit(prefix.lower())
 
 
-def newest_tail(history: DataFrame, n: int) -> DataFrame:
+def newest_tail(history: DataFrame, n: int, stats=None) -> DataFrame:
     """A filter of history by `id` that keeps at least the n highest ids (all rows if fewer).
 
     History only grows at the top of the id range, so the newest rows sit in the
     last row groups of the store. The id span that should hold n rows is estimated
-    from min, max and count (answered from Parquet footers when aggregate pushdown
-    is on); `id > max - span` then prunes every older row group. If the tail holds
+    from min, max and count (`stats`, e.g. read from Parquet footers, else one
+    aggregate over the id column); `id > max - span` then prunes every older row
+    group. If the tail holds
     fewer than n rows the span widens sixteen-fold and is checked again, so the
     result is exact whatever the id spacing. Meant for stored history: on a derived
     frame each probe would recompute it.
     """
-    stats = history.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("rows")).first()
+    if stats is None:
+        stats = history.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("rows")).first()
     if stats is None or stats["rows"] == 0 or stats["rows"] <= n:
         return history
     lo, hi, rows = stats["lo"], stats["hi"], stats["rows"]

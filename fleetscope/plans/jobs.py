@@ -41,7 +41,9 @@ def telemetry_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tail of stored history that holds the live view's newest rows."""
-    return views.newest_tail(history(spark, data_dir), DEFAULT_LIMITS.live_horizon)
+    path = tables.table_path(data_dir, "performance_summary")
+    stats = tables.parquet_column_stats(spark, path, "id")
+    return views.newest_tail(history(spark, data_dir), DEFAULT_LIMITS.live_horizon, stats)
 
 
 def known_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+from fleetscope.session import session_conf
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,6 +23,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def parquet_column_stats(spark: SparkSession, path: str, column: str):
+    """Min, max and row count of a Parquet column, read from file footers.
+
+    Runs through the DataSource V2 Parquet scan with aggregate pushdown, settings
+    scoped to this one query, so no data page is read. Returns a Row (lo, hi, rows).
+    """
+    v1 = spark.conf.get("spark.sql.sources.useV1SourceList", "")
+    without_parquet = ",".join(x for x in v1.split(",") if x.strip().lower() != "parquet")
+    with session_conf(spark, "spark.sql.sources.useV1SourceList", without_parquet), \
+            session_conf(spark, "spark.sql.parquet.aggregatePushdown", "true"):
+        return spark.read.parquet(path).agg(
+            F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(F.lit(1)).alias("rows")
+        ).first()
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """History rows from Parquet, in the stored column order and types.
 
@@ -35,13 +51,13 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 def read_history_ranges(spark: SparkSession, path: str, ranges: int, block_width: int | None = None) -> DataFrame:
     """History from Parquet as `ranges` parallel scans, each over one range of `batch_id`.
 
-    The bounds come from the column's min and max (file footers answer them when
-    aggregate pushdown is on); each range's filter is pushed into its scan, so it
+    The bounds come from the column's min and max, answered from file footers;
+    each range's filter is pushed into its scan, so it
     reads only the row groups - and, in a store partitioned by batch blocks
     (`block_width` batches each), only the block folders - that overlap the range.
     """
     base = spark.read.parquet(path)
-    bounds = base.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
+    bounds = parquet_column_stats(spark, path, "batch_id")
     if bounds is None or bounds["lo"] is None or ranges <= 1:
         return read_history(spark, path)
     lo, hi = int(bounds["lo"]), int(bounds["hi"]) + 1
