@@ -35,8 +35,6 @@ def build_session(master: str | None = None, app_name: str = "fleetscope", shuff
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
-        # Answer min/max/count of Parquet columns from file footers.
-        "spark.sql.parquet.aggregatePushdown": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
