@@ -139,3 +139,15 @@ def test_incremental_refresh_equals_rebuild(spark, scratch_dir):
     assert monitor.refresh_summary_incremental(spark, paths, 23)
     again = sinks.read_snapshot(spark, paths.summary).drop("computed_at")
     assert sorted(again.collect()) == sorted(published.collect())
+
+
+def test_monitor_resumes_after_a_stop(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "listing")
+    write_listing(src, [json.dumps(record("vLLM-Node-1", i)) for i in range(4)])
+    paths = monitor_paths(scratch_dir)
+    monitor.start_monitor(listing_stream(spark, src, 1), paths, available_now=True).awaitTermination()
+    write_listing(src, [json.dumps(record("vLLM-Node-1", i)) for i in range(4, 7)], start=4)
+    monitor.start_monitor(listing_stream(spark, src, 1), paths, available_now=True).awaitTermination()
+    hist = sinks.read_history_store(spark, paths.history)
+    assert sorted(r.batch_id for r in hist.collect()) == list(range(7))
+    assert hist.agg(F.sum("requests_completed")).first()[0] == sum(10 + i for i in range(7))
