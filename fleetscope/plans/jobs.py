@@ -258,9 +258,25 @@ def vram_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.vram_alerts(views.latest_per_node(live_history(spark, data_dir)))
 
 
+def recent_landed_history(spark: SparkSession, data_dir: str, horizon: int = DEFAULT_LIMITS.live_horizon) -> DataFrame:
+    """History rows of the newest landing batches: enough for a live view of `horizon` rows.
+
+    Every batch rolls up into at least one row, so the `horizon` newest rows lie in
+    the `horizon` newest batches. Those are found from the landing times alone, and
+    only telemetry landed since then is rolled up (the time filter reaches the scan).
+    """
+    accepted = screen.accepted_telemetry(telemetry(spark, data_dir))
+    batches = accepted.select(rollup.landing_batch_id("file_modified").alias("b")).distinct()
+    bound = batches.orderBy(F.col("b").desc()).limit(horizon).agg(F.min("b")).first()[0]
+    if bound is None:
+        return rollup.rollup_landed(accepted)
+    since = F.timestamp_seconds(F.lit(int(bound) * DEFAULT_LIMITS.batch_seconds))
+    return rollup.rollup_landed(accepted.where(F.col("file_modified") >= since))
+
+
 def live_alerts_from_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live VRAM alerts computed end to end from landed telemetry."""
-    return views.vram_alerts(views.latest_per_node(new_history_rows(spark, data_dir)))
+    return views.vram_alerts(views.latest_per_node(recent_landed_history(spark, data_dir)))
 
 
 def new_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

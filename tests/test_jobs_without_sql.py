@@ -116,3 +116,11 @@ def test_live_chart_series_matches_dashboard_simulation(spark, small_dir):
                           p["peak_vram_usage"] or 0.0, p["avg_ttft_ms"] or 0.0, k))
     got = {tuple(r) for r in jobs.live_chart_series(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_recent_landed_history_keeps_the_live_view(spark, medium_dir):
+    from fleetscope.operators import views
+
+    full = views.latest_per_node(jobs.new_history_rows(spark, medium_dir)).collect()
+    recent = views.latest_per_node(jobs.recent_landed_history(spark, medium_dir)).collect()
+    assert sorted(full) == sorted(recent)
