@@ -8,17 +8,24 @@
   the last few minutes of batches, or never seen at all.
 * `gpu_model_changes` — nodes whose history holds more than one GPU model. The
   summary reports the alphabetically greatest model, not the newest one.
+* `ingest_quality_by_day` — per landing day, how upload files looked (empty,
+  broken, arrays, JSON lines), how many records they gave, how many history can
+  store and why the others were set aside, and how many bodies were uploaded again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetscope.config import DEFAULT_THRESHOLDS, Thresholds
 from fleetscope.functions.labels import is_local_datetime
 from fleetscope.functions.numeric import exact_mean, exact_sum_aggs, half_up_quotient
+from fleetscope.operators.screen import reject_reason
 from fleetscope.operators.views import is_listed
+from fleetscope.schema import TELEMETRY_SCHEMA
+from fleetscope.sources.files import parse_listing
 
 
 def event_epoch_micros(text: Column | str) -> Column:
@@ -92,3 +99,57 @@ def gpu_model_changes(history: DataFrame) -> DataFrame:
         (F.col("last_id") == F.col("_newest")).alias("is_latest"),
         F.coalesce(F.col("gpu_model") == F.col("_reported"), F.lit(False)).alias("is_reported"),
     )
+
+
+def body_shape(body: Column | str) -> Column:
+    """How an upload body is laid out: empty, broken, array, lines (several JSON
+    objects, one per line) or object."""
+    b = F.col(body) if isinstance(body, str) else body
+    blank = b.isNull() | b.rlike(r"^[ \t\r\n]*\z")
+    parsed = F.from_json(b, T.ArrayType(TELEMETRY_SCHEMA))
+    lines = F.filter(F.split(b, "\n"), lambda line: F.trim(line) != F.lit(""))
+    object_lines = F.forall(
+        lines, lambda line: F.ltrim(line).startswith("{") & F.from_json(line, TELEMETRY_SCHEMA).isNotNull()
+    )
+    return (
+        F.when(blank, F.lit("empty"))
+        .when(parsed.isNull(), F.lit("broken"))
+        .when(F.ltrim(b).startswith("["), F.lit("array"))
+        .when((F.size(lines) > 1) & object_lines, F.lit("lines"))
+        .otherwise(F.lit("object"))
+    )
+
+
+def ingest_quality_by_day(listing: DataFrame) -> DataFrame:
+    """Per UTC landing day of the upload listing: files by shape, records parsed,
+    records history accepts or sets aside (by reason), and re-uploaded files (whose
+    body an earlier-landed file already carried).
+
+    Three aggregations keyed by day or by body, each combined partially before its
+    shuffle, so a body uploaded a great many times never gathers in one task; the
+    per-day results are joined on the day.
+    """
+    # The UTC calendar day, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("modified") / F.lit(86400)).cast("int")).alias("day")
+    files = listing.select(day, body_shape("body").alias("shape")).groupBy("day").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("shape") == "empty").alias("empty_files"),
+        F.count_if(F.col("shape") == "broken").alias("broken_files"),
+        F.count_if(F.col("shape") == "array").alias("array_files"),
+        F.count_if(F.col("shape") == "lines").alias("lines_files"),
+    )
+    records = parse_listing(listing).select(day, reject_reason().alias("reason")).groupBy("day").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reason") == "missing_id").alias("missing_id"),
+        F.count_if(F.col("reason") == "too_long").alias("too_long"),
+    )
+    first_day = F.min_by(F.col("day"), F.struct("modified", "path")).alias("day")
+    firsts = listing.select("body", "modified", "path", day).groupBy("body").agg(first_day)
+    originals = firsts.groupBy("day").agg(F.count(F.lit(1)).alias("_originals"))
+    out = files.join(records, "day", "left").join(originals, "day", "left")
+    return out.select(
+        "day", "files", "empty_files", "broken_files", "array_files", "lines_files",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("records", "accepted", "missing_id", "too_long")],
+        (F.col("files") - F.coalesce(F.col("_originals"), F.lit(0))).cast("long").alias("reuploaded_files"),
+    )

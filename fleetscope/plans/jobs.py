@@ -361,3 +361,8 @@ def stale_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def gpu_model_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes whose history holds more than one GPU model, per model."""
     return fleet_checks.gpu_model_changes(history(spark, data_dir))
+
+
+def ingest_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: upload files by shape, records, screening outcome and re-uploads."""
+    return fleet_checks.ingest_quality_by_day(telemetry_files(spark, data_dir))

@@ -71,3 +71,54 @@ def test_summary_change(spark):
     assert (got["a"]["tier_before"], got["a"]["tier_after"], got["a"]["tier_changed"]) == ("Normal", "Warning", True)
     assert got["new"]["records_before"] is None and got["new"]["tier_changed"]
     assert got["gone"]["score_after"] is None and got["gone"]["tier_after"] is None
+
+
+def test_ingest_quality_by_day_matches_python(spark, medium_dir):
+    import collections
+    import json
+
+    import pyarrow.parquet as pq
+
+    from fleetscope.plans import jobs
+
+    rows = pq.read_table(f"{medium_dir}/telemetry_files.parquet").to_pylist()
+    want = collections.defaultdict(collections.Counter)
+    seen = set()
+    for r in sorted(rows, key=lambda r: (r["modified"], r["path"])):
+        day = r["modified"].astimezone(dt.timezone.utc).date()
+        body = r["body"]
+        c = want[day]
+        c["files"] += 1
+        c["reuploaded_files"] += body in seen
+        seen.add(body)
+        try:
+            doc = json.loads(body)
+            shape = "array" if isinstance(doc, list) else "object"
+            recs = doc if isinstance(doc, list) else [doc]
+        except ValueError:
+            lines = [x for x in body.splitlines() if x.strip()]
+            if not lines:
+                shape, recs = "empty", []
+            else:
+                try:
+                    parsed = [json.loads(x) for x in lines]
+                    shape, recs = "lines", parsed[:1]
+                except ValueError:
+                    shape, recs = "broken", [{}]
+        c[shape + "_files"] += 1
+        for rec in recs:
+            c["records"] += 1
+            iid = rec.get("instance_id")
+            if not isinstance(iid, str) or iid == "":
+                c["missing_id"] += 1
+            elif len(iid) > 50 or len(rec.get("gpu_model") or "") > 50 or len(rec.get("timestamp") or "") > 50:
+                c["too_long"] += 1
+            else:
+                c["accepted"] += 1
+    got = {r.day: r for r in jobs.ingest_quality_by_day(spark, medium_dir).collect()}
+    assert set(got) == set(want)
+    for day, c in want.items():
+        g = got[day]
+        for k in ("files", "empty_files", "broken_files", "array_files", "lines_files", "records", "accepted",
+                  "missing_id", "too_long", "reuploaded_files"):
+            assert g[k] == c[k], (day, k)
