@@ -13,6 +13,7 @@ UTC = dt.timezone.utc
 
 
 def test_clock_skew(spark):
+    # Landing and event times made up for the test.
     land = dt.datetime(2026, 11, 2, 0, 0, 10, tzinfo=UTC)
     df = landed(spark, [
         dict(instance_id="a", timestamp="2026-11-02T00:00:09.5", file_modified=land),

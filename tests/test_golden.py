@@ -10,6 +10,7 @@ from fleetscope.operators import reports, rollup, summary, views
 from helpers import rows_by
 
 T = "2024-01-01T"
+# Telemetry records made up for the test, with hand-worked expected results.
 # (batch, node, model, time, vram, kv hit, evictions, completed, ttft, throughput, gpu util, latency)
 RECORDS = [
     (0, "vLLM-Node-01", "A100-80GB", "00:00:01", 88.0, 0.6, 0, 5, 400.0, 1500, 85.0, 30.0),

@@ -1,5 +1,6 @@
 """Read views and series on small hand-built histories, including the odd cases:
-blank ids, case variants, repeated times, horizons and limits."""
+blank ids, case variants, repeated times, horizons and limits. All history rows
+here are made up for the tests."""
 
 from __future__ import annotations
 
