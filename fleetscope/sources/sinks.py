@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from fleetscope.schema import HISTORY_COLUMNS
 from fleetscope.sources import fs
-from fleetscope.sources.tables import read_history, read_history_ranges
+from fleetscope.sources.tables import open_parquet, read_history, read_history_ranges
 
 BLOCK = "batch_block"
 # 720 batches of 5 seconds: one hour of history per partition folder.
@@ -58,7 +58,7 @@ def read_history_batches(spark: SparkSession, path: str, after: int, through: in
     """History rows of batches in (after, through], reading only the block folders
     that can hold them."""
     lo_block, hi_block = (after + 1) // BATCHES_PER_BLOCK, through // BATCHES_PER_BLOCK
-    rows = spark.read.parquet(path).where(
+    rows = open_parquet(spark, path).where(
         (F.col(BLOCK) >= F.lit(lo_block)) & (F.col(BLOCK) <= F.lit(hi_block))
         & (F.col("batch_id") > F.lit(after)) & (F.col("batch_id") <= F.lit(through))
     )
@@ -104,7 +104,7 @@ def write_history(
         # The touched blocks (one per hour of batches) are few; as literals they prune
         # the stored folders, so a micro-batch never scans the whole store.
         blocks = [r[0] for r in new.select(BLOCK).distinct().collect()]
-        stored = spark.read.parquet(path).where(F.col(BLOCK).isin(blocks))
+        stored = open_parquet(spark, path).where(F.col(BLOCK).isin(blocks))
         covered = new.select(BLOCK, "batch_id").distinct()
         replay = not stored.join(covered, [BLOCK, "batch_id"], "left_semi").isEmpty()
         if not replay:

@@ -23,6 +23,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def open_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Open a Parquet table, listing its folders with at most one task per core.
+
+    A store partitioned into many folders is listed by a Spark job with one task per
+    folder by default; more tasks than cores only add scheduling overhead.
+    """
+    cores = str(max(1, spark.sparkContext.defaultParallelism))
+    with session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        return spark.read.parquet(path)
+
+
 def parquet_column_stats(spark: SparkSession, path: str, column: str):
     """Min, max and row count of a Parquet column, read from file footers.
 
@@ -44,7 +55,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     Parquet splits by file and row group, so tasks read disjoint slices in parallel;
     filters on `batch_id` or `instance_id` are pushed into the scan.
     """
-    df = spark.read.parquet(path)
+    df = open_parquet(spark, path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in HISTORY_SCHEMA.fields])
 
 
@@ -56,7 +67,7 @@ def read_history_ranges(spark: SparkSession, path: str, ranges: int, block_width
     reads only the row groups - and, in a store partitioned by batch blocks
     (`block_width` batches each), only the block folders - that overlap the range.
     """
-    base = spark.read.parquet(path)
+    base = open_parquet(spark, path)
     bounds = parquet_column_stats(spark, path, "batch_id")
     if bounds is None or bounds["lo"] is None or ranges <= 1:
         return read_history(spark, path)
