@@ -65,14 +65,28 @@ def read_history_batches(spark: SparkSession, path: str, after: int, through: in
     return rows.select(*HISTORY_COLUMNS)
 
 
-def _write_blocks(df: DataFrame, path: str, mode: str) -> None:
-    # Range partitioning keeps each task's rows in few blocks (few files) and splits
-    # a block that holds a hot burst across tasks; with no fixed count, adaptive
-    # execution merges small ranges, so a micro-batch writes one file, not one per
-    # shuffle partition. Within a block, rows are sorted by node so a node filter
+# Most bytes one writer task should take on.
+TARGET_TASK_BYTES = 128 * 1024 * 1024
+
+
+def _size_in_bytes(df: DataFrame) -> int:
+    """Catalyst's size statistic of a frame (exact once a persisted frame is materialised)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _write_blocks(df: DataFrame, path: str, mode: str, blocks: int) -> None:
+    spark = df.sparkSession
+    cores = max(1, spark.sparkContext.defaultParallelism)
+    cap = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    by_size = -(-_size_in_bytes(df) // TARGET_TASK_BYTES)
+    # Each task writes its blocks' files one after another, so spread the blocks over
+    # the cores; and never give a task more than TARGET_TASK_BYTES of rows. Range
+    # partitioning keeps each task's rows in few, contiguous blocks and splits a block
+    # that holds a hot burst. Within a block, rows are sorted by node so a node filter
     # skips row groups by their statistics.
+    tasks = max(1, min(cap, max(min(blocks, cores), by_size)))
     (
-        df.repartitionByRange(BLOCK, "batch_id")
+        df.repartitionByRange(tasks, BLOCK, "batch_id")
         .sortWithinPartitions(BLOCK, "instance_id", "id")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
@@ -95,24 +109,24 @@ def write_history(
     new = new_rows.select(*HISTORY_COLUMNS).withColumn(BLOCK, batch_block("batch_id", batches_per_block))
     new = new.persist()
     try:
+        # The touched blocks (one per hour of batches) are few: they size the write and,
+        # as literals, prune the stored folders, so a micro-batch never scans the store.
+        blocks = [r[0] for r in new.select(BLOCK).distinct().collect()]
         if not history_exists(spark, path):
-            _write_blocks(new, path, "overwrite")
+            _write_blocks(new, path, "overwrite", len(blocks))
             return
         if first_delivery:
-            _write_blocks(new, path, "append")
+            _write_blocks(new, path, "append", len(blocks))
             return
-        # The touched blocks (one per hour of batches) are few; as literals they prune
-        # the stored folders, so a micro-batch never scans the whole store.
-        blocks = [r[0] for r in new.select(BLOCK).distinct().collect()]
         stored = open_parquet(spark, path).where(F.col(BLOCK).isin(blocks))
         covered = new.select(BLOCK, "batch_id").distinct()
         replay = not stored.join(covered, [BLOCK, "batch_id"], "left_semi").isEmpty()
         if not replay:
-            _write_blocks(new, path, "append")
+            _write_blocks(new, path, "append", len(blocks))
             return
         others = stored.join(covered, [BLOCK, "batch_id"], "left_anti")
         rebuilt = others.select(*HISTORY_COLUMNS, BLOCK).unionByName(new).checkpoint(eager=True)
-        _write_blocks(rebuilt, path, "overwrite")
+        _write_blocks(rebuilt, path, "overwrite", len(blocks))
     finally:
         new.unpersist()
 
