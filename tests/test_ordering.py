@@ -45,3 +45,11 @@ def test_top_rows(spark):
     df = skewed(spark)
     got = [(r.position, r.id) for r in top_rows_positioned(df, [F.col("id").desc()], 5).orderBy("position").collect()]
     assert got == [(1, 2999), (2, 2998), (3, 2997), (4, 2996), (5, 2995)]
+
+
+def test_positions_do_not_depend_on_the_range_count(spark):
+    df = skewed(spark, 500)
+    ref = {(r.id, r.position) for r in with_position(df, ["id"], ["k"], ranges=1).collect()}
+    for ranges in (3, 64, 1000):
+        got = {(r.id, r.position) for r in with_position(df, ["id"], ["k"], ranges=ranges).collect()}
+        assert got == ref

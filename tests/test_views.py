@@ -154,3 +154,12 @@ def test_padded_series_long_repeat_runs_match_full_pass(spark):
     full = sorted(series.pad_points(series.drop_repeated_points(h), 20).collect())
     assert got == full
     assert {r.points for r in got if r.instance_id == "runs"} == {20}
+
+
+def test_new_nodes_without_a_horizon(spark):
+    h = history(spark, [dict(id=i, instance_id=f"n{i}", batch_id=i) for i in range(1, 300)])
+    known = spark.createDataFrame([(f"n{i}",) for i in range(1, 300, 2)], "instance_id string").withColumn(
+        "first_seen", F.current_timestamp())
+    latest = views.latest_per_node(h, horizon=None)
+    fresh = {r.instance_id for r in views.new_nodes(latest, known, bounded=False).collect()}
+    assert fresh == {f"n{i}" for i in range(2, 300, 2)}
