@@ -60,11 +60,16 @@ def clock_skew_by_node(landed: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) ->
     )
 
 
-def stale_nodes(history: DataFrame, known: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def stale_nodes(
+    history: DataFrame, known: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS, newest_batch: int | None = None
+) -> DataFrame:
     """Every listed history node and every known node, with its last batch, how far
     behind the newest batch that is (batches and minutes, 1 dp), and whether it is
-    silent: no row within the last `silent_after_batches` batches, or never seen."""
-    newest = history.agg(F.max("batch_id")).scalar()
+    silent: no row within the last `silent_after_batches` batches, or never seen.
+
+    `newest_batch` may come from storage statistics; otherwise it is a scalar
+    subquery over history."""
+    newest = F.lit(newest_batch) if newest_batch is not None else history.agg(F.max("batch_id")).scalar()
     last = history.where(is_listed()).groupBy("instance_id").agg(F.max("batch_id").alias("last_batch_id"))
     k = known.select(F.col("instance_id").alias("_k_id"), F.lit(True).alias("known"))
     j = last.join(k, F.col("instance_id") == F.col("_k_id"), "full_outer")

@@ -354,7 +354,8 @@ def clock_skew_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known and listed nodes with how far their last batch is behind, and whether they went silent."""
-    return fleet_checks.stale_nodes(history(spark, data_dir), known_nodes(spark, data_dir))
+    stats = tables.parquet_column_stats(spark, tables.table_path(data_dir, "performance_summary"), "batch_id")
+    return fleet_checks.stale_nodes(history(spark, data_dir), known_nodes(spark, data_dir), newest_batch=stats["hi"])
 
 
 def gpu_model_changes(spark: SparkSession, data_dir: str) -> DataFrame:
