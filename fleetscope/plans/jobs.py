@@ -153,7 +153,11 @@ def refresh_node_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the node summary from all stored history and publish it as a new snapshot."""
     run = new_run_dir(spark, "refresh_node_summary")
     refresh_summary(history(spark, data_dir), f"{run}/node_summary")
-    return sinks.read_snapshot(spark, f"{run}/node_summary").select(*STORED_SUMMARY_SCHEMA.fieldNames())
+    published = sinks.read_snapshot(spark, f"{run}/node_summary")
+    if published is None:
+        # Empty history and no earlier summary: nothing was published.
+        return spark.createDataFrame([], STORED_SUMMARY_SCHEMA)
+    return published.select(*STORED_SUMMARY_SCHEMA.fieldNames())
 
 
 def health_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

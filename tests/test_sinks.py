@@ -92,3 +92,13 @@ def test_batch_range_read_prunes_blocks(spark, scratch_dir):
     assert [r.batch_id for r in df.collect()] == [1500]
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(batch_block" in plan
+
+
+def test_refresh_job_on_empty_history(spark, scratch_dir):
+    from fleetscope.plans import jobs
+    from fleetscope.schema import HISTORY_SCHEMA, STORED_SUMMARY_SCHEMA
+
+    data = os.path.join(scratch_dir, "data")
+    spark.createDataFrame([], HISTORY_SCHEMA).write.parquet(os.path.join(data, "performance_summary.parquet"))
+    out = jobs.refresh_node_summary(spark, data)
+    assert out.count() == 0 and out.schema == STORED_SUMMARY_SCHEMA
