@@ -62,7 +62,7 @@ def newest_tail(history: DataFrame, n: int, stats=None) -> DataFrame:
     """
     if stats is None:
         stats = history.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("rows")).first()
-    if stats is None or stats["rows"] == 0 or stats["rows"] <= n:
+    if stats is None or not stats["rows"] or stats["rows"] <= n or stats["lo"] is None:
         return history
     lo, hi, rows = stats["lo"], stats["hi"], stats["rows"]
     span = max(n, -(-2 * n * (hi - lo + 1) // rows))

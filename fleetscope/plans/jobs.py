@@ -84,7 +84,7 @@ def quarantine_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = screen.rejected_telemetry(telemetry(spark, data_dir))
     out = new_run_dir(spark, "quarantine")
     sinks.append_table(rejected, out)
-    return spark.read.parquet(out).select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(rejected.schema).parquet(out).select(*QUARANTINE_COLUMNS)
 
 
 def _backfill(spark: SparkSession, landed: DataFrame, job: str) -> DataFrame:

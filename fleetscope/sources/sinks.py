@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetscope.schema import HISTORY_COLUMNS
+from fleetscope.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
 from fleetscope.sources import fs
 from fleetscope.sources.tables import open_parquet, read_history, read_history_ranges
 
@@ -49,6 +49,9 @@ def history_exists(spark: SparkSession, path: str) -> bool:
 def read_history_store(spark: SparkSession, path: str, ranges: int | None = None) -> DataFrame:
     """History rows of a store written by `write_history` (block column dropped),
     optionally as `ranges` parallel block-pruned scans of batch_id ranges."""
+    if not history_exists(spark, path):
+        # Nothing stored yet (or only empty writes): an empty history.
+        return spark.createDataFrame([], HISTORY_SCHEMA)
     if ranges:
         return read_history_ranges(spark, path, ranges, BATCHES_PER_BLOCK)
     return read_history(spark, path)
@@ -57,6 +60,8 @@ def read_history_store(spark: SparkSession, path: str, ranges: int | None = None
 def read_history_batches(spark: SparkSession, path: str, after: int, through: int) -> DataFrame:
     """History rows of batches in (after, through], reading only the block folders
     that can hold them."""
+    if not history_exists(spark, path):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
     lo_block, hi_block = (after + 1) // BATCHES_PER_BLOCK, through // BATCHES_PER_BLOCK
     rows = open_parquet(spark, path).where(
         (F.col(BLOCK) >= F.lit(lo_block)) & (F.col(BLOCK) <= F.lit(hi_block))

@@ -124,3 +124,18 @@ def test_recent_landed_history_keeps_the_live_view(spark, medium_dir):
     full = views.latest_per_node(jobs.new_history_rows(spark, medium_dir)).collect()
     recent = views.latest_per_node(jobs.recent_landed_history(spark, medium_dir)).collect()
     assert sorted(full) == sorted(recent)
+
+
+def test_every_job_runs_on_empty_tables(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    data = os.path.join(scratch_dir, "empty")
+    for t in ("telemetry", "telemetry_files", "performance_summary", "known_nodes"):
+        spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")).limit(0).write.parquet(
+            os.path.join(data, f"{t}.parquet"))
+    from fleetscope.__main__ import job_names
+
+    for name in job_names():
+        df = getattr(jobs, name)(spark, data)
+        counts = df.agg(F.count(F.lit(1))).first()[0]
+        assert counts >= 0, name
