@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.minhash_dedup import near_duplicate_groups
+from fleetscope.llm.mixing import plan_mixture
+from fleetscope.llm.packing import pack, token_pieces
 from fleetscope.llm.substring_dedup import remove_repeated_passages
 from fleetscope.llm.suffix_dedup import remove_repeated_bytes
+from fleetscope.llm.tokens import tokenizer_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -34,3 +37,14 @@ def byte_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the size of its set of four-word shingles, its group of near-duplicates, and whether it stands for the group."""
     return near_duplicate_groups(_table(spark, data_dir, "documents", "doc_id", "text"), words=4)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, its source's words and target, and how many words the mix takes from it."""
+    plan = plan_mixture(_table(spark, data_dir, "documents", "doc_id", "source", "text"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document: where it begins, its length and checksum, and its place in a training sequence."""
+    return pack(token_pieces(_table(spark, data_dir, "documents", "doc_id", "text"), tokenizer_path()))
