@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.llm.fingerprints import as_string, compare_with_edits, likeness
 from fleetscope.llm.minhash_dedup import near_duplicate_groups
 from fleetscope.llm.mixing import plan_mixture
 from fleetscope.llm.packing import pack, token_pieces
@@ -48,3 +49,17 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: where it begins, its length and checksum, and its place in a training sequence."""
     return pack(token_pieces(_table(spark, data_dir, "documents", "doc_id", "text"), tokenizer_path()))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its fingerprint, that of a half-edited copy, and how like the copy and the next document are."""
+    both = compare_with_edits(_table(spark, data_dir, "documents", "doc_id", "text"))
+    return both.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        as_string(F.col("own")).alias("fingerprint"),
+        as_string(F.col("of_edited")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("of_edited")).alias("near_edited"),
+        likeness(F.col("own"), F.col("of_next")).alias("near_next"),
+    )
