@@ -6,10 +6,11 @@ per packed piece) with identifiers, counts and checksums instead of texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.fingerprints import as_string, compare_with_edits, likeness
+from fleetscope.llm.language import fit, identify_languages
 from fleetscope.llm.minhash_dedup import near_duplicate_groups
 from fleetscope.llm.mixing import plan_mixture
 from fleetscope.llm.packing import pack, token_pieces
@@ -22,6 +23,11 @@ def _table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Data
     return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns)
 
 
+def _remainder(parts: int) -> Column:
+    """Which of `parts` folds a document belongs to."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many stand in passages found elsewhere, and a checksum of the rest."""
     docs = remove_repeated_passages(_table(spark, data_dir, "documents", "doc_id", "text"), single_spaced=True)
@@ -63,3 +69,10 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         likeness(F.col("own"), F.col("of_edited")).alias("near_edited"),
         likeness(F.col("own"), F.col("of_next")).alias("near_next"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its language and how much of it is in that language, by a model that never saw the held-out quarter."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text", "lang").withColumn("held_out", _remainder(4) == 2)
+    model = fit(docs.where("not held_out"))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
