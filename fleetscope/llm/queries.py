@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.fingerprints import as_string, compare_with_edits, likeness
+from fleetscope.llm.html_text import extract_main_text
 from fleetscope.llm.language import fit, identify_languages
 from fleetscope.llm.minhash_dedup import near_duplicate_groups
 from fleetscope.llm.mixing import plan_mixture
@@ -76,3 +77,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents", "doc_id", "text", "lang").withColumn("held_out", _remainder(4) == 2)
     model = fit(docs.where("not held_out"))
     return identify_languages(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: its main text and that text's length."""
+    pages = extract_main_text(_table(spark, data_dir, "pages", "page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
