@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.llm import quality
 from fleetscope.llm.fingerprints import as_string, compare_with_edits, likeness
 from fleetscope.llm.html_text import extract_main_text
 from fleetscope.llm.language import fit, identify_languages
@@ -83,3 +84,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page: its main text and that text's length."""
     pages = extract_main_text(_table(spark, data_dir, "pages", "page_id", "url", "html"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its quality score and class, by a model that never saw the labels of the held-out fifth."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    held_out = _remainder(5) == 0
+    model = quality.fit(docs, _table(spark, data_dir, "labels", "doc_id", "quality").where(~held_out))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
