@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm import quality
+from fleetscope.llm.embedding_dedup import near_duplicate_vectors
 from fleetscope.llm.fingerprints import as_string, compare_with_edits, likeness
 from fleetscope.llm.html_text import extract_main_text
 from fleetscope.llm.language import fit, identify_languages
@@ -93,3 +94,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit(docs, _table(spark, data_dir, "labels", "doc_id", "quality").where(~held_out))
     scored = quality.score_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: how many others it is linked to, its group, and whether it stands for the group."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings", "vec_id", "embedding"))
