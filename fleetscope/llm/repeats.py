@@ -30,8 +30,8 @@ from fleetscope.llm import hashing
 
 #: Bytes of text in a block, on average.
 BLOCK_BYTES = 8 << 20
-#: Buckets of hashes for each block of texts.
-BUCKETS_PER_BLOCK = 4
+#: Bytes of text whose hashes share a bucket, on average.
+BUCKET_BYTES = 2 << 20
 
 ANCHORS, WINDOWS = 0, 1
 _SENT = "bucket int, block int, kind int, hashes binary"
@@ -203,7 +203,7 @@ def resolve_repeats(docs: DataFrame, rule: Rule, render: Callable, schema: str,
     others = [c for c in docs.columns if c not in (text, *made)]
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = max(size // block_bytes + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    buckets = blocks * BUCKETS_PER_BLOCK
+    buckets = size // BUCKET_BYTES + 1
     dealt = docs.select(
         F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
