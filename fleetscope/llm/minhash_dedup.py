@@ -204,7 +204,8 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = 5, percent: int = 80,
     met = met.unionByName(dealt.where("bucket < 0").mapInArrow(_unpack, "a bigint, b bigint"))
     clusters = components(met, "minhash")
 
-    sized = texts.join(clusters.withColumnRenamed("node", "id"), "id").select("id", F.col("component").alias("cluster"), F.col("text"))
+    # The members grow with the documents, so both sides are dealt out by id at every size.
+    sized = texts.join(clusters.withColumnRenamed("node", "id").hint("merge"), "id").select("id", F.col("component").alias("cluster"), F.col("text"))
     sized = written(sized, "minhash")
     parts = sized.groupBy("cluster").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
     parts = parts.select("cluster", "bytes", F.greatest(F.ceil(F.col("n") / PART_DOCS), F.ceil(F.col("bytes") / PART_BYTES), F.lit(1)).cast("int").alias("parts"))
