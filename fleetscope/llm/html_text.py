@@ -88,7 +88,8 @@ def blocks(html: str) -> Iterator[Block]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             tags = [tag for tag, *_ in stack if tag in _BLOCK]
-            yield Block(">".join(tags), ">".join(tags[:-1] if tags and tags[-1] not in _CONTENT else tags), text, linked, bool(stack) and stack[-1][2])
+            path = ">".join(tags)
+            yield Block(path, path if tags and tags[-1] in _CONTENT else ">".join(tags[:-1]) or path, text, linked, bool(stack) and stack[-1][2])
         parts.clear()
         linked = 0
 
