@@ -2,15 +2,13 @@
 
 Gauges arrive as doubles written with a few decimals (94.95, 0.583). Rounding a
 double mean directly can land on the wrong side of a half (1.005 is stored as
-1.00499...), so measures are summed exactly and rounded half up from the exact
-quotient with integral division. Results are plain doubles again: the double
+1.00499...), so measures are summed as wide decimals and rounded half up from the
+exact quotient with integral division. Results are plain doubles again: the double
 nearest to the decimal answer.
 
-Exact sums stay in fast fixed-width aggregation: a value is read as a whole
-number of 1e-8 units (its decimal value to 8 places), split into the whole part
-and the fraction, and the two parts are summed as longs. Neither sum can
-overflow below about 9e10 rows in one group; the exact total is recombined once
-per group, in long arithmetic below proven bounds and in 38-digit decimals above.
+A measure is read to 16 decimal places and may have 14 digits before the point. A
+larger one raises an error instead of dropping out of its mean; values that are not
+finite count as missing.
 
 The expressions are written as SQL expression text over column names: Catalyst
 plans them exactly like the equivalent Column calls, and each costs one call
@@ -23,14 +21,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-UNITS = 10**8  # measures are read to 8 decimal places
 _WHOLE = "DECIMAL(38,0)"
-# Fixed-point type a single measured double is read as, for labels.
-MEASURE_DECIMAL = DecimalType(30, 8)
-# Below these bounds an exact mean fits long arithmetic: |sum| < 4e14 units and
-# n < 1e9 keep 2 * |sum| * 10^3 + n * 1e8 under 9.2e18.
-_FAST_HI = 4_000_000
-_FAST_N = 1_000_000_000
+_SUM = "DECIMAL(38,16)"
+# Fixed-point type a single measured double is read as.
+MEASURE_DECIMAL = DecimalType(30, 16)
 
 
 def _c(c: Column | str) -> Column:
@@ -41,19 +35,16 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
-def as_decimal(c: Column | str) -> Column:
-    """The decimal value of one measured double (null when it is null or not finite)."""
-    return _c(c).try_cast(MEASURE_DECIMAL)
-
+def decimal_sql(x: str) -> str:
+    """SQL: the decimal value of a measured double; null when null or not finite, an error when too large."""
+    finite = f"abs(CAST({x} AS DOUBLE)) < double('infinity')"
+    read = f"try_cast({x} AS {MEASURE_DECIMAL.simpleString()})"
+    return f"(CASE WHEN {finite} THEN coalesce({read}, raise_error(concat('measure too large: ', {x}))) END)"
 
-def units_sql(x: str) -> str:
-    """SQL: a measured double as a whole number of 1e-8 units (null when null or not finite)."""
-    return f"try_cast(rint(CAST({x} AS DOUBLE) * {float(UNITS)}) AS BIGINT)"
 
-
-def units(c: Column | str) -> Column:
-    """A measured double as a whole number of 1e-8 units (null when null or not finite)."""
-    return F.rint(_c(c).cast("double") * F.lit(float(UNITS))).try_cast("long")
+def as_decimal(c: Column | str) -> Column:
+    """The decimal value of one measured double for a label (null when it is null, not finite or too large)."""
+    return _c(c).try_cast(DecimalType(30, 8))
 
 
 def int_div(a: Column, b: Column) -> Column:
@@ -61,85 +52,33 @@ def int_div(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
-def exact_sum_aggs(c: Column | str, name: str, integral: bool = False) -> list[Column]:
-    """Aggregates `<name>_hi`, `<name>_lo`, `<name>_n`: the exact sum of a measure in two
-    long parts, and the count of its non-null values.
+def exact_sum_aggs(c: str, name: str, integral: bool = False) -> list[Column]:
+    """Aggregates `<name>_sum` and `<name>_n`: the exact sum of a column and the count of its values."""
+    value = f"CAST({_q(c)} AS DECIMAL(20,0))" if integral else decimal_sql(_q(c))
+    return [F.expr(f"CAST(sum({value}) AS {_SUM})").alias(f"{name}_sum"), F.expr(f"count({value})").alias(f"{name}_n")]
 
-    For an integral column the whole values are summed and the fraction part is 0.
-    """
-    if isinstance(c, str):
-        x = _q(c)
-        if integral:
-            v = f"CAST({x} AS BIGINT)"
-            return [
-                F.expr(f"sum({v})").alias(f"{name}_hi"),
-                F.expr(f"sum(CASE WHEN {v} IS NOT NULL THEN 0L END)").alias(f"{name}_lo"),
-                F.expr(f"count({v})").alias(f"{name}_n"),
-            ]
-        u = units_sql(x)
-        return [
-            F.expr(f"sum({u} div {UNITS})").alias(f"{name}_hi"),
-            F.expr(f"sum({u} % {UNITS})").alias(f"{name}_lo"),
-            F.expr(f"count({u})").alias(f"{name}_n"),
-        ]
-    if integral:
-        v = c.cast("long")
-        return [
-            F.sum(v).alias(f"{name}_hi"),
-            F.sum(F.when(v.isNotNull(), F.lit(0).cast("long"))).alias(f"{name}_lo"),
-            F.count(v).alias(f"{name}_n"),
-        ]
-    u = units(c)
-    return [
-        F.sum(int_div(u, F.lit(UNITS))).alias(f"{name}_hi"),
-        F.sum(u % F.lit(UNITS)).alias(f"{name}_lo"),
-        F.count(u).alias(f"{name}_n"),
-    ]
-
-
-def _exact_units_sql(name: str) -> str:
-    hi, lo = _q(f"{name}_hi"), _q(f"{name}_lo")
-    return f"(CAST({hi} AS {_WHOLE}) * {UNITS} + CAST({lo} AS {_WHOLE}))"
-
-
-def half_up_units_quotient_sql(num_units: str, den: str, scale: int) -> str:
-    """SQL: (num_units * 1e-8) / den rounded half up (away from zero) to `scale` decimals,
-    as a double, in 38-digit decimals. Null when den is null or not positive."""
-    f = 10**scale
-    mag = f"(abs({num_units}) * {2 * f} + CAST({den} AS {_WHOLE}) * {UNITS})"
-    q = f"({mag} div (CAST({den} AS {_WHOLE}) * {2 * UNITS}))"
-    return (
-        f"(CASE WHEN {den} > 0 THEN CAST(CASE WHEN {num_units} < 0 THEN -{q} ELSE {q} END AS DOUBLE)"
-        f" / {float(f)} END)"
-    )
 
+def half_up_quotient_sql(total: str, n: str, scale: int) -> str:
+    """SQL: total / n rounded half up (away from zero) to `scale` decimals, as a double.
 
-def exact_mean_sql(name: str, scale: int) -> str:
-    """SQL: half-up mean of an `exact_sum_aggs` measure over its non-null values."""
-    hi, lo, n = _q(f"{name}_hi"), _q(f"{name}_lo"), _q(f"{name}_n")
-    f = 10**scale
-    total = f"({hi} * {UNITS} + {lo})"
-    q = f"((abs({total}) * {2 * f} + {n} * {UNITS}) div ({n} * {2 * UNITS}))"
-    fast = f"CAST(CASE WHEN {total} < 0 THEN -{q} ELSE {q} END AS DOUBLE) / {float(f)}"
-    slow = half_up_units_quotient_sql(_exact_units_sql(name), n, scale)
-    small = f"abs({hi}) < {_FAST_HI} AND {n} < {_FAST_N}"
-    return f"(CASE WHEN {n} > 0 THEN (CASE WHEN {small} THEN {fast} ELSE {slow} END) END)"
+    The whole part and the fraction of the total are scaled apart, so nothing is rounded
+    before the one integral division. Null when n is null or not positive.
+    """
+    double = 2 * 10**scale
+    whole = f"CAST(floor(abs({total})) AS DECIMAL(24,0))"
+    rest = f"CAST(floor(CAST(abs({total}) - {whole} AS DECIMAL(17,16)) * {double}) AS DECIMAL(24,0))"
+    q = f"(({whole} * {double} + {rest} + {n}) div (CAST({n} AS {_WHOLE}) * 2))"
+    return f"(CASE WHEN {n} > 0 THEN CAST(CASE WHEN {total} < 0 THEN -{q} ELSE {q} END AS DOUBLE) / {float(10**scale)} END)"
 
 
 def exact_mean(name: str, scale: int) -> Column:
-    """Half-up mean of an `exact_sum_aggs` measure over its non-null values.
-
-    Small sums (the usual case) are divided in long arithmetic; larger ones in
-    38-digit decimals. Both are exact and give the same result.
-    """
-    return F.expr(exact_mean_sql(name, scale))
+    """Half-up mean of an `exact_sum_aggs` measure over its non-null values."""
+    return F.expr(half_up_quotient_sql(_q(f"{name}_sum"), _q(f"{name}_n"), scale))
 
 
 def exact_total_rounded(name: str) -> Column:
     """The exact sum of an `exact_sum_aggs` measure rounded half up to a whole number (long)."""
-    return F.expr(
-        f"CAST({half_up_units_quotient_sql(_exact_units_sql(name), '1', 0)} AS BIGINT)"
-    )
+    return F.expr(f"CAST(round({_q(f'{name}_sum')}, 0) AS BIGINT)")
 
 
 def half_up_ratio(num: str, den: int, scale: int) -> Column:
@@ -163,42 +102,6 @@ def half_up_quotient(num: Column | str, den: Column | str, scale: int) -> Column
     return F.when(den > 0, signed.cast("double") / F.lit(float(f)))
 
 
-def round_half_up_sql(x: str, scale: int) -> str:
-    """SQL: a single measured double rounded half up on its decimal value, as a double."""
-    u = units_sql(x)
-    step = 10 ** (8 - scale)
-    q = f"((abs({u}) * 2 + {step}) div {2 * step})"
-    fast = f"CAST(CASE WHEN {u} < 0 THEN -{q} ELSE {q} END AS DOUBLE) / {float(10**scale)}"
-    slow = f"CAST(round(try_cast({x} AS DECIMAL(30,8)), {scale}) AS DOUBLE)"
-    return f"(CASE WHEN abs({x}) < 1e9 THEN {fast} ELSE {slow} END)"
-
-
-def round_half_up(c: Column | str, scale: int) -> Column:
-    """A single measured double rounded half up on its decimal value, as a double.
-
-    Values below 1e9 are rounded from their 1e-8 units in long arithmetic, larger
-    ones through a decimal.
-    """
-    if isinstance(c, str):
-        return F.expr(round_half_up_sql(_q(c), scale))
-    u = units(c)
-    step = 10 ** (8 - scale)
-    q = int_div(F.abs(u) * F.lit(2) + F.lit(step), F.lit(2 * step))
-    fast = F.when(u < 0, -q).otherwise(q).cast("double") / F.lit(float(10**scale))
-    slow = F.round(as_decimal(c), scale).cast("double")
-    return F.when(F.abs(c) < F.lit(1e9), fast).otherwise(slow)
-
-
-def flag(predicate: Column) -> Column:
-    """1 when the predicate holds, else 0; null counts as 0."""
-    return F.when(predicate, F.lit(1)).otherwise(F.lit(0))
-
-
-def clamp(x: Column, lo: float | None = None, hi: float | None = None) -> Column:
-    """Floor and ceiling around an expression; a null `x` stays null."""
-    out = x
-    if lo is not None:
-        out = F.when(out.isNotNull(), F.greatest(F.lit(lo), out))
-    if hi is not None:
-        out = F.when(out.isNotNull(), F.least(F.lit(hi), out))
-    return out
+def round_half_up(c: str, scale: int) -> Column:
+    """A column of measured doubles rounded half up on their decimal values, as doubles."""
+    return F.expr(f"CAST(round({decimal_sql(_q(c))}, {scale}) AS DOUBLE)")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.schema import HISTORY_COLUMNS
+from fleetscope.schema import HISTORY_COLUMNS, TELEMETRY_FIELDS
 
 
 def repair_replayed_batches(history: DataFrame) -> DataFrame:
@@ -23,3 +23,14 @@ def repair_replayed_batches(history: DataFrame) -> DataFrame:
     values = [c for c in HISTORY_COLUMNS if c != "id"]
     firsts = history.groupBy(*values).agg(F.min("id").alias("id"))
     return firsts.select(*HISTORY_COLUMNS)
+
+
+def first_landed(landed: DataFrame) -> DataFrame:
+    """Landed records once each, from the file that landed first, with the number of `copies`.
+
+    Copies agree in all record fields; null equals null. On a tie the file whose name
+    sorts first counts.
+    """
+    first = F.min(F.struct("file_modified", "source_file")).alias("first")
+    kept = landed.groupBy(*TELEMETRY_FIELDS).agg(first, F.count("*").alias("copies"))
+    return kept.select(*TELEMETRY_FIELDS, "first.source_file", "first.file_modified", "copies")

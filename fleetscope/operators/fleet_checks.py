@@ -41,8 +41,7 @@ def clock_skew_by_node(landed: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) ->
     with counts of late records (lag above `late_after_s`) and records from a clock
     ahead (lag below minus `ahead_after_s`)."""
     lag_us = F.unix_micros("file_modified") - event_epoch_micros("timestamp")
-    rows = landed.select("instance_id", lag_us.alias("lag_us"))
-    lag_s = F.col("lag_us") / F.lit(1e6)
+    rows = landed.select("instance_id", lag_us.alias("lag_us")).withColumn("lag_s", F.col("lag_us") / F.lit(1e6))
     stats = rows.groupBy("instance_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count("lag_us").alias("timed_records"),
@@ -50,7 +49,7 @@ def clock_skew_by_node(landed: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) ->
         F.count_if(F.col("lag_us") < F.lit(-t.ahead_after_s * 1_000_000)).alias("ahead_records"),
         F.min("lag_us").alias("_min_us"),
         F.max("lag_us").alias("_max_us"),
-        *exact_sum_aggs(lag_s, "_lag"),
+        *exact_sum_aggs("lag_s", "_lag"),
     )
     return stats.select(
         "instance_id", "records", "timed_records", "late_records", "ahead_records",

@@ -39,7 +39,7 @@ SUMMARY_MEANS = [
 _SUM, _MAX, _MIN, _COUNT = "sum", "max", "min", "count"
 STATE_MERGE = {"gpu_model": _MAX}
 for _col, _name, _d in SUMMARY_MEANS:
-    STATE_MERGE.update({f"{_name}_hi": _SUM, f"{_name}_lo": _SUM, f"{_name}_n": _COUNT})
+    STATE_MERGE.update({f"{_name}_sum": _SUM, f"{_name}_n": _COUNT})
 STATE_MERGE.update({
     "overload_rows": _COUNT, "peak_max": _MAX,
     "evict_rows": _COUNT, "evict_sum": _SUM,

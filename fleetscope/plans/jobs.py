@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.config import DEFAULT_LIMITS
 from fleetscope.functions.export import to_json_rows
-from fleetscope.operators import dedup, fleet_checks, reports, rollup, screen, series, summary, views
+from fleetscope.operators import dedup, fleet_checks, fleet_trends, reports, rollup, screen, series, summary, views
 from fleetscope.schema import HISTORY_COLUMNS, KNOWN_NODES_SCHEMA, QUARANTINE_COLUMNS, STORED_SUMMARY_SCHEMA
 from fleetscope.session import new_run_dir
 from fleetscope.sources import files, sinks, tables
@@ -123,12 +123,9 @@ def repair_replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_history_store(spark, f"{run}/history")
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole stored history, every row once, schema as stored, read in parallel
-    ranges of batch_id."""
-    # Each range scan is itself split into tasks by file and row group, so a few
-    # ranges give full parallelism; they only set the pruning granularity.
-    ranges = min(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def read_history(spark: SparkSession, data_dir: str, ranges: int = 8) -> DataFrame:
+    """The whole stored history, every row once, schema as stored, as `ranges` parallel
+    scans of batch_id ranges. Each scan is itself split into tasks by file and row group."""
     return tables.read_history_ranges(spark, tables.table_path(data_dir, "performance_summary"), ranges)
 
 
@@ -172,18 +169,23 @@ def full_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_node_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the landed telemetry's batches into a stored summary, touching only their nodes."""
+    """Fold the landed telemetry's batches into a stored summary, touching only their nodes.
+
+    New rows replace the stored rows of their batches. Nodes with new or replaced rows are
+    summarised again from the rows that remain and the new ones; all others keep the
+    stored summary's values, so merging the same telemetry again changes nothing.
+    """
     run = new_run_dir(spark, "upsert_node_summary")
-    state = summary.node_state(history(spark, data_dir))
-    sinks.publish_snapshot(state, f"{run}/node_state")
-    stored_state = sinks.read_snapshot(spark, f"{run}/node_state")
-    sinks.publish_snapshot(summary.summary_from_state(stored_state), f"{run}/node_summary")
-    stored_summary = sinks.read_snapshot(spark, f"{run}/node_summary")
-    # New state is small (one row per node) and feeds both publishes: compute it once.
-    new_state = summary.node_state(new_history_rows(spark, data_dir)).checkpoint(eager=True)
-    merged_summary, merged_state = summary.upsert_summary(stored_summary, stored_state, new_state)
-    sinks.publish_snapshot(merged_state, f"{run}/node_state")
-    sinks.publish_snapshot(merged_summary, f"{run}/node_summary")
+    stored = history(spark, data_dir)
+    sinks.publish_snapshot(summary.node_summary(stored), f"{run}/node_summary")
+    published = sinks.read_snapshot(spark, f"{run}/node_summary")
+    sinks.append_table(new_history_rows(spark, data_dir), f"{run}/new")
+    new = spark.read.parquet(f"{run}/new")
+    replaced = stored.join(new.select("batch_id").distinct(), "batch_id", "left_semi")
+    touched = new.select("instance_id").union(replaced.select("instance_id")).distinct()
+    remaining = appended_history(stored.join(touched, "instance_id", "left_semi"), new)
+    merged = published.join(touched, "instance_id", "left_anti").unionByName(summary.node_summary(remaining))
+    sinks.publish_snapshot(merged, f"{run}/node_summary")
     return sinks.read_snapshot(spark, f"{run}/node_summary")
 
 
@@ -370,3 +372,35 @@ def gpu_model_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day: upload files by shape, records, screening outcome and re-uploads."""
     return fleet_checks.ingest_quality_by_day(telemetry_files(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Capacity, latency and incidents
+
+
+def summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node, how its health score and the score's terms changed between the two newest published summaries."""
+    return fleet_trends.summary_drift(tables.read_table(spark, data_dir, "summary_snapshots"))
+
+
+def vram_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of batches that a node spent at VRAM alert level."""
+    return fleet_trends.vram_incidents(dedup.repair_replayed_batches(history(spark, data_dir)))
+
+
+def node_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 95th and 99th percentile of both latencies per node and UTC day."""
+    return fleet_trends.latency_percentiles(screen.accepted_telemetry(telemetry(spark, data_dir)))
+
+
+def fleet_capacity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour: reporting, overloaded and idle nodes, and the work they did."""
+    return fleet_trends.capacity_by_hour(screen.accepted_telemetry(telemetry(spark, data_dir)))
+
+
+def dedupe_landed_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed telemetry with each record once, written as a cleaned table."""
+    clean = dedup.first_landed(screen.accepted_telemetry(telemetry(spark, data_dir)))
+    out = new_run_dir(spark, "dedupe_landed_telemetry")
+    sinks.append_table(clean, out)
+    return spark.read.schema(clean.schema).parquet(out)

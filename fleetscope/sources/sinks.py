@@ -12,9 +12,9 @@ History store
 
 Snapshot tables
     The node summary and the known-node set are replaced whole. Each publish
-    writes a new version folder and then switches a one-line pointer with an
-    atomic rename, so readers see either the old or the new table, never a
-    missing or partial one.
+    writes a new version folder, and readers take the newest one whose write has
+    finished (Spark marks it with _SUCCESS last). Nothing is ever replaced, so they
+    see the old or the new table on any file system, never a missing or partial one.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ from fleetscope.sources.tables import open_parquet, read_history, read_history_r
 BLOCK = "batch_block"
 # 720 batches of 5 seconds: one hour of history per partition folder.
 BATCHES_PER_BLOCK = 720
-LATEST_POINTER = "_LATEST"
 
 
 def batch_block(batch_id: Column | str, batches_per_block: int = BATCHES_PER_BLOCK) -> Column:
@@ -72,24 +71,20 @@ def read_history_batches(spark: SparkSession, path: str, after: int, through: in
 
 # Most bytes one writer task should take on.
 TARGET_TASK_BYTES = 128 * 1024 * 1024
-
-
-def _size_in_bytes(df: DataFrame) -> int:
-    """Catalyst's size statistic of a frame (exact once a persisted frame is materialised)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+# What a history row takes in memory, roughly.
+ROW_BYTES = 256
 
 
 def _write_blocks(df: DataFrame, path: str, mode: str, blocks: int) -> None:
     spark = df.sparkSession
     cores = max(1, spark.sparkContext.defaultParallelism)
-    cap = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    by_size = -(-_size_in_bytes(df) // TARGET_TASK_BYTES)
+    by_size = -(-df.count() * ROW_BYTES // TARGET_TASK_BYTES)
     # Each task writes its blocks' files one after another, so spread the blocks over
     # the cores; and never give a task more than TARGET_TASK_BYTES of rows. Range
     # partitioning keeps each task's rows in few, contiguous blocks and splits a block
     # that holds a hot burst. Within a block, rows are sorted by node so a node filter
     # skips row groups by their statistics.
-    tasks = max(1, min(cap, max(min(blocks, cores), by_size)))
+    tasks = max(1, min(blocks, cores), by_size)
     (
         df.repartitionByRange(tasks, BLOCK, "batch_id")
         .sortWithinPartitions(BLOCK, "instance_id", "id")
@@ -144,16 +139,21 @@ def publish_snapshot(df: DataFrame, table_dir: str, schema: StructType | None =
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     out.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/{version}")
-    fs.write_text(spark, f"{table_dir.rstrip('/')}/{LATEST_POINTER}", version)
     return version
 
 
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The folder name of a snapshot table's newest complete version."""
+    for name in sorted(fs.list_names(spark, table_dir), reverse=True):
+        if name.startswith("v") and "_SUCCESS" in fs.list_names(spark, f"{table_dir.rstrip('/')}/{name}"):
+            return name
+    return None
+
+
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The current version of a snapshot table, or None before its first publish."""
-    version = fs.read_text(spark, f"{table_dir.rstrip('/')}/{LATEST_POINTER}")
-    if not version:
-        return None
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/{version.strip()}")
+    version = latest_version(spark, table_dir)
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/{version}") if version else None
 
 
 def append_table(df: DataFrame, path: str) -> None:

@@ -130,7 +130,7 @@ def test_every_job_runs_on_empty_tables(spark, small_dir, scratch_dir):
     from pyspark.sql import functions as F
 
     data = os.path.join(scratch_dir, "empty")
-    for t in ("telemetry", "telemetry_files", "performance_summary", "known_nodes"):
+    for t in ("telemetry", "telemetry_files", "performance_summary", "known_nodes", "summary_snapshots"):
         spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")).limit(0).write.parquet(
             os.path.join(data, f"{t}.parquet"))
     from fleetscope.__main__ import job_names

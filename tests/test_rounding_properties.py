@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from fleetscope.functions import numeric
 
@@ -38,12 +38,25 @@ def test_exact_mean_matches_decimal(spark, data):
 @given(st.lists(st.integers(min_value=-10**9, max_value=10**9).map(lambda i: i / 1000), min_size=1, max_size=20))
 def test_round_half_up_matches_decimal(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = [r[0] for r in df.select(numeric.round_half_up("x", 2), numeric.round_half_up(F.col("x"), 2)).collect()]
-    got2 = [r[1] for r in df.select(numeric.round_half_up("x", 2), numeric.round_half_up(F.col("x"), 2)).collect()]
+    got = [r[0] for r in df.select(numeric.round_half_up("x", 2), numeric.round_half_up("x", 2)).collect()]
+    got2 = [r[1] for r in df.select(numeric.round_half_up("x", 2), numeric.round_half_up("x", 2)).collect()]
     want = [float(Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for v in values]
     assert got == want and got2 == want
 
 
+def test_large_and_fine_values_keep_their_part_in_means(spark):
+    rows = [(0, 1e11), (0, 1.0), (1, 0.00499999999), (2, 3.0e-16), (3, float("inf")), (3, 2.5), (4, -0.005)]
+    means = spark.createDataFrame(rows, "g int, x double").groupBy("g").agg(*numeric.exact_sum_aggs("x", "m"))
+    got = {r[0]: r[1] for r in means.select("g", numeric.exact_mean("m", 2)).collect()}
+    assert got == {0: 50000000000.5, 1: 0.0, 2: 0.0, 3: 2.5, 4: -0.01}
+
+
+def test_a_value_too_large_raises(spark):
+    sums = spark.createDataFrame([(1e15,), (1.0,)], "x double").agg(*numeric.exact_sum_aggs("x", "m"))
+    with pytest.raises(Exception, match="measure too large"):
+        sums.collect()
+
+
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.integers(min_value=0, max_value=10**12), min_size=1, max_size=20))
 def test_half_up_ratio_matches_decimal(spark, counts):
