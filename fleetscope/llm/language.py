@@ -31,7 +31,7 @@ UNKNOWN = "und"
 CELLS = 1 << 16
 #: What a change of language costs, as a difference of log likelihoods.
 SWITCH_PENALTY = 12.0
-#: Labelled texts that a model is fitted on, at most, and the letters read of each language, about.
+#: Different labelled texts that a model is fitted on, about and on average at most.
 TRAINING_TEXTS = 4000
 #: Share of a script's letters from which on a language counts as written in it.
 LEAST_OF_SCRIPT = 0.005
@@ -132,11 +132,13 @@ class LanguageModel:
 def fit(docs: DataFrame, *, texts: int = TRAINING_TEXTS) -> LanguageModel:
     """A model from rows of (text, lang), those with null in either left out.
 
-    At most `texts` rows are used, those with the lowest hashes of their text, so that the
-    same table gives the same model.
+    About `texts` different texts are used: those whose hash lies in the share of all
+    hashes that the number of rows leaves, so that the same table gives the same model and
+    copies count once. Tables of no more rows are used whole.
     """
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
-    rows = labelled.withColumn("order", F.xxhash64("text")).orderBy("order", "lang").limit(texts).collect()
+    last = 2**64 * texts // max(texts, labelled.count()) - 2**63 - 1
+    rows = labelled.withColumn("hash", F.xxhash64("text")).where(F.col("hash") <= last).dropDuplicates(["hash", "lang"]).collect()
     languages = sorted({r["lang"] for r in rows})
     counts = np.full((len(languages), CELLS), 0.5)
     letters = np.zeros((len(SCRIPTS), len(languages)))

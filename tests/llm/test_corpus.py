@@ -54,6 +54,15 @@ def test_languages_without_training_rows(spark):
     assert (row["lang_pred"], row["score"]) == ("und", 0.0)
 
 
+def test_languages_are_fitted_on_a_share_of_the_texts(spark):
+    rows = [(f"{LATIN} {k}", "en") for k in range(2000)] + [(GREEK, "el")] * 2000
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    once = fit(docs.distinct(), texts=5000)
+    assert (fit(docs, texts=5000).weights == once.weights).all()
+    some = [fit(docs.repartition(n), texts=400) for n in (1, 7)]
+    assert "en" in some[0].languages and (some[0].weights == some[1].weights).all()
+
+
 def test_quality_is_learned(spark):
     rng = random.Random(1)
     words = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(rng.randint(20, 60)))
