@@ -4,6 +4,7 @@
     python -m fleetscope run health_ranking --data /data/monitor --show 20
     python -m fleetscope run summary_report --data /data/monitor --out /data/reports/summary
     python -m fleetscope monitor --source s3a://bucket/raw_logs/ --root s3a://bucket/monitor/
+    python -m fleetscope run monitored_dashboard --data s3a://bucket/monitor/
     python -m fleetscope land --source s3a://bucket/raw_logs/ --root s3a://bucket/landed/
 """
 
@@ -70,10 +71,7 @@ def main(argv: list[str] | None = None) -> int:
     listing = raw_file_listing(spark, args.source, stream=True, max_files=DEFAULT_LIMITS.max_files_per_trigger)
     root = args.root.rstrip("/")
     if args.command == "monitor":
-        paths = monitor.MonitorPaths(
-            history=f"{root}/history", summary=f"{root}/node_summary", quarantine=f"{root}/quarantine",
-            state=f"{root}/monitor_state", checkpoint=f"{root}/checkpoints/monitor",
-        )
+        paths = monitor.MonitorPaths.under(root)
         monitor.start_monitor(listing, paths, available_now=args.once).awaitTermination()
     else:
         paths = landing.LandingPaths(f"{root}/telemetry", f"{root}/quarantine", f"{root}/checkpoints/landing")

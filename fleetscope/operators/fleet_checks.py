@@ -129,7 +129,7 @@ def ingest_quality_by_day(listing: DataFrame) -> DataFrame:
     records history accepts or sets aside (by reason), and re-uploaded files (whose
     body an earlier-landed file already carried).
 
-    Three aggregations keyed by day or by body, each combined partially before its
+    Three aggregations keyed by day or by a digest of the body, each combined partially before its
     shuffle, so a body uploaded a great many times never gathers in one task; the
     per-day results are joined on the day.
     """
@@ -149,7 +149,8 @@ def ingest_quality_by_day(listing: DataFrame) -> DataFrame:
         F.count_if(F.col("reason") == "too_long").alias("too_long"),
     )
     first_day = F.min_by(F.col("day"), F.struct("modified", "path")).alias("day")
-    firsts = listing.select("body", "modified", "path", day).groupBy("body").agg(first_day)
+    body = F.sha2(F.col("body").cast("binary"), 256).alias("body")  # whole bodies are not shuffled
+    firsts = listing.select(body, "modified", "path", day).groupBy("body").agg(first_day)
     originals = firsts.groupBy("day").agg(F.count(F.lit(1)).alias("_originals"))
     out = files.join(records, "day", "left").join(originals, "day", "left")
     return out.select(

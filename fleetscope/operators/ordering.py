@@ -40,6 +40,18 @@ def _ranges(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _numbered_ranges(df: DataFrame, sort: Sequence[Column], ranges: int) -> DataFrame:
+    """`df` in sorted ranges: adds each row's `_range` and its `_idx` inside it, checkpointed."""
+    checkpoint_root(df.sparkSession)
+    numbered = df.repartitionByRange(ranges, *sort).sortWithinPartitions(*sort).withColumn("_rid", F.monotonically_increasing_id())
+    return (
+        numbered.withColumn("_range", F.shiftright("_rid", 33))
+        .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit(_LOW_BITS)))
+        .drop("_rid")
+        .checkpoint(eager=True)
+    )
+
+
 def with_position(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -49,17 +61,7 @@ def with_position(
 ) -> DataFrame:
     """Add a 1-based int position of each row within its `keys` group, by `order`."""
     keys = list(keys)
-    n = ranges or _ranges(df)
-    sort = _cols(keys) + _cols(order)
-    checkpoint_root(df.sparkSession)
-    ranged = (
-        df.repartitionByRange(n, *sort)
-        .sortWithinPartitions(*sort)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_range", F.shiftright("_rid", 33))
-        .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit(_LOW_BITS)))
-        .checkpoint(eager=True)
-    )
+    ranged = _numbered_ranges(df, _cols(keys) + _cols(order), ranges or _ranges(df))
     blocks = ranged.groupBy(*keys, "_range").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")
     )
@@ -78,7 +80,7 @@ def with_position(
     joined = ranged.join(blocks, cond, "inner")
     pos = (F.col("_before") + F.col("_idx") - F.col("_first") + F.lit(1)).cast("int")
     return joined.withColumn(name, pos).drop(
-        "_rid", "_range", "_idx", "_before", "_first", "_b_range", *[f"_b_{k}" for k in keys]
+        "_range", "_idx", "_before", "_first", "_b_range", *[f"_b_{k}" for k in keys]
     )
 
 
@@ -91,24 +93,27 @@ def with_previous(
 ) -> DataFrame:
     """Add the `values` of each row's immediate predecessor within its key, by `order`.
 
-    Rows are numbered per key with `with_position`, then matched to the row one
-    position earlier with an equi-join on (keys, position): both sides spread over
-    all tasks however the keys are skewed. The first row of a key gets nulls, and
-    `prefix + "exists"` tells it apart from a predecessor whose values are null.
+    A row finds its predecessor within its own range of the key; only the first row of a
+    range takes the last one of the key's range before, from a table of one row for each
+    key and range. So a hot key is spread over tasks and the rows are never joined with
+    themselves. The first row of a key gets nulls, and `prefix + "exists"` tells it apart
+    from a predecessor whose values are null.
     """
-    numbered = with_position(df, order, keys, name="_pos")
-    prev = numbered.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys],
-        (F.col("_pos") + F.lit(1)).alias("_next_pos"),
-        *[F.col(v).alias(prefix + v) for v in values],
-        F.lit(True).alias(prefix + "exists"),
+    keys = list(keys)
+    ranged = _numbered_ranges(df, _cols(keys) + _cols(order), _ranges(df))
+    row = F.struct(*values)
+    carried = (
+        ranged.groupBy(*keys, "_range").agg(F.max_by(row, "_idx").alias("_last"))
+        .withColumn("_carried", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_range")))
+        .select(*[F.col(k).alias(f"_b_{k}") for k in keys], F.col("_range").alias("_b_range"), "_carried")
     )
-    cond = [F.col("_pos") == F.col("_next_pos")] + [
-        F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys
-    ]
-    out = numbered.join(prev, cond, "left")
-    return out.drop("_next_pos", *[f"_k_{k}" for k in keys]).withColumn(
-        prefix + "exists", F.coalesce(F.col(prefix + "exists"), F.lit(False))
+    near = ranged.withColumn("_near", F.lag(row).over(Window.partitionBy(*keys, "_range").orderBy("_idx")))
+    cond = [F.col("_range") == F.col("_b_range")] + [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys]
+    joined = near.join(carried, cond).withColumn("_prev", F.coalesce("_near", "_carried"))
+    return joined.select(
+        *df.columns,
+        *[F.col("_prev")[v].alias(prefix + v) for v in values],
+        F.col("_prev").isNotNull().alias(prefix + "exists"),
     )
 
 

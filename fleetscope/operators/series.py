@@ -15,7 +15,7 @@ from fleetscope.config import DEFAULT_LIMITS, DEFAULT_THRESHOLDS, UNKNOWN_NODE_L
 from fleetscope.functions.labels import gauge_percent, node_label, time_label
 from fleetscope.functions.numeric import round_half_up
 from fleetscope.operators.ordering import with_previous
-from fleetscope.operators.views import latest_per_node, listed_history, node_history
+from fleetscope.operators.views import listed_history, node_history
 
 SERIES_COLUMNS = [
     "id", "instance_id", "last_update_time", "avg_throughput", "peak_vram_usage",
@@ -148,27 +148,49 @@ def padded_series(history: DataFrame, slots: int = DEFAULT_LIMITS.chart_points)
     return pad_points(newest_kept_points(history, slots), slots)
 
 
+def polled_rows(history: DataFrame, polls: DataFrame, horizon: int) -> DataFrame:
+    """Rows that some poll saw as their node's newest among the `horizon` newest, with the label `node`.
+
+    A row is at its newest at the first poll after it was stored: if it isn't seen then,
+    no later poll sees it. So each row is held only against the rows of the same poll.
+    """
+    opened, closed = polls.agg(F.min("last_batch_id"), F.max("last_batch_id")).first()
+    spans = with_previous(polls.select("poll_id", "last_batch_id"), [], ["last_batch_id", "poll_id"], ["last_batch_id"])
+    since = F.col("prev_last_batch_id") + 1
+    batches = spans.where(since <= F.col("last_batch_id")).select(
+        F.explode(F.sequence(since, F.col("last_batch_id"))).alias("batch_id"), F.col("last_batch_id").alias("_poll")
+    )
+    stored = history.where(F.col("batch_id") <= F.lit(closed)).join(batches, "batch_id", "left")
+    newest_first = F.col("id").desc()
+    seen = (
+        stored.withColumn("_poll", F.coalesce("_poll", F.lit(opened)))
+        .withColumn("_age", F.row_number().over(Window.partitionBy("_poll").orderBy(newest_first)))
+        .where(F.col("_age") <= F.lit(horizon))
+        .withColumn("node", node_label("instance_id", UNKNOWN_NODE_LABEL))
+    )
+    by_node = Window.partitionBy("_poll", "node").orderBy(newest_first)
+    return seen.withColumn("_rank", F.row_number().over(by_node)).where("_rank = 1").drop("_poll", "_age", "_rank")
+
+
 def live_chart_series(
     history: DataFrame,
+    polls: DataFrame,
     slots: int = DEFAULT_LIMITS.chart_points,
-    horizon: int | None = DEFAULT_LIMITS.live_horizon,
+    horizon: int = DEFAULT_LIMITS.live_horizon,
 ) -> DataFrame:
-    """The live chart's series per node label, as the dashboard grows it.
+    """The live chart's series per node label, as the dashboard grows it over its polls.
 
-    The chart is preloaded with every listed node's `slots` newest rows; each poll
-    then appends the live view's row of every node (blank ids labelled 'Unknown').
+    `polls` (poll_id, last_batch_id) says which batches were stored at each poll. At the
+    first one the chart is preloaded with every listed node's `slots` newest rows; each
+    poll then appends the live view's row of every node (blank ids labelled 'Unknown').
     A point whose time text repeats the series' previous point is skipped, and the
-    newest `slots` points are shown right-aligned. Keyed by `node`.
+    newest `slots` points are shown right-aligned. Keyed by `node`; no polls, no series.
     """
-    preload = newest_per_node(listed_history(history).select(*SERIES_COLUMNS), slots).select(
-        F.col("instance_id").alias("node"), *[c for c in SERIES_COLUMNS if c != "instance_id"]
-    )
-    latest = latest_per_node(history, horizon)
-    polled = latest.select(
-        node_label("instance_id", UNKNOWN_NODE_LABEL).alias("node"),
-        *[c for c in SERIES_COLUMNS if c != "instance_id"],
-    )
-    points = preload.unionByName(polled).dropDuplicates(["node", "id"])
+    opened = polls.agg(F.min("last_batch_id")).first()[0]
+    before = listed_history(history).where(F.col("batch_id") <= F.lit(opened))
+    values = [c for c in SERIES_COLUMNS if c != "instance_id"]
+    preload = newest_per_node(before.select(*SERIES_COLUMNS), slots).select(F.col("instance_id").alias("node"), *values)
+    points = preload.unionByName(polled_rows(history, polls, horizon).select("node", *values)).dropDuplicates(["node", "id"])
     with_prev = with_previous(points, ["node"], ["id"], ["last_update_time"])
     t, p = F.col("last_update_time"), F.col("prev_last_update_time")
     repeat = F.col("prev_exists") & t.isNotNull() & p.isNotNull() & (t == p)

@@ -9,16 +9,18 @@ folder under the session's workspace and return what they stored.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.config import DEFAULT_LIMITS
 from fleetscope.functions.export import to_json_rows
 from fleetscope.operators import dedup, fleet_checks, fleet_trends, reports, rollup, screen, series, summary, views
-from fleetscope.schema import HISTORY_COLUMNS, KNOWN_NODES_SCHEMA, QUARANTINE_COLUMNS, STORED_SUMMARY_SCHEMA
+from fleetscope.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, KNOWN_NODES_SCHEMA, QUARANTINE_COLUMNS, STORED_SUMMARY_SCHEMA
 from fleetscope.session import new_run_dir
 from fleetscope.sources import files, sinks, tables
-from fleetscope.streaming.monitor import refresh_summary
+from fleetscope.streaming.monitor import MonitorPaths, refresh_summary
 
 # Parameters of the single-node reads, as the dashboards call them.
 DEFAULT_NODE = "vLLM-Node-000000"
@@ -267,16 +269,21 @@ def recent_landed_history(spark: SparkSession, data_dir: str, horizon: int = DEF
     """History rows of the newest landing batches: enough for a live view of `horizon` rows.
 
     Every batch rolls up into at least one row, so the `horizon` newest rows lie in
-    the `horizon` newest batches. Those are found from the landing times alone, and
-    only telemetry landed since then is rolled up (the time filter reaches the scan).
+    the `horizon` newest batches. Those are looked for in the last hour first, then in
+    spans eight times as long each, so that older telemetry is not read (the time
+    filter reaches the scan); only what landed since the oldest of them is rolled up.
     """
     accepted = screen.accepted_telemetry(telemetry(spark, data_dir))
-    batches = accepted.select(rollup.landing_batch_id("file_modified").alias("b")).distinct()
-    bound = batches.orderBy(F.col("b").desc()).limit(horizon).agg(F.min("b")).first()[0]
-    if bound is None:
-        return rollup.rollup_landed(accepted)
-    since = F.timestamp_seconds(F.lit(int(bound) * DEFAULT_LIMITS.batch_seconds))
-    return rollup.rollup_landed(accepted.where(F.col("file_modified") >= since))
+    now, hours = int(time.time()), 1
+    while (since := now - 3600 * hours) > 0:
+        landed = accepted.where(F.col("file_modified") >= F.timestamp_seconds(F.lit(since)))
+        batches = landed.select(rollup.landing_batch_id("file_modified").alias("b")).distinct()
+        found, oldest = batches.orderBy(F.col("b").desc()).limit(horizon).agg(F.count("b"), F.min("b")).first()
+        if found == horizon:
+            start = F.timestamp_seconds(F.lit(int(oldest) * DEFAULT_LIMITS.batch_seconds))
+            return rollup.rollup_landed(accepted.where(F.col("file_modified") >= start))
+        hours *= 8
+    return rollup.rollup_landed(accepted)
 
 
 def live_alerts_from_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,6 +316,22 @@ def live_poll_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.live_poll_cycle(overview, matches, views.vram_alerts(latest))
 
 
+def monitored_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live overview with each node's place in the health ranking, from what the monitor stored.
+
+    `data_dir` is the monitor's root. The ranking is that of the last published summary;
+    nodes that it lacks, and all nodes before the first summary, have no rank.
+    """
+    paths = MonitorPaths.under(data_dir)
+    stored = sinks.history_exists(spark, paths.history)
+    latest = views.latest_per_node(live_history(spark, data_dir) if stored else spark.createDataFrame([], HISTORY_SCHEMA))
+    published = sinks.read_snapshot(spark, paths.summary)
+    ranking = views.health_ranking(spark.createDataFrame([], STORED_SUMMARY_SCHEMA) if published is None else published)
+    ranks = ranking.select("instance_id", F.col("position").alias("health_rank"), "health_score")
+    places = latest.select("position", "instance_id").join(ranks, "instance_id", "left").drop("instance_id")
+    return reports.cluster_overview(latest).join(places, "position")
+
+
 # ---------------------------------------------------------------------------
 # Series
 
@@ -345,8 +368,9 @@ def current_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live chart's series per node label: preload plus the poll, de-duplicated, 20 slots."""
-    return series.live_chart_series(history(spark, data_dir), DEFAULT_LIMITS.chart_points)
+    """The live chart's series per node label after all polls: preload plus what each poll added, 20 slots."""
+    polls = tables.read_table(spark, data_dir, "dashboard_polls")
+    return series.live_chart_series(history(spark, data_dir), polls, DEFAULT_LIMITS.chart_points)
 
 
 # ---------------------------------------------------------------------------

@@ -10,7 +10,9 @@ import math
 import os
 
 import duckdb
+from helpers import history
 
+from fleetscope.operators import series
 from fleetscope.plans import jobs, reference_sql
 from fleetscope.sources import files, tables
 
@@ -80,24 +82,23 @@ def _time_label(s):
 
 def test_live_chart_series_matches_dashboard_simulation(spark, small_dir):
     hist = [r.asDict() for r in jobs.history(spark, small_dir).collect()]
-    # Preload: each listed node's 20 newest rows, oldest first.
-    series = {}
-    listed = sorted({h["instance_id"] for h in hist if h["instance_id"]})
-    for node in listed:
-        rows = sorted((h for h in hist if h["instance_id"] == node), key=lambda h: h["id"])[-20:]
-        series[node] = list(rows)
-    # One poll: the newest row of each node among the 200 newest rows.
-    latest = {}
-    for h in sorted(hist, key=lambda h: -h["id"])[:200]:
-        key = h["instance_id"] or "vLLM-Node-Unknown"
-        latest.setdefault(key, h)
-    for h in latest.values():
-        label = h["instance_id"] or "Unknown"
-        pts = series.setdefault(label, [])
-        if all(p["id"] != h["id"] for p in pts):
-            pts.append(h)
+    polls = sorted(r[0] for r in tables.read_table(spark, small_dir, "dashboard_polls").select("last_batch_id").collect())
+    # Preload at the first poll: each listed node's 20 newest rows, oldest first.
+    charts = {}
+    stored = [h for h in hist if h["batch_id"] <= polls[0]]
+    for node in sorted({h["instance_id"] for h in stored if h["instance_id"]}):
+        charts[node] = sorted((h for h in stored if h["instance_id"] == node), key=lambda h: h["id"])[-20:]
+    # Every poll: the newest row of each node among the 200 newest rows stored by then.
+    for last in polls:
+        latest = {}
+        for h in sorted((h for h in hist if h["batch_id"] <= last), key=lambda h: -h["id"])[:200]:
+            latest.setdefault(h["instance_id"] or "Unknown", h)
+        for label, h in latest.items():
+            pts = charts.setdefault(label, [])
+            if all(p["id"] != h["id"] for p in pts):
+                pts.append(h)
     expected = set()
-    for node, pts in series.items():
+    for node, pts in charts.items():
         pts = sorted(pts, key=lambda p: p["id"])
         kept, prev = [], None
         for p in pts:
@@ -118,6 +119,16 @@ def test_live_chart_series_matches_dashboard_simulation(spark, small_dir):
     assert got == expected
 
 
+def test_polls_see_only_the_newest_rows(spark):
+    # (batch, node) of made-up history rows; three polls, each of which sees three rows.
+    stored = [(1, "a"), (1, "b"), (2, ""), (3, "a"), (3, "b"), (3, "b"), (4, None), (4, "c"), (9, "a")]
+    rows = history(spark, [{"id": k, "batch_id": b, "instance_id": n} for k, (b, n) in enumerate(stored)])
+    polls = spark.createDataFrame([(1, 2), (2, 4), (3, 4)], "poll_id long, last_batch_id long")
+    got = series.polled_rows(rows, polls, 3).select("id", "node").collect()
+    assert sorted(map(tuple, got)) == [(0, "a"), (1, "b"), (2, "Unknown"), (5, "b"), (6, "Unknown"), (7, "c")]
+    assert series.live_chart_series(rows, polls.limit(0)).count() == 0
+
+
 def test_recent_landed_history_keeps_the_live_view(spark, medium_dir):
     from fleetscope.operators import views
 
@@ -130,7 +141,7 @@ def test_every_job_runs_on_empty_tables(spark, small_dir, scratch_dir):
     from pyspark.sql import functions as F
 
     data = os.path.join(scratch_dir, "empty")
-    for t in ("telemetry", "telemetry_files", "performance_summary", "known_nodes", "summary_snapshots"):
+    for t in ("telemetry", "telemetry_files", "performance_summary", "known_nodes", "summary_snapshots", "dashboard_polls"):
         spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")).limit(0).write.parquet(
             os.path.join(data, f"{t}.parquet"))
     from fleetscope.__main__ import job_names

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.config import Limits
 from fleetscope.operators import rollup
+from fleetscope.plans import jobs
 from fleetscope.sources import files, sinks
 from fleetscope.sources.files import listing_stream
 from fleetscope.streaming import landing, monitor
@@ -151,3 +152,15 @@ def test_monitor_resumes_after_a_stop(spark, scratch_dir):
     hist = sinks.read_history_store(spark, paths.history)
     assert sorted(r.batch_id for r in hist.collect()) == list(range(7))
     assert hist.agg(F.sum("requests_completed")).first()[0] == sum(10 + i for i in range(7))
+
+
+def test_dashboard_reads_what_the_monitor_stored(spark, scratch_dir):
+    src, root = os.path.join(scratch_dir, "listing"), os.path.join(scratch_dir, "monitor")
+    assert jobs.monitored_dashboard(spark, root).count() == 0
+    write_listing(src, [json.dumps(record(f"vLLM-Node-{i % 3}", i)) for i in range(12)] + [json.dumps(record("vLLM-Node-new", 1))])
+    monitor.start_monitor(listing_stream(spark, src, 1), monitor.MonitorPaths.under(root), available_now=True).awaitTermination()
+    rows = jobs.monitored_dashboard(spark, root).orderBy("position").collect()
+    assert [r["node"] for r in rows] == ["vLLM-Node-new", "vLLM-Node-2", "vLLM-Node-1", "vLLM-Node-0"]
+    assert rows[0]["health_rank"] is None and sorted(r["health_rank"] for r in rows[1:]) == [1, 2, 3]
+    assert jobs.node_history(spark, root, "vLLM-Node-1").count() == 4
+    assert jobs.health_ranking(spark, root).count() == 4
