@@ -31,10 +31,12 @@ UNKNOWN = "und"
 CELLS = 1 << 16
 #: What a change of language costs, as a difference of log likelihoods.
 SWITCH_PENALTY = 12.0
-#: Different labelled texts that a model is fitted on, about and on average at most.
+#: Different labelled texts that a model is fitted on, about; languages share them evenly.
 TRAINING_TEXTS = 4000
-#: Share of a script's letters from which on a language counts as written in it.
-LEAST_OF_SCRIPT = 0.005
+#: Texts that each language gets in any case, about, if it has so many.
+LEAST_TEXTS = 50
+#: Share of a language's letters from which on it counts as written in their script.
+LEAST_OF_LANGUAGE = 0.005
 _SLICE = 1 << 20
 
 _tables: dict[str, np.ndarray] = {}
@@ -129,16 +131,28 @@ class LanguageModel:
         return label
 
 
+def _shares(sizes: dict[str, int], texts: int) -> dict[str, int]:
+    """How many of its texts each language gives to `texts`: all, or as many as any other that doesn't give all."""
+    shares, left = {}, texts
+    for k, (language, size) in enumerate(sorted(sizes.items(), key=lambda item: (item[1], item[0]))):
+        shares[language] = min(size, max(LEAST_TEXTS, left // (len(sizes) - k)))
+        left = max(0, left - shares[language])
+    return shares
+
+
 def fit(docs: DataFrame, *, texts: int = TRAINING_TEXTS) -> LanguageModel:
     """A model from rows of (text, lang), those with null in either left out.
 
-    About `texts` different texts are used: those whose hash lies in the share of all
-    hashes that the number of rows leaves, so that the same table gives the same model and
-    copies count once. Tables of no more rows are used whole.
+    About `texts` different texts are used, shared out evenly over the languages, so that
+    a rare one is learned as well. A language's are those whose hash lies in its share of
+    all hashes, so that the same table gives the same model and copies count once. Tables
+    of no more different texts are used whole.
     """
-    labelled = docs.where("text is not null and lang is not null").select("text", "lang")
-    last = 2**64 * texts // max(texts, labelled.count()) - 2**63 - 1
-    rows = labelled.withColumn("hash", F.xxhash64("text")).where(F.col("hash") <= last).dropDuplicates(["hash", "lang"]).collect()
+    labelled = docs.where("text is not null and lang is not null").select("text", "lang").withColumn("hash", F.xxhash64("text"))
+    sizes = {r["lang"]: r["count"] for r in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
+    last = [(language, 2**64 * share // sizes[language] - 2**63 - 1) for language, share in _shares(sizes, texts).items()]
+    drawn = F.broadcast(docs.sparkSession.createDataFrame(last, "lang string, last long"))
+    rows = labelled.join(drawn, "lang").where("hash <= last").dropDuplicates(["hash", "lang"]).collect()
     languages = sorted({r["lang"] for r in rows})
     counts = np.full((len(languages), CELLS), 0.5)
     letters = np.zeros((len(SCRIPTS), len(languages)))
@@ -154,8 +168,8 @@ def fit(docs: DataFrame, *, texts: int = TRAINING_TEXTS) -> LanguageModel:
                 counts[k] += np.bincount(cells[inside], minlength=CELLS)
             letters[:, k] += np.bincount(words.script, words.ends - words.starts, minlength=len(SCRIPTS))
     logs = np.log(counts / counts.sum(axis=1, keepdims=True)) if languages else counts
-    share = letters / np.maximum(letters.sum(axis=1, keepdims=True), 1)
-    return LanguageModel(languages, (logs - logs.mean(axis=0)).astype(np.float32) if languages else logs, share >= LEAST_OF_SCRIPT)
+    share = letters / np.maximum(letters.sum(axis=0, keepdims=True), 1)
+    return LanguageModel(languages, (logs - logs.mean(axis=0)).astype(np.float32) if languages else logs, share >= LEAST_OF_LANGUAGE)
 
 
 def _slices(texts: list[str]) -> Iterator[list[str]]:

@@ -63,6 +63,17 @@ def test_languages_are_fitted_on_a_share_of_the_texts(spark):
     assert "en" in some[0].languages and (some[0].weights == some[1].weights).all()
 
 
+def test_rare_languages_are_found(spark):
+    """Two languages in the same script, one of which has 3 of 6,003 different texts, each in five rows."""
+    rng = random.Random(7)
+    draw = lambda words, n: " ".join(rng.choices(words.split(), k=n))
+    rows = [(f"{draw(LATIN, 60)} {k}", "en") for k in range(6000)] + [(draw(MIXED, 60), "fr") for _ in range(3)] * 5
+    model = fit(spark.createDataFrame(rows, "text string, lang string"), texts=300)
+    texts = [draw(MIXED, 30), draw(LATIN, 30)]
+    got = identify_languages(spark.createDataFrame(list(enumerate(texts)), "k long, text string"), model).orderBy("k").collect()
+    assert [r["lang_pred"] for r in got] == ["fr", "en"]
+
+
 def test_quality_is_learned(spark):
     rng = random.Random(1)
     words = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(rng.randint(20, 60)))
