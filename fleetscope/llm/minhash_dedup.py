@@ -72,7 +72,7 @@ def _sign(words: int):
                 for k, (x, odd) in enumerate(zip(_XOR, _ODD, strict=True)):
                     signs[some, k // HASHES_PER_COLLECTION] = hashing.mix(signs[some, k // HASHES_PER_COLLECTION] + np.minimum.reduceat((hashes ^ x) * odd, cuts))
             lists = pa.FixedSizeBinaryArray.from_buffers(pa.binary(8 * COLLECTIONS), len(sets), [None, pa.py_buffer(signs.tobytes())]).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes), pa.array(keys[:, 0].view(np.int64)), pa.array(keys[:, 1].view(np.int64)), lists], ["id", "n_shingles", "key_a", "key_b", "signs"])
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["id"], pa.array(sizes), pa.array(keys[:, 0].view(np.int64)), pa.array(keys[:, 1].view(np.int64)), lists], ["row", "id", "n_shingles", "key_a", "key_b", "signs"])
 
     return sign
 
@@ -177,26 +177,21 @@ def _confirm(words: int, percent: int):
     return confirm
 
 
-def near_duplicate_groups(docs: DataFrame, *, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Group documents whose sets of `words`-word shingles overlap by at least `percent` % of their union.
+def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(row, id, text); `row` is a number that is never null and that only rows with the same key and text share."""
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    return texts.select(F.xxhash64("id", "text").alias("row"), "id", "text")
 
-    Texts are compared with A-Z in lower case and split at ASCII white space. `percent`
-    may be higher than 80; for lower values the tables would miss pairs, so they are
-    refused. Every row's link is confirmed on whole texts.
 
-    Returns (key, n_shingles, component_id, kept), a row for each row of `docs`:
-    component_id is the least key reachable by links, itself included, and `kept` marks
-    the row that has it. Texts without words (null and empty ones too) have no shingles
-    and are linked with nothing. Keys are whole numbers and not null; rows that share a
-    key count as one document. An empty table gives an empty result.
-    """
+def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(row, id, n_shingles, component_id, kept) for each row of `texts`."""
     if not 80 <= percent <= 100:
         raise ValueError("percent must be from 80 to 100")
-    spark = docs.sparkSession
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    signed = written(texts.mapInArrow(_sign(words), "id bigint, n_shingles bigint, key_a bigint, key_b bigint, signs binary"), "minhash")
-    equal = signed.where("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min("id").alias("rep"), F.min_by("signs", "id").alias("signs"))
-    equal = written(equal, "minhash")
+    spark = texts.sparkSession
+    signed = written(texts.mapInArrow(_sign(words), "row bigint, id bigint, n_shingles bigint, key_a bigint, key_b bigint, signs binary"), "minhash")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
+    equal = signed.where("n_shingles > 0").groupBy("key_a", "key_b").agg(first, F.min_by("signs", "row").alias("signs"))
+    equal = written(equal.withColumn("rep", F.col("first.row")), "minhash")
 
     buckets = equal.count() * COLLECTIONS * (COLLECTIONS - 1) // 2 // BUCKET_KEYS + 1
     dealt = written(equal.select(F.col("rep").alias("id"), "signs").mapInArrow(_table_keys(buckets), "bucket int, keys binary, docs binary"), "minhash")
@@ -204,9 +199,9 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = 5, percent: int = 80,
     met = met.unionByName(dealt.where("bucket < 0").mapInArrow(_unpack, "a bigint, b bigint"))
     clusters = components(met, "minhash")
 
-    # The members grow with the documents, so both sides are dealt out by id at every size.
-    sized = texts.join(clusters.withColumnRenamed("node", "id").hint("merge"), "id").select("id", F.col("component").alias("cluster"), F.col("text"))
-    sized = written(sized, "minhash")
+    # The members grow with the documents, so both sides are dealt out by row at every size.
+    sized = texts.select(F.col("row").alias("id"), "text").join(clusters.withColumnRenamed("node", "id").hint("merge"), "id")
+    sized = written(sized.groupBy("id").agg(F.first("component").alias("cluster"), F.first("text").alias("text")), "minhash")
     parts = sized.groupBy("cluster").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
     parts = parts.select("cluster", "bytes", F.greatest(F.ceil(F.col("n") / PART_DOCS), F.ceil(F.col("bytes") / PART_BYTES), F.lit(1)).cast("int").alias("parts"))
     total = parts.agg(F.sum(F.col("bytes") * F.col("parts"))).first()[0] or 0
@@ -219,8 +214,36 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = 5, percent: int = 80,
         .withColumn("slot", F.pmod(F.xxhash64("cluster", "i", "j"), F.lit(slots)).cast("int"))
     )
     confirmed = units.groupBy("slot").applyInArrow(_confirm(words, percent), "a bigint, b bigint")
-    groups = components(confirmed, "minhash").withColumnRenamed("node", "rep")
+    linked = written(components(confirmed, "minhash").withColumnRenamed("node", "rep").join(equal.select("rep", "first"), "rep"), "minhash")
+    groups = linked.join(linked.groupBy("component").agg(F.min("first").alias("leader")), "component").select("rep", "leader")
+
+    of_class = signed.join(equal.select("key_a", "key_b", "rep", "first"), ["key_a", "key_b"], "left").join(groups, "rep", "left")
+    own = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    leader = of_class.withColumn("leader", F.when(F.col("n_shingles") > 0, F.coalesce("leader", "first")).otherwise(own))
+    return leader.select("row", "id", "n_shingles", F.col("leader.id").alias("component_id"), (F.col("leader.row") == F.col("row")).alias("kept"))
+
+
+def near_duplicate_groups(docs: DataFrame, *, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Group documents whose sets of `words`-word shingles overlap by at least `percent` % of their union.
+
+    Texts are compared with A-Z in lower case and split at ASCII white space. `percent`
+    may be higher than 80; for lower values the tables would miss pairs, so they are
+    refused. Every row's link is confirmed on whole texts.
+
+    Returns (key, n_shingles, component_id, kept), a row for each row of `docs`:
+    component_id is the least key reachable by links, itself included, and `kept` marks
+    the row that has it. Texts without words (null and empty ones too) have no shingles
+    and are linked with nothing. Keys are whole numbers. A null key comes after all
+    others: component_id is null only if no document of the group has a key. Rows that
+    share key and text count as one document, and are kept or not together; rows that
+    share only the key are documents of their own. An empty table gives an empty result.
+    """
+    return _grouped(_texts(docs, key, text), words, percent).select(F.col("id").alias(key), "n_shingles", "component_id", "kept")
+
 
-    of_class = signed.join(equal.select("key_a", "key_b", "rep"), ["key_a", "key_b"], "left").join(groups, "rep", "left")
-    component = F.coalesce(F.when(F.col("n_shingles") > 0, F.coalesce("component", "rep")), F.col("id"))
-    return of_class.select(F.col("id").alias(key), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
+def one_of_each_group(docs: DataFrame, *, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of `docs` that near_duplicate_groups keeps, and of those that share key and text only the least by all columns."""
+    texts = _texts(docs, key, text)
+    kept = _grouped(texts, words, percent).where("kept").select("row").distinct()
+    rows = docs.select(F.xxhash64(F.col(key).cast("long"), F.coalesce(text, F.lit(""))).alias("row"), F.struct("*").alias("doc"))
+    return rows.groupBy("row").agg(F.min("doc").alias("doc")).join(kept, "row", "left_semi").select("doc.*")

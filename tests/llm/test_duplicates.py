@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from fleetscope.llm.embedding_dedup import near_duplicate_vectors
-from fleetscope.llm.minhash_dedup import near_duplicate_groups
+from fleetscope.llm.minhash_dedup import near_duplicate_groups, one_of_each_group
 from fleetscope.llm.substring_dedup import COVER, PERIOD, remove_repeated_passages
 from fleetscope.llm.suffix_dedup import remove_repeated_bytes
 
@@ -94,6 +94,20 @@ def test_near_duplicate_groups_match_brute_force(docs, size):
     assert got == {k: (len(s), group[k], group[k] == k) for k, s in sets.items()}
 
 
+def test_documents_without_a_key(spark):
+    """Near copies are linked whatever other rows of their batch lack a key, and so are rows without one."""
+    rng = random.Random(8)
+    words = lambda: [str(rng.random()) for _ in range(100)]
+    base, other, third = words(), words(), words()
+    rows = [(7, " ".join(base)), (None, " ".join(words())), (3, " ".join(base[1:])), (None, " ".join([*base, "end"]))]
+    rows += [(None, " ".join(other)), (None, " ".join(other[1:])), (9, " ".join(third)), (9, " ".join(words()))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = sorted((tuple(r) for r in near_duplicate_groups(docs).drop("n_shingles").collect()), key=str)
+    assert got == sorted([(7, 3, False), (3, 3, True), (None, 3, False), (None, None, True), (None, None, True), (None, None, False), (9, 9, True), (9, 9, True)], key=str)
+    kept = {r["text"] for r in one_of_each_group(docs).collect()}
+    assert len(kept) == 5 and {rows[k][1] for k in (1, 2, 6, 7)} < kept
+
+
 def test_near_duplicate_vectors_match_brute_force(spark):
     random_ = np.random.default_rng(3)
     centres = random_.standard_normal((30, 24))
