@@ -7,7 +7,8 @@ smoothed over paths that stand next to each other, fused into one score, and pat
 reach a share of the best score are content, with all that stands in the same container.
 
 Elements whose role is known from their tag, class or id (menus, footers, adverts,
-comments and the like) are left out before anything is counted.
+comments and the like) are left out before anything is counted. A class, id or <form>
+around an article or most of the page's text says nothing about that text, though.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ _BLOCK = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_LEFT_OUT = frozenset("nav footer aside form head button select option svg template object audio video canvas map dialog menu".split())
+_LEFT_OUT = frozenset("nav footer aside head button select option svg template object audio video canvas map dialog menu".split())
 _CONTENT = frozenset(("article", "main"))
 #: A tag that opens ends the open ones named here, unless one of the containers lies between.
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -61,6 +62,14 @@ class Block:
     in_content: bool
 
 
+@dataclass
+class Named:
+    """An element that its name or being a form would leave out, and what it holds."""
+
+    chars: int = 0
+    content: bool = False
+
+
 def _left_out(tag: str, attributes: str, in_content: bool) -> bool:
     if tag in _LEFT_OUT or (tag == "header" and not in_content):
         return True
@@ -70,16 +79,28 @@ def _left_out(tag: str, attributes: str, in_content: bool) -> bool:
         value, name = "".join(values), name.lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
             return True
-        if name in ("class", "id", "role") and not BOILERPLATE_NAMES.isdisjoint(part.lower() for part in _NAME_PART.findall(value)):
-            return True
-        if name in ("class", "id", "role") and not in_content and re.search(r"(?i)\bheader\b", value):
-            return True
     return False
 
 
-def blocks(html: str) -> Iterator[Block]:
-    """The page's stretches of text between block-level tags, with their paths, in page order."""
-    stack: list[tuple[str, bool, bool]] = []  # tag, whether left out, whether inside content
+def _named(attributes: str, in_content: bool) -> bool:
+    for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
+        value = "".join(values)
+        if name.lower() in ("class", "id", "role"):
+            if not BOILERPLATE_NAMES.isdisjoint(part.lower() for part in _NAME_PART.findall(value)):
+                return True
+            if not in_content and re.search(r"(?i)\bheader\b", value):
+                return True
+    return False
+
+
+def blocks(html: str, named: list[Named], kept: frozenset[int] = frozenset()) -> Iterator[Block]:
+    """The page's stretches of text between block-level tags, with their paths, in page order.
+
+    `named` gets the page itself and then every element that is left out for its name or
+    as a form, unless its position there is in `kept`.
+    """
+    stack: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # tag, whether left out, whether inside content, open named elements
+    named.append(Named())
     parts: list[str] = []
     linked, at = 0, 0
 
@@ -95,7 +116,12 @@ def blocks(html: str) -> Iterator[Block]:
 
     def read(text: str) -> None:
         nonlocal linked
-        if text and not (stack and stack[-1][1]):
+        if not text or (stack and stack[-1][1]):
+            return
+        around = stack[-1][3] if stack else ()
+        for k in (0, *around):
+            named[k].chars += len(text.strip())
+        if kept.issuperset(around):
             parts.append(text)
             if any(tag == "a" for tag, *_ in stack):
                 linked += len(text.strip())
@@ -123,16 +149,29 @@ def blocks(html: str) -> Iterator[Block]:
                     del stack[k:]
                     if tag not in ("tr",):
                         break
-            _, out, inside = stack[-1] if stack else ("", False, False)
+            _, out, inside, around = stack[-1] if stack else ("", False, False, ())
             if not m["attributes"].endswith("/") or tag in _BLOCK:
-                stack.append((tag, out or _left_out(tag, m["attributes"], inside), inside or tag in _CONTENT))
+                out = out or _left_out(tag, m["attributes"], inside)
+                if not out and tag not in ("html", "body"):
+                    says = tag == "form" or _named(m["attributes"], inside)
+                    if tag in _CONTENT:
+                        for k in around if not says else ():
+                            named[k].content = True
+                    elif says:
+                        around = (*around, len(named))
+                        named.append(Named())
+                stack.append((tag, out, inside or tag in _CONTENT, around))
     read(html[at:])
     yield from flush()
 
 
 def main_text(html: str | None) -> str:
     """The page's own text: a line for each block, white space in a block as single spaces."""
-    found = list(blocks(html or ""))
+    named: list[Named] = []
+    found = list(blocks(html or "", named))
+    kept = frozenset(k for k, element in enumerate(named) if k and (element.content or 2 * element.chars > named[0].chars))
+    if kept:
+        found = list(blocks(html or "", [], kept))
     found = [b for b in found if b.in_content] or found
     if not found:
         return ""

@@ -28,6 +28,22 @@ def test_main_text():
     assert main_text("<article><p>Short.</article><p>Other text, much longer, with commas.</p>") == "Short."
 
 
+PROSE = "<p>A long paragraph, with several commas, that goes on for a while, and then ends. Another sentence follows, as prose does.</p>" * 3
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content-sidebar-wrap"><main>{}</main><div class="sidebar">About us.</div></div>',
+        '<div class="content has-sidebar"><article>{}</article></div><div id="comments"><article class="comment">Nice.</article></div>',
+        '<form id="aspnetForm"><div>{}</div><div class="login">Name</div></form>',
+        '<div class="has-sidebar">{}</div><nav>Home</nav>',
+    ],
+)
+def test_names_around_the_text_do_not_remove_it(page):
+    assert main_text(f"<body>{page.format(PROSE)}") == main_text(PROSE) != ""
+
+
 def test_pages_keep_their_columns(spark):
     rows = [(1, None, "x"), (None, "", "x"), (3, "<p>a", "x"), (3, "<p>a", "x"), (4, "<" * 5000, "x")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
