@@ -3,8 +3,9 @@
 Every block of text hangs on a path of tags from the page's root. Prose gathers on few
 paths that hold much text and punctuation in each block; menus, teasers and notes are
 spread over paths with little of either. Text and punctuation are summed for each path,
-smoothed over paths that stand next to each other, fused into one score, and paths that
-reach a share of the best score are content, with all that stands in the same container.
+smoothed over paths that stand next to each other and fused into one score, which is
+higher inside <article> and <main>. Paths that reach a share of the best score are
+content, with the headings, lists and tables of the same container.
 
 Elements whose role is known from their tag, class or id (menus, footers, adverts,
 comments and the like) are left out before anything is counted. A class, id or <form>
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame
 
 #: Share of the best path's score from which on a path is content.
 LEAST_SCORE = 0.3
+#: How many times higher a path scores inside <article> or <main>.
+CONTENT_BONUS = 6
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
@@ -42,6 +45,8 @@ _BLOCK = frozenset(
 )
 _LEFT_OUT = frozenset("nav footer aside head button select option svg template object audio video canvas map dialog menu".split())
 _CONTENT = frozenset(("article", "main"))
+#: What belongs to the prose beside it, unlike a division of its own.
+_PARTS = frozenset("blockquote dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hr legend li ol p pre summary table tbody td tfoot th thead tr ul".split())
 #: A tag that opens ends the open ones named here, unless one of the containers lies between.
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 #: Words in a class, id or role that name something other than the page's own text.
@@ -172,7 +177,6 @@ def main_text(html: str | None) -> str:
     kept = frozenset(k for k, element in enumerate(named) if k and (element.content or 2 * element.chars > named[0].chars))
     if kept:
         found = list(blocks(html or "", [], kept))
-    found = [b for b in found if b.in_content] or found
     if not found:
         return ""
     number = {path: k for k, path in enumerate(dict.fromkeys(b.path for b in found))}
@@ -184,8 +188,19 @@ def main_text(html: str | None) -> str:
     beside = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
     smooth = (beside[:-2] + 2 * ratios + beside[2:]) / 4
     score = np.sqrt(smooth.prod(axis=1)) * (sums[:, 0] > 0)
-    content = {b.container for b in found if score[number[b.path]] >= LEAST_SCORE * score.max() and score.max() > 0}
-    return "\n".join(b.text for b in found if b.in_content or any(b.path == c or b.path.startswith(f"{c}>") for c in content))
+    score[[number[path] for path in {b.path for b in found if b.in_content}]] *= CONTENT_BONUS
+    high = {path for path, k in number.items() if score[k] >= LEAST_SCORE * score.max() and score.max() > 0}
+    containers = {b.container for b in found if b.path in high}
+
+    def beside_prose(path: str) -> bool:
+        tags = path.split(">")
+        while ">".join(tags) not in containers:
+            if not tags or tags.pop() not in _PARTS:
+                return False
+        return True
+
+    content = {path for path in number if path in high or beside_prose(path)}
+    return "\n".join(b.text for b in found if b.path in content)
 
 
 def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:

@@ -44,6 +44,14 @@ def test_names_around_the_text_do_not_remove_it(page):
     assert main_text(f"<body>{page.format(PROSE)}") == main_text(PROSE) != ""
 
 
+def test_every_path_is_scored():
+    cards = "<section><article><h3>Card</h3></article><article><h3>Other card</h3></article></section>"
+    assert main_text(PROSE) in main_text(f"{cards}<div>{PROSE}</div>")
+    promotion = '<div><div><a href="/more">More</a></div><div><span>Buy now</span></div></div>'
+    page = f'<main><div>{PROSE * 3}</div><ul><li><a href="/x">x</a></ul>{promotion}</main>'
+    assert main_text(page) == main_text(PROSE * 3)
+
+
 def test_pages_keep_their_columns(spark):
     rows = [(1, None, "x"), (None, "", "x"), (3, "<p>a", "x"), (3, "<p>a", "x"), (4, "<" * 5000, "x")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
