@@ -1,15 +1,11 @@
-"""Removing byte strings that start in more than one place, by refining buckets of suffixes.
-
-Suffixes first fall into buckets by their leading 100 bytes. A bucket with one suffix
-is settled: nothing else starts like it. The others are refined by the bucket that the
-suffix further on lies in: suffixes that agree in 100 bytes, and whose successors 100
-bytes later agree in 100, agree in 200; the identifiers found that way are used again
-for 400. Identifiers are hashes of what a bucket's suffixes begin with, so they need
-no global order and mean the same in every task.
-
-To settle most text early, the first buckets hold only suffixes whose identifier is
-the least within reach. Every 400-byte string contains such a place, and equal strings
-contain the same one.
+"""Removing byte strings that start in more than one place, by matching hashes in two steps.
+
+Every 400-byte string contains a place whose next 100 bytes have the least hash within
+reach, and equal strings contain the same one. Only such places are matched at first,
+which settles most text early: strings around a place that stands alone stand alone too.
+
+The strings around the other places are then matched by one hash each, made from the
+hashes of their four quarters. Hashes need no global order and mean the same in every task.
 """
 
 from __future__ import annotations
@@ -35,7 +31,7 @@ def _reach(values: np.ndarray, width: int, better: np.ufunc, fill: int) -> np.nd
 
 
 class ByteWindows:
-    """Windows of bytes; their length is four times that of the first buckets' strings."""
+    """Windows of bytes; their length is four times that of the strings matched first."""
 
     def __init__(self, window: int):
         if window % 4 or window < 8:
