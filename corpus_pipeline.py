@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.language import UNKNOWN, fit, identify_languages
 from fleetscope.llm.links import written
-from fleetscope.llm.minhash_dedup import near_duplicate_groups
+from fleetscope.llm.minhash_dedup import one_of_each_group
 from fleetscope.llm.mixing import mix
 from fleetscope.llm.packing import pack, token_pieces
 from fleetscope.llm.substring_dedup import remove_repeated_passages
@@ -29,9 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of documents that share 80 % of their five-word shingles, keep the one with the lowest doc_id."""
-    kept = near_duplicate_groups(docs.select("doc_id", "text")).where("kept").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Of each group of documents that share 80 % of their five-word shingles, keep the one with the lowest doc_id, once."""
+    return one_of_each_group(docs.select(*COLUMNS))
 
 
 def remove_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
