@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm import quality
+from fleetscope.llm.divergence import audit_sources
 from fleetscope.llm.embedding_dedup import near_duplicate_vectors
 from fleetscope.llm.fingerprints import as_string, compare_with_edits, likeness
 from fleetscope.llm.html_text import extract_main_text
@@ -20,6 +21,17 @@ from fleetscope.llm.packing import pack, token_pieces
 from fleetscope.llm.substring_dedup import remove_repeated_passages
 from fleetscope.llm.suffix_dedup import remove_repeated_bytes
 from fleetscope.llm.tokens import tokenizer_path
+from fleetscope.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
+from fleetscope.llm.whitening import fit_whitening, identity_error, is_usable, whiten
+
+#: Sites and sections whose pages are taken or left whatever words their URLs hold.
+SITE_RULES = (
+    SiteRule(ALLOW, "com", "/"),
+    SiteRule(BLOCK, "example.com", "/en/"),
+    SiteRule(ALLOW, "www.example.com", "/en/"),
+    SiteRule(BLOCK, "net", "/es/"),
+    SiteRule(BLOCK, "net", "/fr/"),
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -99,3 +111,38 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector: how many others it is linked to, its group, and whether it stands for the group."""
     return near_duplicate_vectors(_table(spark, data_dir, "embeddings", "vec_id", "embedding"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: its host and path, the site rule that fits it, and whether the page is taken."""
+    return judge_urls(_table(spark, data_dir, "pages", "page_id", "url"), rules=SITE_RULES).drop("url")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector and component, up to 32: the whitened value, with the vector's distance from the mean and the component's share.
+
+    Entries are compared in whole steps of 1/64. `deviation` is null if it doesn't fit 64 bits.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(F.greatest(F.least(c.cast("double") * 64, F.lit(2.0**50)), F.lit(-(2.0**50)))) + 1_000_000)
+    vectors = _table(spark, data_dir, "embeddings", "vec_id", "embedding").where(is_usable("embedding")).withColumn("embedding", steps)
+    model = fit_whitening(vectors)
+    error = identity_error(vectors, model)
+    totals = F.array(*(F.lit(int(total)) for total in model.totals)).cast("array<bigint>")
+    apart = F.zip_with("embedding", totals, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(model.rows)), total))
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda sum_, x: F.try_add(sum_, F.try_multiply(x, x)))
+    explained = F.array(*(F.lit(float(share)) for share in model.explained)).cast("array<double>")
+    rows = whiten(vectors, model).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source of a language: how far each other source is from it, and the terms that set it apart."""
+    return audit_sources(_table(spark, data_dir, "documents", "text", "lang", "source"))
