@@ -25,7 +25,7 @@ STRICT_TERMS = frozenset("bestiality camgirls cialis hentai hookers milf porn po
 #: Words that are common on such sites, and on gambling and spam sites, but stand elsewhere too.
 SOFT_TERMS = frozenset(
     "ads adult affiliate bet betting bonus casino cheap click dating deals discount download escort farm free gambling jackpot live loans lottery "
-    "naked nude pharmacy pills poker prize replica seo sex sexy singles slots spam torrent warez win winner x".split()
+    "naked nude pharmacy pills poker prize replica seo sex sexy singles slots spam torrent warez win winner".split()
 )
 
 
