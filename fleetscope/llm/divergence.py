@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 #: Terms in a block, and bytes of terms that one task streams through a block's transducer, about.
 BLOCK_TERMS = 1 << 16
-PART_BYTES = 32 << 20
+PART_BYTES = 8 << 20
 #: Shares compared by one task at once: sources times terms.
 COMPARED_CELLS = 1 << 22
 
@@ -42,18 +44,29 @@ _TERM_BYTE = np.array([c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >=
 _MACHINE = ("labels", "targets", "outputs", "accepts")
 
 
-def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """data[start:end] for each pair of bounds, as a string column."""
-    offsets = np.append(0, np.cumsum(ends - starts))
-    at = np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])
-    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(data[at].tobytes())])
+def _spaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """data[start:end] for each pair of bounds in a row, with `gap` spaces after each, and where each begins."""
+    lengths = ends - starts
+    offsets = np.append(0, np.cumsum(lengths + gap))
+    out = np.full(offsets[-1], 32, np.uint8)
+    step = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    out[np.repeat(offsets[:-1], lengths) + step] = data[np.repeat(starts, lengths) + step]
+    return out, offsets
 
 
-def _counted_terms(texts: pa.Array, group: np.ndarray, per_document: bool) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
-    """(group, term, count) of each group's distinct terms in a stretch of texts.
+@dataclass
+class _Counted:
+    """The distinct terms of each group of texts: data[start:end], and how often the group has it."""
 
-    Counts are occurrences, or documents if `per_document`.
-    """
+    group: np.ndarray  # ascending
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    count: np.ndarray
+
+
+def _counted_terms(texts: pa.Array, group: np.ndarray, per_document: bool) -> Iterator[_Counted]:
+    """The terms of one stretch of texts after another; counts are occurrences, or documents if `per_document`."""
     for a, b, data, offsets in hashing.text_slices(texts):
         data = _TERM_BYTE[data]
         starts, ends, first = hashing.words(data, offsets)
@@ -63,14 +76,16 @@ def _counted_terms(texts: pa.Array, group: np.ndarray, per_document: bool) -> It
             text, term = np.divmod(np.unique(text * len(example) + term), max(len(example), 1))
         cell, count = np.unique(group[text] * len(example) + term, return_counts=True)
         of, term = np.divmod(cell, max(len(example), 1))
-        yield of, _strings(data, starts[example[term]], ends[example[term]]), count
+        yield _Counted(of, data, starts[example[term]], ends[example[term]], count.astype(np.int64))
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lang = batch["lang"].dictionary_encode()
-        for of, terms, count in _counted_terms(batch["text"], np.asarray(lang.indices), True):
-            yield pa.RecordBatch.from_arrays([lang.dictionary.take(pa.array(of)), terms.cast(pa.string()), pa.array(count)], ["lang", "term", "documents"])
+        for found in _counted_terms(batch["text"], np.asarray(lang.indices), True):
+            data, offsets = _spaced(found.data, found.starts, found.ends, 0)
+            terms = pa.Array.from_buffers(pa.large_string(), len(found.count), [None, pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(data.tobytes())])
+            yield pa.RecordBatch.from_arrays([lang.dictionary.take(pa.array(found.group)), terms.cast(pa.string()), pa.array(found.count)], ["lang", "term", "documents"])
 
 
 def _build(key: tuple, table: pa.Table) -> pa.Table:
@@ -82,27 +97,35 @@ def _build(key: tuple, table: pa.Table) -> pa.Table:
 
 def _deal(first_terms: dict[str, list[bytes]]):
     """Send every group's distinct terms and their counts to the blocks that could hold them, as text."""
+    schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("block", pa.int64()), ("terms", pa.binary()), ("counts", pa.binary())])
+
+    def blocks(found: _Counted, names: list[tuple[str, str]]) -> np.ndarray:
+        block = np.zeros(len(found.group), np.int64)
+        for k in np.unique(found.group):
+            firsts = first_terms.get(names[k][0], ())
+            if len(firsts) > 1:
+                for at in np.flatnonzero(found.group == k):
+                    block[at] = max(bisect_right(firsts, found.data[found.starts[at] : found.ends[at]].tobytes()) - 1, 0)
+        return block
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = pa.StructArray.from_arrays([batch["lang"], batch["source"]], ["lang", "source"]).to_pylist()
-            number: dict[tuple, int] = {}
-            group = np.array([number.setdefault((row["lang"], row["source"]), len(number)) for row in both], np.int64)
+            number: dict[tuple[str, str], int] = {}
+            both = zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), strict=True)
+            group = np.array([number.setdefault(pair, len(number)) for pair in both], np.int64)
             names = list(number)
-            for of, terms, count in _counted_terms(batch["text"], group, False):
+            for found in _counted_terms(batch["text"], group, False):
+                block = blocks(found, names)
+                order = np.lexsort((block, found.group))
+                data, offsets = _spaced(found.data, found.starts[order], found.ends[order], 1)
+                to = np.stack([found.group[order], block[order]])
+                cuts = np.append(np.flatnonzero(np.append(True, (to[:, 1:] != to[:, :-1]).any(axis=0))), len(order)) if len(order) else [0]
                 rows = []
-                cuts = np.searchsorted(of, np.arange(len(names) + 1))
-                for (lang, source), a, b in zip(names, cuts[:-1], cuts[1:], strict=True):
-                    if a == b or lang not in first_terms:
-                        continue
-                    own, firsts = terms.slice(a, b - a).cast(pa.large_binary()).to_pylist(), first_terms[lang]
-                    block = np.array([max(bisect_right(firsts, term) - 1, 0) for term in own]) if len(firsts) > 1 else np.zeros(b - a, np.int64)
-                    for k in np.unique(block):
-                        some = np.flatnonzero(block == k)
-                        rows.append((lang, source, int(k), b" ".join(own[x] for x in some), count[a:b][some].astype(np.int64).tobytes()))
-                if rows:
-                    types = (pa.string(), pa.string(), pa.int64(), pa.binary(), pa.binary())
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["lang", "source", "block", "terms", "counts"])
+                for a, b in pairwise(cuts):
+                    lang, source = names[to[0, a]]
+                    if lang in first_terms:
+                        rows.append({"lang": lang, "source": source, "block": int(to[1, a]), "terms": data[offsets[a] : offsets[b]].tobytes(), "counts": found.count[order[a:b]].tobytes()})
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return deal
 
