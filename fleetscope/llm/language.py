@@ -45,13 +45,16 @@ _tables: dict[str, np.ndarray] = {}
 def _letters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per code point: whether it is a letter, its lower case, and its script's number."""
     if not _tables:
-        every = [chr(c) for c in range(0x110000)]
-        _tables["letter"] = np.fromiter((c.isalpha() for c in every), bool, len(every))
-        _tables["lower"] = np.fromiter((ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in every), np.uint32, len(every))
+        size = 0x110000
+        _tables["letter"] = np.fromiter((chr(c).isalpha() for c in range(size)), bool, size)
+        _tables["lower"] = np.arange(size, dtype=np.uint32)
+        for c in np.flatnonzero(_tables["letter"]).tolist():
+            if len(low := chr(c).lower()) == 1:
+                _tables["lower"][c] = ord(low)
         starts = [s for s, _ in SCRIPT_RANGES]
-        number = np.zeros(len(every), np.uint8)
+        number = np.zeros(size, np.uint8)
         for k, (start, name) in enumerate(SCRIPT_RANGES):
-            number[start : (starts + [len(every)])[k + 1]] = SCRIPTS.index(name)
+            number[start : (starts + [size])[k + 1]] = SCRIPTS.index(name)
         _tables["script"] = number
     return _tables["letter"], _tables["lower"], _tables["script"]
 
@@ -108,7 +111,7 @@ class LanguageModel:
         scores, counts = self.scores(words), np.diff(words.first)
         order = np.argsort(-counts, kind="stable")
         begin, counts = words.first[:-1][order], counts[order]
-        best = np.zeros(len(scores), np.int8)
+        best = np.zeros(len(scores), np.int16)
         stay = np.zeros(scores.shape, bool)
         active = np.searchsorted(-counts, -np.arange(1, (counts[0] if len(counts) else 0) + 1), side="right")
         value = np.zeros((len(counts), scores.shape[1]), np.float32)
@@ -121,8 +124,8 @@ class LanguageModel:
             now -= most
             np.maximum(now, -penalty, out=now)
             now += scores[at]
-        label = np.zeros(len(scores), np.int8)
-        now = value.argmax(axis=1).astype(np.int8)
+        label = np.zeros(len(scores), np.int16)
+        now = value.argmax(axis=1).astype(np.int16)
         for step in range(len(active) - 1, -1, -1):
             n = active[step]
             at = begin[:n] + step
@@ -186,7 +189,7 @@ def _slices(texts: list[str]) -> Iterator[list[str]]:
 
 def _describe(model: LanguageModel, texts: list[str], penalty: float) -> dict[str, pa.Array]:
     words = read_words(texts)
-    label = model.label(words, penalty) if model.languages else np.zeros(len(words.starts), np.int8)
+    label = model.label(words, penalty) if model.languages else np.zeros(len(words.starts), np.int16)
     text = np.repeat(np.arange(len(texts)), np.diff(words.first))
     letters = np.zeros((len(texts), max(1, len(model.languages))))
     np.add.at(letters, (text, label), words.ends - words.starts)

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.session import new_run_dir
+from fleetscope.session import new_run_dir, session_conf
+
+#: Bytes sent to a Python worker at once. Workers keep the memory of their largest batch.
+BATCH_BYTES = "4m"
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """`df` as a table in the cluster's shared working folder, so that it is computed once
     and a lost executor costs nothing that came before it."""
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with session_conf(df.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

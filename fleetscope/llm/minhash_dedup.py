@@ -8,6 +8,10 @@ meet in a table, in all but one of 10,000 cases.
 
 Documents that meet are only candidates. They are gathered into clusters, and links
 are decided inside a cluster by counting the shingles that documents share, exactly.
+
+Pages made from one template meet often without being near-duplicates, and would gather
+in huge clusters. A large cluster is therefore taken apart first: two documents can only
+be linked if they share one of their rarest shingles, so those are matched once more.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.llm import hashing
@@ -28,6 +32,10 @@ HASHES_PER_COLLECTION = 2
 #: Sizes of what one task compares with itself or with another such part.
 PART_DOCS = 512
 PART_BYTES = 2 << 20
+#: Documents of a large cluster that tell which of its shingles are common, and in how many of them a common one stands.
+#: They only decide how well a cluster falls apart, never which links are found.
+SAMPLED_DOCS = 64
+COMMON_DOCS = 3
 #: Table keys in one bucket, roughly.
 BUCKET_KEYS = 1 << 18
 
@@ -77,29 +85,70 @@ def _sign(words: int):
     return sign
 
 
+_DEALT = "bucket int, keys binary, docs binary"
+
+
+def _dealt(keys: np.ndarray, docs: np.ndarray, buckets: int) -> pa.Table:
+    """Keys with one document each, cut by value into buckets. Others that have a key here are linked at once, in bucket -1."""
+    order = np.argsort(keys, kind="stable")
+    keys, docs = keys[order], docs[order]
+    lead, links = _to_first(keys, docs)
+    keys, docs = keys[lead], docs[lead]
+    cuts = np.searchsorted(keys, np.array([(k << 64) // buckets for k in range(buckets)], dtype=np.uint64))
+    cuts = np.append(cuts, len(keys))
+    full = np.flatnonzero(np.diff(cuts))
+    rows = [(int(k), keys[cuts[k] : cuts[k + 1]].tobytes(), docs[cuts[k] : cuts[k + 1]].tobytes()) for k in full]
+    rows.append((-1, links[0].tobytes(), links[1].tobytes()))
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["bucket", "keys", "docs"])
+
+
 def _table_keys(buckets: int):
-    """Send each table key to its bucket once for every batch of documents; others that have it there are linked at once."""
+    """Send each table key to its bucket once for every batch of documents."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = np.asarray(batch["id"])
             signs = np.frombuffer(b"".join(batch["signs"].to_pylist()), np.uint64).reshape(-1, COLLECTIONS)
-            keys = np.concatenate([hashing.mix(signs[:, i] * np.uint64(3) + signs[:, j] + np.uint64(i * COLLECTIONS + j)) for i, j in combinations(range(COLLECTIONS), 2)] or [np.zeros(0, np.uint64)])
-            docs = np.tile(ids, COLLECTIONS * (COLLECTIONS - 1) // 2)
-            order = np.argsort(keys, kind="stable")
-            keys, docs = keys[order], docs[order]
-            lead, links = _to_first(keys, docs)
-            keys, docs = keys[lead], docs[lead]
-            cuts = np.searchsorted(keys, np.array([(k << 64) // buckets for k in range(buckets)], dtype=np.uint64))
-            cuts = np.append(cuts, len(keys))
-            full = np.flatnonzero(np.diff(cuts))
-            rows = [(int(k), keys[cuts[k] : cuts[k + 1]].tobytes(), docs[cuts[k] : cuts[k + 1]].tobytes()) for k in full]
-            rows.append((-1, links[0].tobytes(), links[1].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["bucket", "keys", "docs"])
+            keys = np.concatenate([hashing.mix(signs[:, i] * np.uint64(3) + signs[:, j] + np.uint64(i * COLLECTIONS + j)) for i, j in combinations(range(COLLECTIONS), 2)])
+            yield from _dealt(keys, np.tile(ids, COLLECTIONS * (COLLECTIONS - 1) // 2), buckets).to_batches()
 
     return deal
 
 
+def _common_shingles(words: int):
+    """The shingles that stand in several of a cluster's sampled documents, and in how many."""
+
+    def count(key: tuple, table: pa.Table) -> pa.Table:
+        hashes, docs = np.unique(np.concatenate(list(shingle_sets(table["text"], words))), return_counts=True)
+        common = docs >= COMMON_DOCS
+        return pa.table({"cluster": pa.array([key[0].as_py()]), "common": pa.array([hashes[common].tobytes()], pa.binary()), "docs": pa.array([docs[common].tobytes()], pa.binary())})
+
+    return count
+
+
+def _rarest_keys(words: int, percent: int, buckets: int):
+    """Deal out each document's rarest shingles: so many that linked documents share one of them."""
+
+    def deal(key: tuple, table: pa.Table, common: pa.Table) -> pa.Table:
+        hashes, docs = np.frombuffer(common["common"][0].as_py(), np.uint64), np.frombuffer(common["docs"][0].as_py(), np.int64)
+        keys = []
+        for own in shingle_sets(table["text"], words):
+            at = np.minimum(np.searchsorted(hashes, own), max(len(hashes) - 1, 0))
+            often = np.where(hashes[at] == own, docs[at], 0) if len(hashes) else np.zeros(len(own), np.int64)
+            keys.append(own[np.argsort(often, kind="stable")[: len(own) - -(-percent * len(own) // 100) + 1]])
+        ids = np.repeat(np.asarray(table["id"]), [len(k) for k in keys])
+        salt = hashing.mix(np.array([key[0].as_py()], np.int64).view(np.uint64).copy())
+        return _dealt(hashing.mix(np.concatenate(keys) ^ salt), ids, buckets)
+
+    return deal
+
+
+def _candidates(dealt: DataFrame) -> DataFrame:
+    """(node, component) of the documents that share keys, directly or over others."""
+    met = dealt.where("bucket >= 0").groupBy("bucket").applyInArrow(_meet, "a bigint, b bigint")
+    return components(met.unionByName(dealt.where("bucket < 0").mapInArrow(_unpack, "a bigint, b bigint")), "minhash")
+
+
 def _to_first(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
     """Of sorted keys: where each begins, and distinct links from later documents to the first with the key."""
     new = np.ones(len(keys), dtype=bool)
@@ -177,6 +226,31 @@ def _confirm(words: int, percent: int):
     return confirm
 
 
+def _parts(sized: DataFrame) -> DataFrame:
+    """(cluster, bytes, parts): into how many parts a cluster's documents are cut, so that one task can compare two."""
+    parts = sized.groupBy("cluster").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+    return parts.select("cluster", "bytes", F.greatest(F.ceil(F.col("n") / PART_DOCS), F.ceil(F.col("bytes") / PART_BYTES), F.lit(1)).cast("int").alias("parts"))
+
+
+def _taken_apart(sized: DataFrame, words: int, percent: int) -> DataFrame:
+    """`sized` with large clusters (those of several parts) cut into what their documents' rarest shingles connect."""
+    large = written(_parts(sized).where("parts > 1"), "minhash")
+    size = large.agg(F.sum("bytes")).first()[0]
+    if not size:
+        return sized
+    crowded = sized.join(large.select("cluster", "parts"), "cluster")
+    order = Window.partitionBy("cluster").orderBy(F.xxhash64("id"), "id")
+    sample = crowded.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLED_DOCS).select("cluster", "text")
+    common = sample.groupBy("cluster").applyInArrow(_common_shingles(words), "cluster bigint, common binary, docs binary")
+    common = written(common, "minhash").join(large.select("cluster", F.explode(F.expr("sequence(0, parts - 1)")).alias("part")), "cluster")
+    crowded = crowded.select("cluster", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"), "id", "text")
+    buckets = size * (100 - percent) // 100 // 4 // BUCKET_KEYS + 1  # a shingle for every 4 bytes at most, nearly always
+    dealt = crowded.groupBy("cluster", "part").cogroup(common.groupBy("cluster", "part")).applyInArrow(_rarest_keys(words, percent, buckets), _DEALT)
+    connected = _candidates(written(dealt, "minhash")).select(F.col("node").alias("id"), "component")
+    apart = sized.join(connected, "id", "left").join(large.select("cluster", F.lit(True).alias("large")), "cluster", "left")
+    return written(apart.where("large is null or component is not null").select("id", F.coalesce("component", "cluster").alias("cluster"), "text"), "minhash")
+
+
 def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(row, id, text); `row` is a number that is never null and that only rows with the same key and text share."""
     texts = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
@@ -194,16 +268,13 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
     equal = written(equal.withColumn("rep", F.col("first.row")), "minhash")
 
     buckets = equal.count() * COLLECTIONS * (COLLECTIONS - 1) // 2 // BUCKET_KEYS + 1
-    dealt = written(equal.select(F.col("rep").alias("id"), "signs").mapInArrow(_table_keys(buckets), "bucket int, keys binary, docs binary"), "minhash")
-    met = dealt.where("bucket >= 0").groupBy("bucket").applyInArrow(_meet, "a bigint, b bigint")
-    met = met.unionByName(dealt.where("bucket < 0").mapInArrow(_unpack, "a bigint, b bigint"))
-    clusters = components(met, "minhash")
+    clusters = _candidates(written(equal.select(F.col("rep").alias("id"), "signs").mapInArrow(_table_keys(buckets), _DEALT), "minhash"))
 
     # The members grow with the documents, so both sides are dealt out by row at every size.
     sized = texts.select(F.col("row").alias("id"), "text").join(clusters.withColumnRenamed("node", "id").hint("merge"), "id")
     sized = written(sized.groupBy("id").agg(F.first("component").alias("cluster"), F.first("text").alias("text")), "minhash")
-    parts = sized.groupBy("cluster").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
-    parts = parts.select("cluster", "bytes", F.greatest(F.ceil(F.col("n") / PART_DOCS), F.ceil(F.col("bytes") / PART_BYTES), F.lit(1)).cast("int").alias("parts"))
+    sized = _taken_apart(sized, words, percent)
+    parts = _parts(sized)
     total = parts.agg(F.sum(F.col("bytes") * F.col("parts"))).first()[0] or 0
     slots = max(total // (2 * PART_BYTES) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     units = (

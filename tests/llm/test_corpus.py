@@ -179,3 +179,13 @@ def test_best_fit_places_everything_once():
             end += length
         assert end <= 1000
     assert sum(b - a for _, a, b, *_ in places) == sum(counts.values())
+
+
+def test_many_languages(spark):
+    """150 made-up languages, each with letters of its own order."""
+    rng = random.Random(11)
+    words = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(12)] for _ in range(150)]
+    rows = [(" ".join(rng.choices(own, k=60)), f"l{k:03}") for k, own in enumerate(words) for _ in range(3)]
+    model = fit(spark.createDataFrame(rows, "text string, lang string"))
+    texts = spark.createDataFrame([(f"l{k:03}", " ".join(rng.choices(own, k=30))) for k, own in enumerate(words)], "lang string, text string")
+    assert identify_languages(texts, model).where("lang_pred = lang").count() == 150

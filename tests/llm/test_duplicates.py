@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from fleetscope.llm import minhash_dedup
 from fleetscope.llm.embedding_dedup import near_duplicate_vectors
 from fleetscope.llm.minhash_dedup import near_duplicate_groups, one_of_each_group
 from fleetscope.llm.substring_dedup import COVER, PERIOD, remove_repeated_passages
@@ -94,6 +95,27 @@ def test_near_duplicate_groups_match_brute_force(docs, size):
     assert got == {k: (len(s), group[k], group[k] == k) for k, s in sets.items()}
 
 
+@pytest.fixture(scope="module")
+def templated(spark):
+    """Made up for the test: 1,500 pages that share half their words, 40 of which have near copies."""
+    rng = random.Random(12)
+    words = lambda n: [str(rng.random()) for _ in range(n)]
+    frame = words(100)
+    pages = [words(100) + frame for _ in range(1500)]
+    pages += [page[:195] for page in pages[:40]]
+    return spark.createDataFrame([(k, " ".join(page)) for k, page in enumerate(pages)], "doc_id long, text string").repartition(4).cache()
+
+
+def test_pages_of_one_template_do_not_gather(templated, monkeypatch):
+    compared = []
+    parts = minhash_dedup._parts
+    monkeypatch.setattr(minhash_dedup, "_parts", lambda sized: compared.append(sized) or parts(sized))
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(templated).collect()}
+    assert got == {k: k - 1500 if k >= 1500 else k for k in range(1540)}
+    sizes = [df.groupBy("cluster").count().agg({"count": "max"}).first()[0] for df in compared]
+    assert sizes[0] > 1000 and sizes[-1] == 2
+
+
 def test_documents_without_a_key(spark):
     """Near copies are linked whatever other rows of their batch lack a key, and so are rows without one."""
     rng = random.Random(8)
