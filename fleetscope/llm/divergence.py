@@ -36,6 +36,8 @@ TOP_TERMS = 10
 #: Terms in a block, and bytes of terms that one task streams through a block's transducer, about.
 BLOCK_TERMS = 1 << 16
 PART_BYTES = 8 << 20
+#: Bytes of text whose terms are counted together before they are sent on.
+COUNTED_BYTES = 2 << 20
 #: Shares compared by one task at once: sources times terms.
 COMPARED_CELLS = 1 << 22
 
@@ -67,7 +69,7 @@ class _Counted:
 
 def _counted_terms(texts: pa.Array, group: np.ndarray, per_document: bool) -> Iterator[_Counted]:
     """The terms of one stretch of texts after another; counts are occurrences, or documents if `per_document`."""
-    for a, b, data, offsets in hashing.text_slices(texts):
+    for a, b, data, offsets in hashing.text_slices(texts, COUNTED_BYTES):
         data = _TERM_BYTE[data]
         starts, ends, first = hashing.words(data, offsets)
         _, example, term = np.unique(hashing.run_hashes(data, starts, ends), return_index=True, return_inverse=True)
@@ -159,7 +161,7 @@ def kept_terms(texts: DataFrame, least_documents: int) -> DataFrame:
     """(lang, term, place): each language's terms in at least so many of its documents, numbered from 0 in the order of their bytes."""
     documents = texts.select("lang", "text").mapInArrow(_document_counts, "lang string, term string, documents bigint")
     kept = documents.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least_documents).select("lang", "term")
-    return with_position(kept, ["term"], ["lang"], "place").withColumn("place", F.col("place").cast("long") - 1)
+    return with_position(kept, ["term"], ["lang"], "place").withColumn("place", F.col("place") - 1)
 
 
 def recount(texts: DataFrame, kept: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text worked on at once; a single longer text is worked on alone.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -66,10 +66,10 @@ def rolling_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) of stretches of a text column.
 
-    A stretch holds at most SLICE_BYTES unless it is one text. Nulls are empty texts.
+    A stretch holds at most `size` bytes unless it is one text. Nulls are empty texts.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -79,7 +79,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, side="right")) - 1)
+        end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1)
         yield first, end, raw[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first]
         first = end
 
