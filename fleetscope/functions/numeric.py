@@ -42,6 +42,11 @@ def decimal_sql(x: str) -> str:
     return f"(CASE WHEN {finite} THEN coalesce({read}, raise_error(concat('measure too large: ', {x}))) END)"
 
 
+def is_too_large(c: str) -> Column:
+    """Whether a column of measured doubles holds a finite value that `decimal_sql` would refuse."""
+    return F.expr(f"coalesce(abs(CAST({_q(c)} AS DOUBLE)) >= 1e14 AND abs(CAST({_q(c)} AS DOUBLE)) < double('infinity'), false)")
+
+
 def as_decimal(c: Column | str) -> Column:
     """The decimal value of one measured double for a label (null when it is null, not finite or too large)."""
     return _c(c).try_cast(DecimalType(30, 8))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.config import DEFAULT_THRESHOLDS, Thresholds
 from fleetscope.functions.numeric import decimal_sql, exact_mean, exact_sum_aggs, half_up_quotient, round_half_up
+from fleetscope.operators.ordering import with_running_count
 from fleetscope.operators.views import is_listed
 
 
@@ -56,14 +57,13 @@ def vram_incidents(history: DataFrame, level: float = 95.0) -> DataFrame:
     batches = history.where(is_listed()).groupBy("instance_id", "batch_id").agg(
         F.max("peak_vram_usage").alias("peak"), F.sum(F.coalesce("kv_evictions_in_batch", F.lit(0))).alias("evictions")
     )
-    node = Window.partitionBy("instance_id")
-    high = F.coalesce(F.col("peak") >= level, F.lit(False))
-    marked = batches.withColumn("high", high).withColumn("ended", F.count_if(~F.col("high")).over(node.orderBy("batch_id")))
-    marked = marked.withColumn("last", F.max("batch_id").over(node)).where("high")
-    found = marked.groupBy("instance_id", "ended").agg(
+    calm = ~F.coalesce(F.col("peak") >= level, F.lit(False))
+    marked = with_running_count(batches.withColumn("calm", calm), ["instance_id"], ["batch_id"], "calm", "ended")
+    newest = batches.groupBy("instance_id").agg(F.max("batch_id").alias("last"))
+    found = marked.where("not calm").groupBy("instance_id", "ended").agg(
         F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id"), F.count("*").alias("batches"),
-        F.max("peak").alias("peak"), F.sum("evictions").cast("long").alias("kv_evictions"), F.max("last").alias("last"),
-    )
+        F.max("peak").alias("peak"), F.sum("evictions").cast("long").alias("kv_evictions"),
+    ).join(newest, "instance_id")
     return found.select(
         "instance_id", "first_batch_id", "last_batch_id", "batches", round_half_up("peak", 1).alias("peak_vram"),
         "kv_evictions", (F.col("last_batch_id") == F.col("last")).alias("ongoing"),

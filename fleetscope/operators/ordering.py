@@ -59,7 +59,7 @@ def with_position(
     name: str = "position",
     ranges: int | None = None,
 ) -> DataFrame:
-    """Add a 1-based int position of each row within its `keys` group, by `order`."""
+    """Add a 1-based long position of each row within its `keys` group, by `order`."""
     keys = list(keys)
     ranged = _numbered_ranges(df, _cols(keys) + _cols(order), ranges or _ranges(df))
     blocks = ranged.groupBy(*keys, "_range").agg(
@@ -78,7 +78,7 @@ def with_position(
         F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys
     ]
     joined = ranged.join(blocks, cond, "inner")
-    pos = (F.col("_before") + F.col("_idx") - F.col("_first") + F.lit(1)).cast("int")
+    pos = F.col("_before") + F.col("_idx") - F.col("_first") + F.lit(1)
     return joined.withColumn(name, pos).drop(
         "_range", "_idx", "_before", "_first", "_b_range", *[f"_b_{k}" for k in keys]
     )
@@ -117,6 +117,23 @@ def with_previous(
     )
 
 
+def with_running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], flag: str, name: str = "running") -> DataFrame:
+    """Add how many rows of the key, from its first one to the row itself, have `flag`.
+
+    Rows are counted within their own range of the key and carried on from the ranges
+    before it, so a hot key is spread over tasks.
+    """
+    keys = list(keys)
+    ranged = _numbered_ranges(df, _cols(keys) + _cols(order), _ranges(df))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy(*keys, "_range").agg(F.count_if(F.col(flag)).alias("_n")).select(
+        *[F.col(k).alias(f"_b_{k}") for k in keys], F.col("_range").alias("_b_range"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    near = ranged.withColumn("_near", F.count_if(F.col(flag)).over(Window.partitionBy(*keys, "_range").orderBy("_idx")))
+    cond = [F.col("_range") == F.col("_b_range")] + [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys]
+    return near.join(carried, cond).select(*df.columns, (F.col("_near") + F.col("_before")).alias(name))
+
+
 def top_rows_positioned(
     df: DataFrame, order: Sequence[Column | str], n: int, name: str = "position"
 ) -> DataFrame:

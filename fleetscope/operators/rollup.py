@@ -38,6 +38,13 @@ ROLLUP_MEANS = [
 ]
 
 
+#: The record fields a rollup reads.
+ROLLUP_FIELDS = [
+    "timestamp", "instance_id", "gpu_model", "vram_usage_percent", "kv_cache_hit_rate", "kv_cache_evictions",
+    "requests_completed", "ttft_ms", "throughput_tokens_s", "gpu_compute_util", "cpu_gpu_pipeline_latency_ms",
+]
+
+
 def rollup_aggregates() -> list[Column]:
     """Aggregates of one group of records: exact sums for the means, peak, totals, latest time."""
     aggs = [a for src, out, _, integral in ROLLUP_MEANS for a in exact_sum_aggs(src, f"_{out}", integral)]
@@ -97,10 +104,7 @@ def rollup_history(records: DataFrame) -> DataFrame:
 
 def rollup_landed(accepted: DataFrame, landed_at: str = "file_modified", limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Backfill: history rows from accepted landed records, batched by landing time."""
-    used = ["timestamp", "instance_id", "gpu_model", "vram_usage_percent", "kv_cache_hit_rate",
-            "kv_cache_evictions", "requests_completed", "ttft_ms", "throughput_tokens_s",
-            "gpu_compute_util", "cpu_gpu_pipeline_latency_ms"]
-    records = accepted.select(landing_batch_id(landed_at, limits).alias("batch_id"), *used)
+    records = accepted.select(landing_batch_id(landed_at, limits).alias("batch_id"), *ROLLUP_FIELDS)
     return rollup_history(records)
 
 

@@ -36,6 +36,11 @@ NODE_HISTORY_COLUMNS = [
 ]
 
 
+def _ranked(rows: DataFrame, order: list[Column | str]) -> DataFrame:
+    """`rows` with an int `position`; single reads and node lists never reach its limit."""
+    return with_position(rows, order).withColumn("position", F.col("position").cast("int"))
+
+
 def is_listed(instance_id: Column | str = "instance_id") -> Column:
     """A node id the node list shows: present and not empty."""
     c = F.col(instance_id) if isinstance(instance_id, str) else instance_id
@@ -97,7 +102,7 @@ def latest_per_node(history: DataFrame, horizon: int | None = DEFAULT_LIMITS.liv
     if horizon is not None:
         w = Window.orderBy(F.col("id").desc())
         return newest.withColumn("position", F.row_number().over(w).cast("int"))
-    return with_position(newest, [F.col("id").desc()])
+    return _ranked(newest, [F.col("id").desc()])
 
 
 def node_history(history: DataFrame, instance_id: str, limit: int = 0) -> DataFrame:
@@ -106,13 +111,13 @@ def node_history(history: DataFrame, instance_id: str, limit: int = 0) -> DataFr
     if limit > 0:
         rows = rows.orderBy(F.col("id").desc()).limit(limit)
         return rows.withColumn("position", F.row_number().over(Window.orderBy("id")).cast("int"))
-    return with_position(rows, ["id"])
+    return _ranked(rows, ["id"])
 
 
 def list_nodes(history: DataFrame) -> DataFrame:
     """Every distinct non-blank node id, ascending by code point, with its position."""
     ids = history.select("instance_id").where(is_listed()).distinct()
-    return with_position(ids, ["instance_id"]).select("position", "instance_id")
+    return _ranked(ids, ["instance_id"]).select("position", "instance_id")
 
 
 def listed_history(history: DataFrame) -> DataFrame:
@@ -123,7 +128,7 @@ def listed_history(history: DataFrame) -> DataFrame:
 def health_ranking(summary: DataFrame, prefix: str = FLEET_PREFIX) -> DataFrame:
     """Fleet nodes worst first: health score descending, then id ascending."""
     fleet = summary.where(in_fleet("instance_id", prefix))
-    ranked = with_position(fleet, [F.col("health_score").desc_nulls_last(), F.col("instance_id").asc()])
+    ranked = _ranked(fleet, [F.col("health_score").desc_nulls_last(), F.col("instance_id").asc()])
     return ranked.select("position", *[c for c in summary.columns if c != "computed_at"])
 
 
@@ -135,7 +140,7 @@ def sort_summary(ranked: DataFrame, sort_col: str = "health_score", ascending: b
     rows = ranked.select("instance_id", "health_score", value.alias("sort_value"))
     primary = F.col("sort_value").asc() if ascending else F.col("sort_value").desc()
     order = [primary, F.col("health_score").desc_nulls_last(), F.col("instance_id").asc()]
-    return with_position(rows, order).select("position", "instance_id", "sort_value", "health_score")
+    return _ranked(rows, order).select("position", "instance_id", "sort_value", "health_score")
 
 
 def vram_alerts(latest: DataFrame, instance_id: str | None = None, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

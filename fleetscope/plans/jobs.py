@@ -90,10 +90,13 @@ def quarantine_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, landed: DataFrame, job: str) -> DataFrame:
+    """Read and screen the records once, then split them into quarantine and history."""
     run = new_run_dir(spark, job)
-    accepted, rejected = screen.screen_telemetry(landed)
-    sinks.append_table(rejected, f"{run}/quarantine")
-    sinks.write_history(rollup.rollup_landed(accepted), f"{run}/history")
+    screened = landed.select(*rollup.ROLLUP_FIELDS, "source_file", "file_modified", screen.reject_reason().alias("reject_reason"))
+    sinks.append_table(screened, f"{run}/screened")
+    screened = spark.read.schema(screened.schema).parquet(f"{run}/screened")
+    sinks.append_table(screened.where("reject_reason is not null").select(*QUARANTINE_COLUMNS), f"{run}/quarantine")
+    sinks.write_history(rollup.rollup_landed(screened.where("reject_reason is null")), f"{run}/history")
     return sinks.read_history_store(spark, f"{run}/history")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetscope.operators import ordering
 from fleetscope.operators.ordering import top_rows_positioned, with_position, with_previous
 
 
@@ -53,3 +54,10 @@ def test_positions_do_not_depend_on_the_range_count(spark):
     for ranges in (3, 64, 1000):
         got = {(r.id, r.position) for r in with_position(df, ["id"], ["k"], ranges=ranges).collect()}
         assert got == ref
+
+
+def test_positions_beyond_32_bits(spark, monkeypatch):
+    """A range whose second row stands behind three billion others."""
+    rows = spark.createDataFrame([("a", 0, 0), ("b", 0, 3_000_000_000)], "id string, _range long, _idx long")
+    monkeypatch.setattr(ordering, "_numbered_ranges", lambda *_: rows)
+    assert {tuple(r) for r in with_position(rows.select("id"), ["id"]).collect()} == {("a", 1), ("b", 3_000_000_001)}

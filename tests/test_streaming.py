@@ -17,7 +17,7 @@ from fleetscope.config import Limits
 from fleetscope.operators import rollup
 from fleetscope.plans import jobs
 from fleetscope.sources import files, sinks
-from fleetscope.sources.files import listing_stream
+from fleetscope.sources.files import landed_records, listing_stream
 from fleetscope.streaming import landing, monitor
 
 UTC = dt.timezone.utc
@@ -154,6 +154,35 @@ def test_monitor_resumes_after_a_stop(spark, scratch_dir):
     assert hist.agg(F.sum("requests_completed")).first()[0] == sum(10 + i for i in range(7))
 
 
+def test_measures_too_large_to_average_are_set_aside(spark, scratch_dir):
+    """One such record neither stops the stream nor comes back after a restart."""
+    src = os.path.join(scratch_dir, "listing")
+    broken = record("vLLM-Node-1", 1) | {"ttft_ms": 1e15}
+    write_listing(src, [json.dumps([record("vLLM-Node-1", 0), broken]), json.dumps(broken), json.dumps(record("vLLM-Node-1", 2))])
+    paths = monitor_paths(scratch_dir)
+    for _ in range(2):
+        monitor.start_monitor(listing_stream(spark, src, 1), paths, available_now=True).awaitTermination()
+    hist = sinks.read_history_store(spark, paths.history)
+    assert sorted((r.batch_id, r.requests_completed) for r in hist.collect()) == [(0, 10), (1, 12)]
+    assert [r.reject_reason for r in spark.read.parquet(paths.quarantine).collect()] == ["too_large"] * 2
+
+
+def test_backfill_reads_each_upload_once(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "telemetry_files.parquet")
+    write_listing(src, [json.dumps(record("vLLM-Node-1", 0)), json.dumps(record("vLLM-Node-1", 1) | {"vram_usage_percent": -1e14}), "{"])
+    read = spark.sparkContext.accumulator(0)
+    listing = static_listing(spark, src)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    landed = landed_records(listing.select("path", "modified", "body").mapInArrow(counted, "path string, modified timestamp, body string"))
+    assert [r.requests_completed for r in jobs._backfill(spark, landed, "backfill").collect()] == [10]
+    assert read.value == 3
+
+
 def test_dashboard_reads_what_the_monitor_stored(spark, scratch_dir):
     src, root = os.path.join(scratch_dir, "listing"), os.path.join(scratch_dir, "monitor")
     assert jobs.monitored_dashboard(spark, root).count() == 0
