@@ -8,6 +8,8 @@ expression: hashes are drawn from words inside Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +18,32 @@ from fleetscope.operators.ordering import with_position
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
+#: Hashes that a text keeps in any case, if it has so many: its lowest ones.
+LEAST_HASHES = 16
+
+
+def _limit(fraction: float) -> int:
+    return int(fraction * 2**64) - 2**63
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with `value` evaluated once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _kept(hashes: Column, fraction: float) -> Column:
+    """Of all hashes the low ones, or the lowest LEAST_HASHES if those are more; sorted."""
+    low = F.sort_array(F.array_distinct(F.filter(hashes, lambda h: h < _limit(fraction))))
+    lowest = F.slice(F.sort_array(F.array_distinct(hashes)), 1, LEAST_HASHES)
+    return _bound(low, lambda x: F.when(F.size(x) >= LEAST_HASHES, x).otherwise(lowest))
 
 
 def sketch(text: Column, *, words: int = SHINGLE_WORDS, fraction: float = FRACTION) -> Column:
     """The hashes of a text's word shingles that lie in the lowest `fraction` of all hashes, sorted.
 
-    Words are split at ASCII white space. A text with fewer words is one shingle. If no
-    hash is low enough the least one is kept, so that only texts without words (null and
-    empty ones too) have an empty sketch.
+    Words are split at ASCII white space. A text with fewer words is one shingle. A text
+    with few low hashes keeps its lowest LEAST_HASHES, so that only texts without words
+    (null and empty ones too) have an empty sketch.
     """
     split = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
@@ -32,22 +52,29 @@ def sketch(text: Column, *, words: int = SHINGLE_WORDS, fraction: float = FRACTI
         many = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(*(F.get(of, i + k) for k in range(words))))
         return F.when(F.size(of) > 0, many).otherwise(F.array().cast("array<bigint>"))
 
-    limit = int(fraction * 2**64) - 2**63
-    low = lambda all_: F.array_sort(F.array_distinct(F.filter(all_, lambda h: h < limit)))
-    least = lambda all_: F.filter(F.array(F.array_min(all_)), lambda h: h.isNotNull())
-    bound = lambda value, use: F.element_at(F.transform(F.array(value), use), 1)  # evaluates `value` once
-    return bound(split, lambda s: bound(hashes(s), lambda h: bound(low(h), lambda x: F.when(F.size(x) > 0, x).otherwise(least(h)))))
+    return _bound(split, lambda s: _bound(hashes(s), lambda h: _kept(h, fraction)))
+
+
+def likeness(a: Column, b: Column, *, fraction: float = FRACTION) -> Column:
+    """How much of the smaller sketch the larger one contains, from 0 to 1; two empty ones are alike.
+
+    Only hashes that both sketches would hold are compared: a long text keeps none above
+    the limit, even if a short text inside it does. Where a short text has no others, there
+    is nothing to tell by, and the likeness is 0.5.
+    """
+    reach = lambda s: F.when(F.size(s) < LEAST_HASHES, F.lit(2**63 - 1)).otherwise(F.greatest(F.element_at(s, -1), F.lit(_limit(fraction) - 1)))
 
+    def compare(x: Column, y: Column, last: Column) -> Column:
+        least = F.least(*(F.size(F.filter(s, lambda h: h <= last)) for s in (x, y)))
+        shared = F.when(least > 0, F.size(F.array_intersect(x, y)) / least).otherwise(0.5)
+        return F.when((F.size(x) == 0) | (F.size(y) == 0), (F.size(x) == F.size(y)).cast("double")).otherwise(shared)
 
-def likeness(a: Column, b: Column) -> Column:
-    """How much of the smaller sketch the larger one contains, from 0 to 1; two empty ones are alike."""
-    shared = F.size(F.array_intersect(a, b)) / F.least(F.size(a), F.size(b))
-    return F.when((F.size(a) == 0) | (F.size(b) == 0), (F.size(a) == F.size(b)).cast("double")).otherwise(shared)
+    return _bound(a, lambda x: _bound(b, lambda y: _bound(F.least(reach(x), reach(y)), lambda last: compare(x, y, last))))
 
 
-def merged(sketches: Column) -> Column:
+def merged(sketches: Column, *, fraction: float = FRACTION) -> Column:
     """Aggregate: the sketch of several documents taken as one set of shingles."""
-    return F.array_sort(F.array_distinct(F.flatten(F.collect_set(sketches))))
+    return _kept(F.flatten(F.collect_set(sketches)), fraction)
 
 
 def as_string(sketch_column: Column) -> Column:
