@@ -15,6 +15,7 @@ around an article or most of the page's text says nothing about that text, thoug
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -28,12 +29,14 @@ LEAST_SCORE = 0.3
 #: How many times higher a path scores inside <article> or <main>.
 CONTENT_BONUS = 6
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(?P<raw>script|style|textarea|title|noscript|iframe|xmp)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.I | re.S,
-)
+#: A tag with its quoted attributes, and one whose quotes don't match up.
+_TAG = re.compile(r"<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>", re.I)
+_LOOSE_TAG = re.compile(r"<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>[^>]*+)>", re.I)
+_TAG_START = re.compile(r"</?[a-z]", re.I)
+#: Elements that hold no markup up to their end tag, and aren't read.
+_RAW = frozenset("script style textarea title noscript iframe xmp".split())
+#: Elements inside each other that are told apart; deeper ones count as part of the last, as in browsers.
+DEEPEST = 512
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؟،]")
@@ -98,13 +101,55 @@ def _named(attributes: str, in_content: bool) -> bool:
     return False
 
 
+def _markup(html: str) -> Iterator[tuple[int, int, re.Match | None]]:
+    """(start, end, tag) of each piece of markup, in order; the tag is None for what is only skipped.
+
+    The page is read forward once: a tag, comment or raw element that never ends takes the
+    rest of the page with it.
+    """
+    at, tag_of = 0, _TAG
+    while (start := html.find("<", at)) >= 0:
+        if html.startswith("<!--", start):
+            end = html.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(html)
+            yield start, at, None
+        elif html.startswith(("<!", "<?"), start):
+            at = html.find(">", start) + 1 or len(html)
+            yield start, at, None
+        elif not _TAG_START.match(html, start):
+            at = start + 1
+        else:
+            if not (m := tag_of.match(html, start)):
+                tag_of = _LOOSE_TAG
+                m = tag_of.match(html, start)
+            at = m.end() if m else len(html)
+            if m and not m["end"] and m["tag"].lower() in _RAW:
+                end = re.compile(rf"</{m['tag']}\s*>", re.I).search(html, at)
+                at, m = end.end() if end else len(html), None
+            yield start, at, m
+
+
+@dataclass(slots=True)
+class _Open:
+    """An open element."""
+
+    tag: str = ""
+    out: bool = False
+    in_content: bool = False
+    in_link: bool = False
+    named: tuple[int, ...] = ()  # the named elements around its text
+    path: str = ""
+    container: str = ""
+
+
 def blocks(html: str, named: list[Named], kept: frozenset[int] = frozenset()) -> Iterator[Block]:
     """The page's stretches of text between block-level tags, with their paths, in page order.
 
     `named` gets the page itself and then every element that is left out for its name or
     as a form, unless its position there is in `kept`.
     """
-    stack: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # tag, whether left out, whether inside content, open named elements
+    stack = [_Open()]
+    open_, deeper = Counter(), Counter()  # elements by tag: those on the stack, and those too deep for it
     named.append(Named())
     parts: list[str] = []
     linked, at = 0, 0
@@ -113,59 +158,75 @@ def blocks(html: str, named: list[Named], kept: frozenset[int] = frozenset()) ->
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            tags = [tag for tag, *_ in stack if tag in _BLOCK]
-            path = ">".join(tags)
-            yield Block(path, path if tags and tags[-1] in _CONTENT else ">".join(tags[:-1]) or path, text, linked, bool(stack) and stack[-1][2])
+            yield Block(stack[-1].path, stack[-1].container, text, linked, stack[-1].in_content)
         parts.clear()
         linked = 0
 
     def read(text: str) -> None:
         nonlocal linked
-        if not text or (stack and stack[-1][1]):
+        if not text or stack[-1].out:
             return
-        around = stack[-1][3] if stack else ()
-        for k in (0, *around):
-            named[k].chars += len(text.strip())
-        if kept.issuperset(around):
+        size = len(text.strip())
+        for k in (0, *stack[-1].named):
+            named[k].chars += size
+        if kept.issuperset(stack[-1].named):
             parts.append(text)
-            if any(tag == "a" for tag, *_ in stack):
-                linked += len(text.strip())
-
-    for m in _MARKUP.finditer(html):
-        read(html[at : m.start()])
-        at = m.end()
-        if not (tag := (m["tag"] or "").lower()):
+            linked += size if stack[-1].in_link else 0
+
+    def close(depth: int) -> None:
+        for element in stack[depth:]:
+            open_[element.tag] -= 1
+        del stack[depth:]
+
+    def open_element(tag: str, attributes: str) -> None:
+        ends, within = _ENDS.get(tag, ({"p"}, _BLOCK - {"p"}) if tag in _BLOCK else (set(), set()))
+        if any(open_[t] for t in ends):
+            for k in range(len(stack) - 1, 0, -1):
+                if stack[k].tag in within:
+                    break
+                if stack[k].tag in ends:
+                    close(k)
+                    if tag != "tr":
+                        break
+        if attributes.endswith("/") and tag not in _BLOCK:
+            return
+        if len(stack) > DEEPEST:
+            deeper[tag] += 1
+            return
+        around = stack[-1]
+        new = _Open(tag, around.out or _left_out(tag, attributes, around.in_content), around.in_content or tag in _CONTENT, around.in_link or tag == "a", around.named, around.path, around.container)
+        if tag in _BLOCK:
+            new.path = f"{around.path}>{tag}" if around.path else tag
+            new.container = new.path if tag in _CONTENT else around.path or new.path
+        if not new.out and tag not in ("html", "body"):
+            says = tag == "form" or _named(attributes, around.in_content)
+            if tag in _CONTENT:
+                for k in around.named if not says else ():
+                    named[k].content = True
+            elif says:
+                new.named = (*around.named, len(named))
+                named.append(Named())
+        stack.append(new)
+        open_[tag] += 1
+
+    for start, end, m in _markup(html):
+        read(html[at:start])
+        at = end
+        if not m:
             continue
+        tag = m["tag"].lower()
         if tag in _BLOCK:
             yield from flush()
         if m["end"]:
-            if any(tag == t for t, *_ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            if deeper[tag]:
+                deeper[tag] -= 1
+            elif open_[tag]:
+                close(max(k for k, element in enumerate(stack) if element.tag == tag))
         elif tag in _VOID:
             if tag == "br":
                 read(" ")
         else:
-            ends, within = _ENDS.get(tag, ({"p"}, _BLOCK - {"p"}) if tag in _BLOCK else (set(), set()))
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] in within:
-                    break
-                if stack[k][0] in ends:
-                    del stack[k:]
-                    if tag not in ("tr",):
-                        break
-            _, out, inside, around = stack[-1] if stack else ("", False, False, ())
-            if not m["attributes"].endswith("/") or tag in _BLOCK:
-                out = out or _left_out(tag, m["attributes"], inside)
-                if not out and tag not in ("html", "body"):
-                    says = tag == "form" or _named(m["attributes"], inside)
-                    if tag in _CONTENT:
-                        for k in around if not says else ():
-                            named[k].content = True
-                    elif says:
-                        around = (*around, len(named))
-                        named.append(Named())
-                stack.append((tag, out, inside or tag in _CONTENT, around))
+            open_element(tag, m["attributes"])
     read(html[at:])
     yield from flush()
 
@@ -206,9 +267,10 @@ def main_text(html: str | None) -> str:
 def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
     """`pages` without `html` and with `text`, which replaces a column of that name.
 
-    Whole pages are read. Character references are decoded; null and empty pages, and
-    pages without text of their own, give an empty text. Broken markup is read as far as
-    it goes: what is still open at the end ends there. Repeated rows stay.
+    Whole pages are read, in time that grows with their length. Character references are
+    decoded; null and empty pages, and pages without text of their own, give an empty
+    text. Elements still open at the end of broken markup end there; a tag without an end
+    is dropped with what follows. Repeated rows stay.
     """
     others = [c for c in pages.columns if c not in (html, "text")]
 

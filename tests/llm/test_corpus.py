@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import zlib
 
 import pytest
@@ -52,6 +53,14 @@ def test_every_path_is_scored():
     assert main_text(page) == main_text(PROSE * 3)
 
 
+@pytest.mark.parametrize("part", ["<a ", "<!", "<a \">\" ", "<div>", "<div>x", "<b><p>x</p>", "<form class='ad'>x", "<", "<script>", "<p title='", "</div>"])
+def test_time_grows_with_the_page(part):
+    page = f"<main>{PROSE}</main>"
+    begin = time.process_time()
+    assert main_text(page + part * (1_000_000 // len(part))).startswith(main_text(PROSE))
+    assert time.process_time() - begin < 40
+
+
 def test_pages_keep_their_columns(spark):
     rows = [(1, None, "x"), (None, "", "x"), (3, "<p>a", "x"), (3, "<p>a", "x"), (4, "<" * 5000, "x")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
@@ -127,6 +136,32 @@ def test_fingerprints(spark):
     assert compare_with_edits(docs.limit(0)).count() == 0
 
 
+def test_likeness_of_short_texts(spark):
+    """Made-up texts of 12 words that stand in a long one, or don't, against their true containment."""
+    rng = random.Random(3)
+    words = [str(rng.random()) for _ in range(6000)]
+    inside = [" ".join(words[k : k + 12]) for k in range(0, 2400, 12)]
+    outside = [" ".join(str(rng.random()) for _ in range(12)) for _ in range(200)]
+    rows = spark.createDataFrame([(" ".join(words), t, t in inside) for t in inside + outside], "long string, short string, inside boolean")
+    got = rows.select("inside", likeness(sketch(F.col("long")), sketch(F.col("short"))).alias("likeness")).collect()
+    assert all(r["likeness"] >= 0.5 if r["inside"] else r["likeness"] <= 0.5 for r in got)
+    assert sum(r["likeness"] == r["inside"] for r in got) > 200
+    half = [(a, " ".join([*a.split()[:6], *b.split()[:6]])) for a, b in zip(inside, outside, strict=True)]
+    shared = spark.createDataFrame(half, "a string, b string").select(likeness(sketch(F.col("a")), sketch(F.col("b")))).distinct().collect()
+    assert [tuple(r) for r in shared] == [(2 / 8,)]
+
+
+def test_kept_hashes_are_the_low_ones(spark):
+    rng = random.Random(4)
+    texts = [" ".join(str(rng.random()) for _ in range(n)) for n in (3, 30, 600)]
+    shingles = [(k, *(t.split()[i : i + 5])) for k, t in enumerate(texts) if k for i in range(len(t.split()) - 4)]
+    hashes = spark.createDataFrame(shingles, "k int, a string, b string, c string, d string, e string").select("k", F.xxhash64("a", "b", "c", "d", "e").alias("h")).collect()
+    for k, text in enumerate(texts[1:], 1):
+        own = sorted(r["h"] for r in hashes if r["k"] == k)
+        low = [h for h in own if h < 2**61 - 2**63]
+        assert spark.range(1).select(sketch(F.lit(text))).first()[0] == (low if len(low) >= 16 else own[:16])
+
+
 def test_mixture_meets_its_targets(spark):
     rng = random.Random(4)
     rows = [(k, rng.choice(["a", "b", "b", "b", None]), "w " * rng.randint(0, 50)) for k in range(3000)] + [(5000, "c", None)]
