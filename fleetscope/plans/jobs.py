@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.config import DEFAULT_LIMITS
 from fleetscope.functions.export import to_json_rows
-from fleetscope.operators import dedup, fleet_checks, fleet_trends, reports, rollup, screen, series, summary, views
+from fleetscope.operators import dedup, fleet_checks, fleet_trends, repairs, reports, rollup, screen, series, summary, views
 from fleetscope.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, KNOWN_NODES_SCHEMA, QUARANTINE_COLUMNS, STORED_SUMMARY_SCHEMA
 from fleetscope.session import new_run_dir
 from fleetscope.sources import files, sinks, tables
@@ -431,3 +431,38 @@ def dedupe_landed_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "dedupe_landed_telemetry")
     sinks.append_table(clean, out)
     return spark.read.schema(clean.schema).parquet(out)
+
+
+# ---------------------------------------------------------------------------
+# Repairs
+
+
+def one_id_per_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored history with one id for each machine, written anew with its list of spellings and its node summary."""
+    run = new_run_dir(spark, "one_id_per_node")
+    stored = history(spark, data_dir)
+    sinks.append_table(repairs.spellings(stored), f"{run}/spellings")
+    renamed = repairs.with_one_id_per_node(stored, spark.read.parquet(f"{run}/spellings"))
+    sinks.write_history(renamed.drop("stored_id"), f"{run}/history")
+    refresh_summary(sinks.read_history_store(spark, f"{run}/history"), f"{run}/node_summary")
+    return renamed
+
+
+def recover_quarantined_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows of the batches that quarantined records belong to, once those got their node id back.
+
+    Replaces these batches in stored history, and keeps in quarantine what can't be recovered.
+    """
+    run = new_run_dir(spark, "recover_quarantined_telemetry")
+    landed = telemetry(spark, data_dir)
+    sinks.write_history(rollup.rollup_landed(screen.accepted_telemetry(landed)), f"{run}/history")
+    sinks.append_table(repairs.rebuilt_batches(landed), f"{run}/rebuilt")
+    rebuilt = spark.read.parquet(f"{run}/rebuilt")
+    sinks.write_history(rebuilt.drop("recovered"), f"{run}/history")
+    sinks.append_table(screen.rejected_telemetry(repairs.unrecovered_telemetry(landed)), f"{run}/quarantine")
+    return rebuilt
+
+
+def underperforming_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node and GPU model, its throughput against that of other nodes under the same load."""
+    return repairs.throughput_against_peers(screen.accepted_telemetry(telemetry(spark, data_dir)))
