@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.llm.memory import release_memory
+
 #: First code point of Unicode ranges and the script of their letters.
 SCRIPT_RANGES = (
     (0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"),
@@ -228,6 +230,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, penalty: float
                 rows = batch.slice(row, len(part))
                 yield pa.RecordBatch.from_arrays([*(rows[c] for c in others), *made.values()], [*others, *made])
                 row += len(part)
+        release_memory()
 
     fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others]
     return docs.select(*others).mapInArrow(identify, ", ".join([*fields, "lang_pred string", "score double", "spans array<struct<start:bigint,end:bigint,lang:string>>"]))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm import hashing
 from fleetscope.llm.links import components, written
+from fleetscope.llm.memory import release_memory
 
 COLLECTIONS = 12
 HASHES_PER_COLLECTION = 2
@@ -81,6 +82,7 @@ def _sign(words: int):
                     signs[some, k // HASHES_PER_COLLECTION] = hashing.mix(signs[some, k // HASHES_PER_COLLECTION] + np.minimum.reduceat((hashes ^ x) * odd, cuts))
             lists = pa.FixedSizeBinaryArray.from_buffers(pa.binary(8 * COLLECTIONS), len(sets), [None, pa.py_buffer(signs.tobytes())]).cast(pa.binary())
             yield pa.RecordBatch.from_arrays([batch["row"], batch["id"], pa.array(sizes), pa.array(keys[:, 0].view(np.int64)), pa.array(keys[:, 1].view(np.int64)), lists], ["row", "id", "n_shingles", "key_a", "key_b", "signs"])
+        release_memory()
 
     return sign
 

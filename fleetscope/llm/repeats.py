@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.llm import hashing
+from fleetscope.llm.memory import release_memory
 
 #: Bytes of text in a block, on average.
 BLOCK_BYTES = 8 << 20
@@ -118,6 +119,7 @@ class _Block:
     """One block's texts in an order that doesn't depend on how they arrived."""
 
     def __init__(self, table: pa.Table, rule: Rule, buckets: int):
+        release_memory()  # of the block before
         self.rule, self.buckets = rule, buckets
         self.table = table.take(pc.sort_indices(table, [("text_key", "ascending"), ("row_key", "ascending")]))
         self.keys = hashing.mix(np.asarray(self.table["text_key"].combine_chunks()).astype(np.int64).view(np.uint64).copy())
