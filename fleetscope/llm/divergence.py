@@ -37,7 +37,7 @@ TOP_TERMS = 10
 BLOCK_TERMS = 1 << 16
 PART_BYTES = 8 << 20
 #: Bytes of text whose terms are counted together before they are sent on.
-COUNTED_BYTES = 2 << 20
+COUNTED_BYTES = 4 << 20
 #: Shares compared by one task at once: sources times terms.
 COMPARED_CELLS = 1 << 22
 
@@ -172,8 +172,13 @@ def recount(texts: DataFrame, kept: DataFrame) -> DataFrame:
     for row in kept.where(f"place % {BLOCK_TERMS} = 0").orderBy("lang", "place").toLocalIterator():
         first_terms.setdefault(row["lang"], []).append(row["term"].encode("utf-8", "surrogatepass"))
     dealt = written(texts.mapInArrow(_deal(first_terms), "lang string, source string, block bigint, terms binary, counts binary"), "divergence")
-    parts = dealt.groupBy("lang", "block").agg((F.sum(F.octet_length("terms")) / PART_BYTES + 1).cast("int").alias("parts"))
-    streams = dealt.join(parts, ["lang", "block"]).withColumn("part", F.pmod(F.xxhash64("source", "terms"), "parts").cast("int")).drop("parts")
+    # A block's stream is cut into parts. A source stays in one of them unless it fills more.
+    needed = lambda size: (size / PART_BYTES + 1).cast("int")
+    sizes = dealt.groupBy("lang", "block", "source").agg(F.sum(F.octet_length("terms")).alias("size"))
+    parts = written(sizes.groupBy("lang", "block").agg(needed(F.sum("size")).alias("parts")), "divergence")
+    spread = sizes.select("lang", "block", "source", needed(F.col("size")).alias("spread")).join(parts, ["lang", "block"])
+    part = F.pmod(F.pmod(F.xxhash64("source"), "parts") + F.pmod(F.xxhash64("terms"), "spread"), "parts").cast("int")
+    streams = dealt.join(spread, ["lang", "block", "source"]).withColumn("part", part).drop("spread", "parts")
     machines = machines.join(parts.withColumnRenamed("parts", "copies"), ["lang", "block"]).withColumn("part", F.explode(F.expr("sequence(0, copies - 1)")))
     key = ("lang", "block", "part")
     counted = streams.groupBy(*key).cogroup(machines.groupBy(*key)).applyInArrow(_recount(BLOCK_TERMS), "lang string, source string, place bigint, count bigint")
