@@ -31,7 +31,7 @@ Condition = tuple[str, str, float]
 
 
 def statistics(text: Column) -> dict[str, Column]:
-    """What the rules compare. All are 0 for a text without words."""
+    """What the rules compare. A text without words counts as one empty word."""
     text = F.coalesce(text, F.lit(""))
     chars = F.greatest(F.char_length(text), F.lit(1))
     words = F.split(text, r"[\x20\x09-\x0D]+")

@@ -4,7 +4,7 @@ A window of 35 words is compared with every other through anchors at the positio
 a difference cover: a set of residues such that any two positions, shifted by some
 number below the period, both land on it. Two equal windows therefore always share an
 anchor at the same place inside them, although fewer than a quarter of the positions
-are looked at. Windows around shared anchors are then confirmed word for word.
+are looked at. Windows around shared anchors are then matched as wholes, by 64-bit hashes.
 """
 
 from __future__ import annotations
