@@ -1,21 +1,25 @@
-"""Near-duplicate embeddings by counting collisions on random lines.
+"""Near-duplicate embeddings by counting collisions on sorted random lines.
 
 Vectors are scaled to length 1 and projected on many random lines. On a line, two
 vectors collide if one lies in a window centred on the other; pairs of cosine 0.95
 collide on about two lines of three, unrelated ones on one of six. A pair that collides
 on enough lines is checked exactly. How many are enough follows from the recall wanted.
 
-To count only pairs that have a chance, vectors are first sorted into cells: the cells
-of one table cut ten lines into wide pieces with random borders, and a pair is counted
-in the first of 28 tables in which it shares a cell. A pair at the threshold misses all
-tables about once in 70,000 times.
+One line alone puts a fixed share of all vectors into every window, however many there
+are. So each of several tables first deals the vectors into cells, by the pieces of some
+further lines in which they lie, then sorts each cell along a line of its own and meets
+only the pairs inside a window there. Cells take more lines the more vectors there are,
+so that unrelated vectors in a cell stay as few, and the number of tables grows with them
+(with about the fifth root of the vectors) so that as few close pairs are missed. A cell
+crowded with vectors that really are close is cut into parts, compared two by two in
+tasks of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
-from math import comb, erf, sqrt
+from math import ceil, comb, erf, exp, log, log1p, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +29,19 @@ from pyspark.sql import functions as F
 from fleetscope.llm import hashing
 from fleetscope.llm.links import components, written
 
-TABLES = 28
-LINES_PER_TABLE = 10
+#: Width of the pieces that the lines of a cell are cut into.
 PIECE = 2.4
+#: Unrelated vectors that share a cell, on average.
+CELL_ROWS = 64
+#: Vectors in each part of a crowded cell.
+PART_ROWS = 8192
 COUNTED_LINES = 32
-#: Share of pairs at the threshold that the collision count may lose.
+#: A window on the line that a cell is sorted by, in windows of the counted lines.
+SORTED_WINDOW = 3
+#: Share of pairs at the threshold that the cells may lose, and the collision count too.
 MAY_MISS = 1e-5
 _PAIRS_AT_ONCE = 1 << 16
-
-
-@cache
-def _lines(dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    """Directions of all lines, those of the tables first, and the tables' random borders."""
-    random = np.random.default_rng(dimension)
-    return random.standard_normal((dimension, TABLES * LINES_PER_TABLE + COUNTED_LINES)).astype(np.float32), random.uniform(0, PIECE, TABLES * LINES_PER_TABLE).astype(np.float32)
+_ROWS_AT_ONCE = 1 << 10
 
 
 def window_and_count(cosine: float) -> tuple[float, int]:
@@ -52,18 +55,49 @@ def window_and_count(cosine: float) -> tuple[float, int]:
     return half, count
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+def _share_a_piece(distance: float) -> float:
+    """How often two vectors this far apart lie in the same piece of a random line."""
+    spread = distance / PIECE
+    return erf(1 / (spread * sqrt(2))) - 2 * spread / sqrt(2 * pi) * (1 - exp(-1 / (2 * spread**2)))
+
+
+def tables_and_lines(rows: int, cosine: float) -> tuple[int, int]:
+    """How many tables are needed, and how many lines make a cell, for a number of vectors."""
+    lines = max(1, ceil(log(max(rows, 1) / CELL_ROWS) / -log(_share_a_piece(sqrt(2)))))
+    met = _share_a_piece(window_and_count(cosine)[0]) ** lines * erf(SORTED_WINDOW / sqrt(2))
+    return ceil(log(MAY_MISS) / log1p(-met)), lines
+
+
+class _Lines:
+    """The random lines of all tables for vectors of one length."""
+
+    def __init__(self, dimension: int, tables: int, lines: int):
+        random = np.random.default_rng(dimension)
+        self.counted = random.standard_normal((dimension, COUNTED_LINES)).astype(np.float32)
+        self.sorted = random.standard_normal((dimension, tables))
+        self.cut = random.standard_normal((dimension, tables * lines))
+        self.borders = random.uniform(0, PIECE, tables * lines)
+        self.shape = tables, lines
+
+    def places(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """[vector, table]: the cell's hash, and the position on the line it is sorted by."""
+        tables, lines = self.shape
+        cells = np.tile(np.arange(tables, dtype=np.uint64), (len(vectors), 1))
+        for start in range(0, len(vectors), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
+            pieces = np.floor((vectors[some] @ self.cut + self.borders) / PIECE).astype(np.int64).view(np.uint64).reshape(-1, tables, lines)
+            for k in range(lines):
+                cells[some] = hashing.mix(cells[some] * np.uint64(0x9E3779B97F4A7C15) + pieces[:, :, k])
+        return cells, vectors @ self.sorted
+
+
+@cache
+def _lines(dimension: int, tables: int, lines: int) -> _Lines:
+    return _Lines(dimension, tables, lines)
 
 
-def _cells(projected: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """[vector, table]: the cell's hash."""
-    piece = np.floor((projected[:, : len(borders)] + borders) / np.float32(PIECE)).astype(np.int64).view(np.uint64)
-    piece = piece.reshape(len(projected), TABLES, LINES_PER_TABLE)
-    cell = np.tile(np.arange(TABLES, dtype=np.uint64), (len(projected), 1))
-    for k in range(LINES_PER_TABLE):
-        cell = hashing.mix(cell * np.uint64(0x9E3779B97F4A7C15) + piece[:, :, k])
-    return cell
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
 
 
 def _read(column: pa.Array, dimension: int) -> np.ndarray:
@@ -81,21 +115,27 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["id"], pa.array(out, pa.binary())], ["id", "vector"])
 
 
-def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lengths = np.array([len(v.as_py()) for v in batch["vector"]], dtype=np.int64)
-        for length in np.unique(lengths):
-            part = batch.take(pa.array(np.flatnonzero(lengths == length)))
-            directions, borders = _lines(length // 8)
-            cells = _cells(_unit(_read(part["vector"], length // 8)).astype(np.float32) @ directions, borders)
-            for table in range(TABLES):
-                yield pa.RecordBatch.from_arrays([pa.array(cells[:, table].view(np.int64)), pa.array([table] * len(part), pa.int32()), *(part[c] for c in ("rep", "n", "vector"))], ["cell", "in_table", "rep", "n", "vector"])
-
-
-def _pairs(cell: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of rows that share a cell, in bounded stretches; cells are sorted."""
-    end = np.searchsorted(cell, cell, side="right")
-    later = end - np.arange(len(cell)) - 1
+def _deal(tables: int, lines: int, carried: tuple[str, ...] = ()) -> Callable:
+    """Each vector's cell and position in every table, with the `carried` columns."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = np.array([len(v.as_py()) for v in batch["vector"]], dtype=np.int64)
+            for length in np.unique(lengths):
+                part = batch.take(pa.array(np.flatnonzero(lengths == length)))
+                cells, positions = _lines(int(length) // 8, tables, lines).places(_unit(_read(part["vector"], length // 8)))
+                for table in range(tables):
+                    made = [pa.array(cells[:, table].view(np.int64)), pa.array(positions[:, table]), pa.array([table] * len(part), pa.int32())]
+                    yield pa.RecordBatch.from_arrays([*made, *(part[c] for c in carried)], ["cell", "position", "in_table", *carried])
+
+    return deal
+
+
+def _pairs(cell: np.ndarray, position: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of one cell at most `reach` apart, in bounded stretches; rows are sorted by cell and position."""
+    apart = np.ptp(position) + 2 * reach + 1
+    along = np.append(0, np.cumsum(cell[1:] != cell[:-1])) * apart + position
+    later = np.searchsorted(along, along + reach, side="right") - np.arange(len(cell)) - 1
     total = np.append(0, np.cumsum(later))
     for start in range(0, int(total[-1]), _PAIRS_AT_ONCE):
         at = np.arange(start, min(start + _PAIRS_AT_ONCE, total[-1]))
@@ -103,42 +143,55 @@ def _pairs(cell: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield a, a + 1 + at - total[a]
 
 
-def _link(cosine: float):
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge the groups of a and b; `root` leads every row to its group's first one."""
+    while (differ := root[a] != root[b]).any():
+        a, b = a[differ], b[differ]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _link(tables: int, lines: int, cosine: float) -> Callable:
     half, least = window_and_count(cosine)
+    reach = SORTED_WINDOW * half
 
-    def link(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("dimension", "ascending"), ("cell", "ascending")])
-        reps, n, dimensions = (np.asarray(table[c]) for c in ("rep", "n", "dimension"))
+    def links(table: pa.Table, dimension: int) -> pa.Table:
+        table = table.sort_by([("unit", "ascending"), ("position", "ascending")])
+        reps, n, part, alone, in_table = (np.asarray(table[c]) for c in ("rep", "n", "part", "alone", "in_table"))
+        vectors, own = _unit(_read(table["vector"], dimension)), _lines(dimension, tables, lines)
+        counted = vectors.astype(np.float32) @ own.counted
         count, root = np.zeros(len(reps), np.int64), np.arange(len(reps))
-        for dimension in np.unique(dimensions):
-            own = np.flatnonzero(dimensions == dimension)
-            part = table.slice(own[0], len(own))
-            vectors = _unit(_read(part["vector"], dimension))
-            directions, borders = _lines(dimension)
-            projected = vectors.astype(np.float32) @ directions
-            cells, counted = _cells(projected, borders), projected[:, len(borders) :]
-            in_table, found = np.asarray(part["in_table"]), []
-            for a, b in _pairs(np.asarray(part["cell"])):
-                near = (np.abs(counted[a] - counted[b]) <= half).sum(axis=1) >= least
-                a, b = a[near], b[near]
-                first = (cells[a] == cells[b]).argmax(axis=1) == in_table[a]
-                a, b = a[first], b[first]
-                alike = np.einsum("ij,ij->i", vectors[a], vectors[b]) >= cosine
-                found.append((own[0] + a[alike], own[0] + b[alike]))
-            for a, b in found:
-                np.add.at(count, a, n[b])
-                np.add.at(count, b, n[a])
-            changed = True
-            while changed:
-                before = root.copy()
-                for a, b in found:
-                    low = np.minimum(root[a], root[b])
-                    np.minimum.at(root, a, low)
-                    np.minimum.at(root, b, low)
-                changed = (root != before).any()
+        for a, b in _pairs(np.asarray(table["unit"]), np.asarray(table["position"]), reach + 1e-6):
+            met = alone[a] | (part[a] != part[b])
+            a, b = a[met], b[met]
+            near = (np.abs(counted[a] - counted[b]) <= half).sum(axis=1) >= least
+            a, b = a[near], b[near]
+            alike = np.einsum("ij,ij->i", vectors[a], vectors[b]) >= cosine
+            a, b = a[alike], b[alike]
+            if not len(a):
+                continue
+            # A pair can meet in several tables; the first of them counts it.
+            rows, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+            cells, positions = own.places(vectors[rows])
+            left, right = at[: len(a)], at[len(a) :]
+            first = np.empty(len(a), dtype=bool)
+            for start in range(0, len(a), _ROWS_AT_ONCE):
+                some = slice(start, start + _ROWS_AT_ONCE)
+                meets = (cells[left[some]] == cells[right[some]]) & (np.abs(positions[left[some]] - positions[right[some]]) <= reach)
+                first[some] = meets.any(axis=1) & (meets.argmax(axis=1) == in_table[a[some]])
+            a, b = a[first], b[first]
+            np.add.at(count, a, n[b])
+            np.add.at(count, b, n[a])
+            root = _join(root, a, b)
         linked = np.flatnonzero(count)
         return pa.table({"rep": reps[linked], "links": count[linked], "to": reps[root[linked]]})
 
+    def link(table: pa.Table) -> pa.Table:
+        dimensions = np.asarray(table["dimension"])
+        return pa.concat_tables(links(table.take(pa.array(np.flatnonzero(dimensions == d))), int(d)) for d in np.unique(dimensions))
+
     return link
 
 
@@ -156,11 +209,23 @@ def near_duplicate_vectors(vectors: DataFrame, *, cosine: float = 0.95, key: str
     packed = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     packed = written(packed.mapInArrow(_pack, "id bigint, vector binary"), "embeddings")
     equal = written(packed.where("vector is not null").groupBy("vector").agg(F.min("id").alias("rep"), F.count("*").alias("n")), "embeddings")
-    dealt = equal.select("rep", "n", "vector").mapInArrow(_deal, "cell bigint, in_table int, rep bigint, n bigint, vector binary")
-    size = equal.agg(F.sum(F.octet_length("vector"))).first()[0] or 0
-    slots = max(TABLES * size // (16 << 20) + 1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = dealt.withColumn("dimension", (F.octet_length("vector") / 8).cast("int")).withColumn("slot", F.pmod(F.xxhash64("cell"), F.lit(slots)).cast("int"))
-    found = written(dealt.groupBy("slot").applyInArrow(_link(cosine), "rep bigint, links bigint, to bigint"), "embeddings")
+    rows, size = equal.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("vector")), F.lit(0))).first()
+    tables, lines = tables_and_lines(rows, cosine)
+
+    place = "cell bigint, position double, in_table int"
+    cells = equal.select("vector").mapInArrow(_deal(tables, lines), place).groupBy("cell").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+    crowded = written(cells.where("parts > 1"), "embeddings")
+    dealt = equal.mapInArrow(_deal(tables, lines, ("rep", "n", "vector")), f"{place}, rep bigint, n bigint, vector binary").join(crowded, "cell", "left")
+    dealt = dealt.withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("part", F.pmod(F.xxhash64("rep"), "parts").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    slots = max(tables * size // (16 << 20) + 1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = dealt.select(
+        F.xxhash64("cell", F.least("part", "other"), F.greatest("part", "other")).alias("unit"),
+        (F.col("part") == F.col("other")).alias("alone"),
+        (F.octet_length("vector") / 8).cast("int").alias("dimension"),
+        "part", "position", "in_table", "rep", "n", "vector",
+    ).withColumn("slot", F.pmod("unit", F.lit(slots)))
+    found = written(dealt.groupBy("slot").applyInArrow(_link(tables, lines, cosine), "rep bigint, links bigint, to bigint"), "embeddings")
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("rep").alias("a"), F.col("to").alias("b")), "embeddings").withColumnRenamed("node", "rep")
     classes = equal.join(links, "rep", "left").join(groups, "rep", "left")

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fleetscope.llm import minhash_dedup
+from fleetscope.llm import embedding_dedup, minhash_dedup
 from fleetscope.llm.embedding_dedup import near_duplicate_vectors
 from fleetscope.llm.minhash_dedup import near_duplicate_groups, one_of_each_group
 from fleetscope.llm.substring_dedup import COVER, PERIOD, remove_repeated_passages
@@ -148,6 +148,28 @@ def test_near_duplicate_vectors_match_brute_force(spark):
         assert got[k] == want
 
 
+def test_crowded_cells_are_compared_in_parts(spark, monkeypatch):
+    """A third of the vectors lie close together, many of them right at the threshold."""
+    monkeypatch.setattr(embedding_dedup, "PART_ROWS", 150)
+    random_ = np.random.default_rng(5)
+    x = random_.standard_normal((3000, 32))
+    x[::3] = x[0] + random_.standard_normal((1000, 32)) * 0.16
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    linked = x @ x.T >= 0.95
+    rows = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    got = np.array([r["n_links"] for r in near_duplicate_vectors(rows).orderBy("vec_id").collect()])
+    assert linked.sum() > 400_000
+    assert (got <= linked.sum(axis=1) - 1).all() and got.sum() >= 0.9999 * (linked.sum() - 3000)
+
+
+def test_pairs_compared_for_each_vector_hardly_grow():
+    def compared(rows: int) -> float:
+        tables, lines = embedding_dedup.tables_and_lines(rows, 0.95)
+        return tables * rows * embedding_dedup._share_a_piece(2**0.5) ** lines
+
+    assert compared(10**9) < 10 * compared(10**5)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(none).count() == 0
