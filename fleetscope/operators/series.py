@@ -148,12 +148,8 @@ def padded_series(history: DataFrame, slots: int = DEFAULT_LIMITS.chart_points)
     return pad_points(newest_kept_points(history, slots), slots)
 
 
-def polled_rows(history: DataFrame, polls: DataFrame, horizon: int) -> DataFrame:
-    """Rows that some poll saw as their node's newest among the `horizon` newest, with the label `node`.
-
-    A row is at its newest at the first poll after it was stored: if it isn't seen then,
-    no later poll sees it. So each row is held only against the rows of the same poll.
-    """
+def with_first_poll(history: DataFrame, polls: DataFrame) -> DataFrame:
+    """Rows stored by the last poll, with the newest batch stored at the first poll that found them (`_poll`)."""
     opened, closed = polls.agg(F.min("last_batch_id"), F.max("last_batch_id")).first()
     spans = with_previous(polls.select("poll_id", "last_batch_id"), [], ["last_batch_id", "poll_id"], ["last_batch_id"])
     since = F.col("prev_last_batch_id") + 1
@@ -161,9 +157,18 @@ def polled_rows(history: DataFrame, polls: DataFrame, horizon: int) -> DataFrame
         F.explode(F.sequence(since, F.col("last_batch_id"))).alias("batch_id"), F.col("last_batch_id").alias("_poll")
     )
     stored = history.where(F.col("batch_id") <= F.lit(closed)).join(batches, "batch_id", "left")
+    return stored.withColumn("_poll", F.coalesce("_poll", F.lit(opened)))
+
+
+def polled_rows(history: DataFrame, polls: DataFrame, horizon: int) -> DataFrame:
+    """Rows that some poll saw as their node's newest among the `horizon` newest, with the label `node`.
+
+    A row is at its newest at the first poll after it was stored: if it isn't seen then,
+    no later poll sees it. So each row is held only against the rows of the same poll.
+    """
     newest_first = F.col("id").desc()
     seen = (
-        stored.withColumn("_poll", F.coalesce("_poll", F.lit(opened)))
+        with_first_poll(history, polls)
         .withColumn("_age", F.row_number().over(Window.partitionBy("_poll").orderBy(newest_first)))
         .where(F.col("_age") <= F.lit(horizon))
         .withColumn("node", node_label("instance_id", UNKNOWN_NODE_LABEL))

@@ -18,6 +18,8 @@ where the TTFT term is 0 when the node never reported TTFT.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,10 +54,10 @@ STATE_MERGE.update({
 STATE_COLUMNS = ["instance_id", *STATE_MERGE]
 
 
-def node_state(history: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Mergeable per-node state of history rows (one row per exact instance_id)."""
+def node_state(history: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS, keys: Sequence[str] = ()) -> DataFrame:
+    """Mergeable per-node state of history rows (one row per exact instance_id, and value of `keys`)."""
     sums = [a for col, name, _ in SUMMARY_MEANS for a in exact_sum_aggs(col, name)]
-    state = history.groupBy("instance_id").agg(
+    state = history.groupBy(*keys, "instance_id").agg(
         F.max("gpu_model").alias("gpu_model"),
         *sums,
         F.count_if(F.col("peak_vram_usage") > F.lit(t.vram_overload_pct)).alias("overload_rows"),
@@ -69,7 +71,7 @@ def node_state(history: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFr
         F.min("last_update_time").alias("time_min"),
         F.max("last_update_time").alias("time_max"),
     )
-    return state.select(*STATE_COLUMNS)
+    return state.select(*keys, *STATE_COLUMNS)
 
 
 def health_score_sql(t: Thresholds = DEFAULT_THRESHOLDS) -> str:

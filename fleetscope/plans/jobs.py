@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.config import DEFAULT_LIMITS
 from fleetscope.functions.export import to_json_rows
-from fleetscope.operators import dedup, fleet_checks, fleet_trends, repairs, reports, rollup, screen, series, summary, views
+from fleetscope.operators import alert_coverage, archive, dedup, fleet_checks, fleet_trends, forecast, repairs, reports, rollup, screen, series, summary, views
 from fleetscope.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, KNOWN_NODES_SCHEMA, QUARANTINE_COLUMNS, STORED_SUMMARY_SCHEMA
 from fleetscope.session import new_run_dir
 from fleetscope.sources import files, sinks, tables
@@ -415,6 +415,28 @@ def vram_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet_trends.vram_incidents(dedup.repair_replayed_batches(history(spark, data_dir)))
 
 
+def vram_alert_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per VRAM incident, how many dashboard polls showed it, and how late the first of them was."""
+    polls = tables.read_table(spark, data_dir, "dashboard_polls")
+    return alert_coverage.alert_coverage(vram_incidents(spark, data_dir), alert_coverage.shown_alerts(history(spark, data_dir), polls))
+
+
+def forecast_vram_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest day's rows with the risk of a VRAM alert that earlier days gave them.
+
+    Also written: the forecast's error on that day, and each node's risk on the day after it.
+    """
+    run = new_run_dir(spark, "forecast_vram_alerts")
+    rows = forecast.with_alert(dedup.repair_replayed_batches(history(spark, data_dir)))
+    past, newest = forecast.split_newest_day(rows)
+    risks = forecast.with_risk(newest.select("id", "instance_id", "gpu_model", "batch_id", "alert"), past).drop("gpu_model")
+    sinks.append_table(risks, f"{run}/newest_day")
+    risks = spark.read.schema(risks.schema).parquet(f"{run}/newest_day")
+    sinks.append_table(forecast.forecast_error(risks), f"{run}/error")
+    sinks.append_table(forecast.next_day(rows), f"{run}/next_day")
+    return risks
+
+
 def node_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 95th and 99th percentile of both latencies per node and UTC day."""
     return fleet_trends.latency_percentiles(screen.accepted_telemetry(telemetry(spark, data_dir)))
@@ -437,6 +459,23 @@ def dedupe_landed_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 # Repairs
 
 
+def archive_old_history(spark: SparkSession, data_dir: str, keep_days: int = 7) -> DataFrame:
+    """Daily totals per node in place of history rows older than a week.
+
+    The archive, the remaining history and the summary over both go to a new folder, the
+    summary last. The history read stays as it is, so a run that stops midway or is repeated
+    loses and doubles nothing; take the new folder once it has a summary.
+    """
+    run = new_run_dir(spark, "archive_old_history")
+    old, recent = archive.split_by_age(history(spark, data_dir), keep_days)
+    sinks.append_table(archive.daily_totals(old), f"{run}/archive")
+    totals = spark.read.parquet(f"{run}/archive")
+    sinks.write_history(recent, f"{run}/history")
+    summary_ = archive.summary_with_archive(totals, sinks.read_history_store(spark, f"{run}/history"))
+    sinks.publish_snapshot(summary_.withColumn("computed_at", F.current_timestamp()), f"{run}/node_summary", STORED_SUMMARY_SCHEMA)
+    return archive.archive_report(totals)
+
+
 def one_id_per_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored history with one id for each machine, written anew with its list of spellings and its node summary."""
     run = new_run_dir(spark, "one_id_per_node")

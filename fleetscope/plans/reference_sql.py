@@ -503,6 +503,27 @@ SELECT instance_id, records_before, records_after, score_before, score_after,
   tier_before, tier_after, tier_before IS DISTINCT FROM tier_after AS tier_changed
 FROM t"""
 
+_DAY_TOTALS = ",\n  ".join(
+    f"CAST(sum(CAST({column} AS DECIMAL(30,8))) AS DOUBLE) AS {name}_sum, count({column}) AS {name}_count"
+    for name, column in [
+        ("throughput", "avg_throughput"), ("vram", "avg_vram_usage"), ("latency", "avg_pipeline_latency"),
+        ("ttft", "avg_ttft_ms"), ("kv_hit", "avg_kv_hit_rate"), ("gpu_util", "avg_gpu_util"),
+    ]
+)
+ARCHIVE_OLD_HISTORY_SQL = f"""
+WITH days AS (SELECT *, DATE '1970-01-01' + CAST(batch_id // 17280 AS INTEGER) AS day FROM performance_summary)
+SELECT instance_id, day, count(*) AS records, max(gpu_model) AS gpu_model,
+  {_DAY_TOTALS},
+  max(peak_vram_usage) AS peak_vram, max(avg_ttft_ms) AS max_ttft,
+  count(*) FILTER (peak_vram_usage > 90) AS vram_exceed_count,
+  count(*) FILTER (kv_evictions_in_batch > 0) AS kv_eviction_count,
+  count(*) FILTER (avg_vram_usage < 30) AS idle_count,
+  CAST(sum(kv_evictions_in_batch) AS BIGINT) AS kv_evictions, CAST(sum(requests_completed) AS BIGINT) AS requests_completed,
+  min(last_update_time) AS data_start, max(last_update_time) AS data_end
+FROM days WHERE day <= (SELECT max(day) FROM days) - 7
+GROUP BY instance_id, day"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has a reference query."""
     return {
@@ -539,4 +560,5 @@ def reference_sql() -> dict[str, str]:
         "stale_nodes": STALE_NODES_SQL,
         "gpu_model_changes": GPU_MODEL_CHANGES_SQL,
         "summary_change": SUMMARY_CHANGE_SQL,
+        "archive_old_history": ARCHIVE_OLD_HISTORY_SQL,
     }
