@@ -69,11 +69,13 @@ def test_what_stays_keeps_its_white_space(docs):
         assert row["text"] == (_texts()[row["doc_id"]] or "")
 
 
-def test_repeated_bytes_match_brute_force(docs):
+@pytest.mark.parametrize("window", [80, 400])
+def test_repeated_bytes_match_brute_force(docs, window):
     raw = {k: list((t or "").encode()) for k, t in enumerate(_texts()) if len(t or "") < 9000}
-    counts = Counter(tuple(b[k : k + 80]) for b in raw.values() for k in range(len(b) - 79))
-    for row in remove_repeated_bytes(docs.where("length(text) < 9000 or text is null"), window=80).collect():
-        gone = _covered(raw[row["doc_id"]], counts, 80)
+    counts = Counter(tuple(b[k : k + window]) for b in raw.values() for k in range(len(b) - window + 1))
+    assert any(n > 1 for n in counts.values())
+    for row in remove_repeated_bytes(docs.where("length(text) < 9000 or text is null"), window=window).collect():
+        gone = _covered(raw[row["doc_id"]], counts, window)
         assert bytes(row["kept"]) == bytes(b for b, g in zip(raw[row["doc_id"]], gone, strict=True) if not g)
         spans = [m.span() for m in re.finditer("1+", "".join("01"[g] for g in gone))]
         assert [(s["start"], s["end"]) for s in row["removed"]] == spans
