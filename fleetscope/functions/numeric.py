@@ -66,14 +66,13 @@ def exact_sum_aggs(c: str, name: str, integral: bool = False) -> list[Column]:
 def half_up_quotient_sql(total: str, n: str, scale: int) -> str:
     """SQL: total / n rounded half up (away from zero) to `scale` decimals, as a double.
 
-    The whole part and the fraction of the total are scaled apart, so nothing is rounded
-    before the one integral division. Null when n is null or not positive.
+    The total is divided by half a last digit's share of n, exactly and with a whole
+    quotient; halving that one with a half added rounds it. So there is a single division
+    of wide decimals, and the code of a row's means stays small enough for the JVM to
+    compile. Quotients may have 16 digits before the point. Null when n is null or not positive.
     """
-    double = 2 * 10**scale
-    whole = f"CAST(floor(abs({total})) AS DECIMAL(24,0))"
-    rest = f"CAST(floor(CAST(abs({total}) - {whole} AS DECIMAL(17,16)) * {double}) AS DECIMAL(24,0))"
-    q = f"(({whole} * {double} + {rest} + {n}) div (CAST({n} AS {_WHOLE}) * 2))"
-    return f"(CASE WHEN {n} > 0 THEN CAST(CASE WHEN {total} < 0 THEN -{q} ELSE {q} END AS DOUBLE) / {float(10**scale)} END)"
+    halves = f"({total} div (CAST({n} AS DECIMAL(20,0)) * {0.5 / 10**scale:.{scale + 1}f}BD))"
+    return f"(CASE WHEN {n} > 0 THEN CAST(({halves} + CASE WHEN {total} < 0 THEN -1 ELSE 1 END) div 2 AS DOUBLE) / {float(10**scale)} END)"
 
 
 def exact_mean(name: str, scale: int) -> Column:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from fleetscope.functions import labels, numeric
+from fleetscope.operators import rollup
 
 
 def one_col(spark, values, dtype, expr):
@@ -19,6 +22,16 @@ def test_exact_mean_rounds_half_up_on_the_decimal_value(spark):
     assert {r.k: r.v for r in got.collect()} == {"a": 1.01, "b": 1.01, "c": None}
 
 
+def test_means_stay_small_enough_to_be_compiled(spark, small_dir, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes, which is many times slower."""
+    records = spark.read.parquet(f"{small_dir}/telemetry.parquet")
+    sums = records.groupBy("instance_id").agg(*rollup.rollup_aggregates()).localCheckpoint()
+    for means in (sums.select(*rollup.rollup_measures()),):
+        means.explain("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) <= 8000
+
+
 def test_half_up_quotient_of_counts(spark):
     # Three overloaded rows at 12 per minute: 0.25 minutes, shown as 0.3.
     df = spark.createDataFrame([(3,), (1,), (0,), (6,)], "n long")
