@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from fleetscope.functions import labels, numeric
-from fleetscope.operators import rollup
+from fleetscope.operators import rollup, summary
 
 
 def one_col(spark, values, dtype, expr):
@@ -24,9 +24,11 @@ def test_exact_mean_rounds_half_up_on_the_decimal_value(spark):
 
 def test_means_stay_small_enough_to_be_compiled(spark, small_dir, capsys):
     """The JVM only interprets methods of more than 8,000 bytes, which is many times slower."""
+    history = spark.read.parquet(f"{small_dir}/performance_summary.parquet")
     records = spark.read.parquet(f"{small_dir}/telemetry.parquet")
     sums = records.groupBy("instance_id").agg(*rollup.rollup_aggregates()).localCheckpoint()
-    for means in (sums.select(*rollup.rollup_measures()),):
+    state = summary.node_state(history).localCheckpoint()
+    for means in (sums.select(*rollup.rollup_measures()), summary.summary_from_state(state)):
         means.explain("codegen")
         sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
         assert sizes and max(sizes) <= 8000
