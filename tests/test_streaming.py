@@ -113,6 +113,23 @@ def test_monitor_replay_leaves_history_unchanged(spark, scratch_dir):
     assert sinks.read_history_store(spark, paths.history).select("batch_id").distinct().count() == 2
 
 
+def test_a_micro_batch_takes_few_spark_jobs(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "listing")
+    write_listing(src, [json.dumps(record("vLLM-Node-1", 1)), '{"instance_id": ""}'])
+    paths = monitor_paths(scratch_dir)
+    batch = static_listing(spark, src)
+    monitor.process_batch(batch, 0, paths)
+    spark.sparkContext.setJobGroup(scratch_dir, "one micro-batch")
+    try:
+        monitor.process_batch(batch, 1, paths)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(scratch_dir)) <= 5
+    assert [r.reject_reason for r in spark.read.parquet(paths.quarantine).collect()] == ["missing_id"] * 2
+    rows = sinks.read_history_store(spark, paths.history).orderBy("id").collect()
+    assert [(r.batch_id, r.id) for r in rows] == [(0, 1), (1, (1 << 32) + 1)]
+
+
 def test_monitor_no_refresh_before_the_12th(spark, scratch_dir):
     src = os.path.join(scratch_dir, "listing")
     write_listing(src, [json.dumps(record("vLLM-Node-1", i)) for i in range(11)])
