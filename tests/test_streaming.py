@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.config import Limits
 from fleetscope.operators import rollup
+from fleetscope.operators.screen import reject_reason
 from fleetscope.plans import jobs
 from fleetscope.sources import files, sinks
 from fleetscope.sources.files import landed_records, listing_stream
@@ -130,6 +131,28 @@ def test_a_micro_batch_takes_few_spark_jobs(spark, scratch_dir):
     assert [(r.batch_id, r.id) for r in rows] == [(0, 1), (1, (1 << 32) + 1)]
 
 
+def test_a_running_stream_builds_its_rollup_once(spark, scratch_dir, monkeypatch):
+    src = os.path.join(scratch_dir, "listing")
+    write_listing(src, [json.dumps([record("b", i), record("a", i, None), record("a", i)]) for i in range(3)])
+    built = []
+    monkeypatch.setattr(monitor, "reject_reason", lambda limits: built.append(1) or reject_reason(limits))
+    paths = monitor_paths(scratch_dir)
+    monitor.start_monitor(listing_stream(spark, src, 1), paths, available_now=True).awaitTermination()
+    assert len(built) == 1
+    number = F.regexp_extract("source_file", r"(\d+)\.json", 1).cast("long")
+    expected = rollup.rollup_history(landed_records(static_listing(spark, src)).withColumn("batch_id", number))
+    stored = sinks.read_history_store(spark, paths.history)
+    assert stored.orderBy("id").collect() == expected.select(*stored.columns).orderBy("id").collect()
+
+
+def test_a_running_stream_never_takes_a_number_twice(spark, scratch_dir):
+    assert monitor.batch_number(spark, scratch_dir, 0, "one") == (0, True)
+    assert monitor.batch_number(spark, scratch_dir, 1, "one", last=0) == (1, True)
+    assert monitor.batch_number(spark, scratch_dir, 0, "two") == (2, True)
+    assert monitor.batch_number(spark, scratch_dir, 2, "one", last=1) == (3, True)
+    assert monitor.batch_number(spark, scratch_dir, 2, "one") == (3, False)
+
+
 def test_monitor_no_refresh_before_the_12th(spark, scratch_dir):
     src = os.path.join(scratch_dir, "listing")
     write_listing(src, [json.dumps(record("vLLM-Node-1", i)) for i in range(11)])
