@@ -65,11 +65,10 @@ def files_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def appended_history(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored rows of batches the new rows do not cover, plus every new row."""
+    """Stored rows of batches the new rows do not cover, plus every new row, with the history columns that these have."""
     covered = new.select("batch_id").distinct()
-    return stored.join(covered, "batch_id", "left_anti").select(*HISTORY_COLUMNS).unionByName(
-        new.select(*HISTORY_COLUMNS)
-    )
+    columns = [c for c in HISTORY_COLUMNS if c in new.columns]
+    return stored.join(covered, "batch_id", "left_anti").select(*columns).unionByName(new.select(*columns))
 
 
 # ---------------------------------------------------------------------------
@@ -184,7 +183,8 @@ def upsert_node_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = history(spark, data_dir)
     sinks.publish_snapshot(summary.node_summary(stored), f"{run}/node_summary")
     published = sinks.read_snapshot(spark, f"{run}/node_summary")
-    sinks.append_table(new_history_rows(spark, data_dir), f"{run}/new")
+    # No summary reads arrival ids; giving them would shuffle and sort all new rows once more.
+    sinks.append_table(new_history_rows(spark, data_dir).drop("id"), f"{run}/new")
     new = spark.read.parquet(f"{run}/new")
     replaced = stored.join(new.select("batch_id").distinct(), "batch_id", "left_semi")
     touched = new.select("instance_id").union(replaced.select("instance_id")).distinct()

@@ -70,6 +70,20 @@ def test_readers_see_a_whole_snapshot_during_a_publish(spark, scratch_dir):
     assert sinks.read_snapshot(spark, table).count() == 3
 
 
+def test_upsert_does_not_rank_the_new_rows(spark, scratch_dir, monkeypatch):
+    # Made-up rows for the test: the new batch 360 replaces the first stored one.
+    landed_at = dt.datetime(1970, 1, 1, 0, 30, tzinfo=dt.timezone.utc)
+    stored = [{"id": i, "batch_id": b, "instance_id": n, "avg_throughput": 10.0} for i, (b, n) in enumerate([(360, "a"), (361, "a"), (361, "b")])]
+    history(spark, stored).coalesce(1).write.parquet(f"{scratch_dir}/performance_summary.parquet")
+    new = landed(spark, [{"instance_id": "c", "file_modified": landed_at, "throughput_tokens_s": 20}])
+    new.coalesce(1).write.parquet(f"{scratch_dir}/telemetry.parquet")
+    written, append = [], sinks.append_table
+    monkeypatch.setattr(sinks, "append_table", lambda df, path: (written.append(df), append(df, path)))
+    merged = jobs.upsert_node_summary(spark, scratch_dir)
+    assert "Window" not in written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.instance_id: r.record_count for r in merged.collect()} == {"a": 1, "b": 1, "c": 1}
+
+
 def test_upsert_replaces_batches_that_are_stored_already(spark, small_dir, scratch_dir):
     stored = jobs.append_history_idempotent(spark, small_dir)
     stored.coalesce(1).write.parquet(f"{scratch_dir}/performance_summary.parquet")
