@@ -17,6 +17,7 @@ from fleetscope.config import Limits
 from fleetscope.operators import rollup
 from fleetscope.operators.screen import reject_reason
 from fleetscope.plans import jobs
+from fleetscope.session import LOCAL_LOG_WRITER, LOG_WRITER_CONF, session_conf, stream_logs
 from fleetscope.sources import files, sinks
 from fleetscope.sources.files import landed_records, listing_stream
 from fleetscope.streaming import landing, monitor
@@ -73,6 +74,30 @@ def test_landing_equals_batch_parse_and_resumes(spark, scratch_dir):
     assert sorted(r.reject_reason for r in rejected.collect()) == ["missing_id", "missing_id"]
 
 
+def log_writers(spark, monkeypatch, module, name):
+    """The log writer that is set whenever the module's function starts a stream."""
+    start, used = getattr(module, name), []
+    monkeypatch.setattr(module, name, lambda *a, **k: used.append(spark.conf.get(LOG_WRITER_CONF, None)) or start(*a, **k))
+    return used
+
+
+def test_landing_available_files_writes_local_logs_quickly(spark, scratch_dir, monkeypatch):
+    src = os.path.join(scratch_dir, "listing")
+    write_listing(src, [json.dumps(record("vLLM-Node-1", i)) for i in range(2)])
+    used = log_writers(spark, monkeypatch, landing, "start_landing")
+    paths = landing.LandingPaths(*(os.path.join(scratch_dir, p) for p in ("telemetry", "quarantine", "ckpt")))
+    assert landing.land_available(spark, listing_stream(spark, src, 1), paths).count() == 2
+    assert used == [LOCAL_LOG_WRITER] and spark.conf.get(LOG_WRITER_CONF, None) is None
+
+
+def test_only_local_logs_without_a_writer_of_their_own_get_the_quick_one(spark, scratch_dir):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.logs.link./logs", f"file://{scratch_dir}")
+    with stream_logs(spark, scratch_dir, "viewfs://logs/logs"):
+        assert spark.conf.get(LOG_WRITER_CONF, None) is None
+    with session_conf(spark, LOG_WRITER_CONF, "my.Writer"), stream_logs(spark, scratch_dir):
+        assert spark.conf.get(LOG_WRITER_CONF) == "my.Writer"
+
+
 def monitor_paths(root):
     return monitor.MonitorPaths(*(os.path.join(root, p) for p in ("history", "summary", "quarantine", "state",
                                                                    "ckpt")))
