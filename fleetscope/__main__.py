@@ -72,7 +72,10 @@ def main(argv: list[str] | None = None) -> int:
     root = args.root.rstrip("/")
     if args.command == "monitor":
         paths = monitor.MonitorPaths.under(root)
-        monitor.start_monitor(listing, paths, available_now=args.once).awaitTermination()
+        if args.once:
+            monitor.monitor_available(listing, paths)
+        else:
+            monitor.start_monitor(listing, paths).awaitTermination()
     else:
         paths = landing.LandingPaths(f"{root}/telemetry", f"{root}/quarantine", f"{root}/checkpoints/landing")
         for q in landing.start_landing(listing, paths, available_now=args.once):

@@ -103,6 +103,15 @@ def monitor_paths(root):
                                                                    "ckpt")))
 
 
+def test_monitoring_available_files_writes_local_logs_quickly(spark, scratch_dir, monkeypatch):
+    src = os.path.join(scratch_dir, "listing")
+    write_listing(src, [json.dumps(record("vLLM-Node-1", i)) for i in range(2)])
+    used = log_writers(spark, monkeypatch, monitor, "start_monitor")
+    monitor.monitor_available(listing_stream(spark, src, 1), monitor_paths(scratch_dir))
+    assert sinks.read_history_store(spark, monitor_paths(scratch_dir).history).count() == 2
+    assert used == [LOCAL_LOG_WRITER] and spark.conf.get(LOG_WRITER_CONF, None) is None
+
+
 def test_monitor_numbers_batches_and_refreshes_on_the_12th(spark, scratch_dir):
     src = os.path.join(scratch_dir, "listing")
     bodies = []
